@@ -1,0 +1,47 @@
+"""The shared folder that holds checkpoints and the output of jobs run without an output folder."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+_setup_lock = threading.Lock()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset and get a temporary folder: on a
+    cluster no other machine could read such a folder.
+    """
+    context = spark.sparkContext
+    with _setup_lock:
+        root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="ebbwatch-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_root(spark)}/ebbwatch/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
