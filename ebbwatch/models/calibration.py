@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import sigmoid
-from ebbwatch.models.linear import fit_ridge_logistic, prior_log_odds
+from ebbwatch.models.linear import prior_log_odds
 from ebbwatch.operators.sampling import class_sizes
 
 
@@ -30,9 +32,10 @@ def fit_platt(labelled: DataFrame) -> PlattCurve:
     negatives, positives = class_sizes(labelled, "label")
     if not (negatives and positives):
         return PlattCurve(0.0, prior_log_odds(negatives, positives))
-    rows = labelled.selectExpr("label", "1D AS weight", "array(score) AS inputs")
-    intercept, (slope,) = fit_ridge_logistic(rows, negatives + positives)
-    return PlattCurve(float(slope), intercept)
+    # Spark ML averages the loss, so this is a penalty of half the squared slope on its sum.
+    estimator = LogisticRegression(regParam=1 / (negatives + positives), standardization=False, tol=1e-12)
+    model = estimator.fit(labelled.withColumn("features", array_to_vector(F.array("score"))))
+    return PlattCurve(float(model.coefficients[0]), model.intercept)
 
 
 def fit_isotonic(labelled: DataFrame) -> IsotonicRegressionModel:

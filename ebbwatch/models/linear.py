@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.features import feature, feature_values, select_features
+from ebbwatch.models.newton import Derivatives, design_matrix, maximise
 from ebbwatch.operators.joins import join_summary
 from ebbwatch.operators.sampling import class_sizes
+from ebbwatch.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -84,36 +85,38 @@ def prior_log_odds(negatives: int, positives: int) -> float:
     return math.log((positives + 1e-3) / (negatives + 1e-3))
 
 
-def fit_ridge_logistic(rows: DataFrame, total_weight: float) -> tuple[float, np.ndarray]:
-    """Minimise the weighted sum of log losses plus half the sum of squared coefficients.
-
-    ``rows`` hold ``label``, ``weight`` and the array ``inputs``. Spark ML
-    averages the loss, hence the penalty is divided by the total weight.
-    """
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=1 / total_weight, standardization=False, maxIter=1_000, tol=1e-14
+def _logistic_likelihood(batch: pa.RecordBatch, parameters: np.ndarray) -> Derivatives:
+    x, label, weight = design_matrix(batch), batch["label"].to_numpy(), batch["weight"].to_numpy()
+    log_odds = x @ parameters
+    log_total = np.logaddexp(0, log_odds)
+    probability = np.exp(log_odds - log_total)
+    return (
+        weight @ (label * log_odds - log_total),
+        x.T @ (weight * (label - probability)),
+        -(x.T * (weight * probability * (1 - probability))) @ x,
     )
-    model = estimator.fit(rows.withColumn("features", array_to_vector("inputs")))
-    return model.intercept, model.coefficients.toArray()
 
 
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, balanced: bool = True
 ) -> LinearModel:
-    """The log-odds of a standardised ridge logistic regression, by default with balanced classes."""
+    """The log-odds of a logistic regression on standardised features, by default with balanced classes.
+
+    It minimises the weighted sum of log losses plus half the sum of the squared coefficients.
+    """
     negatives, positives = class_sizes(rows, label)
     if not (negatives and positives):
         return LinearModel(prior_log_odds(negatives, positives), {})
     standardiser = Standardiser.fit(rows, features)
-    if not standardiser.features:
-        return LinearModel(0.0 if balanced else math.log(positives / negatives), {})
-    total = negatives + positives
     class_size = F.when(F.col(label) == 1, positives).otherwise(negatives)
-    weighted = standardiser.transform(rows, [label]).withColumns({
-        "label": F.col(label),
-        "weight": total / 2 / class_size if balanced else F.lit(1.0),
-    })
-    return standardiser.unscaled(*fit_ridge_logistic(weighted, total))
+    weight = (negatives + positives) / 2 / class_size if balanced else F.lit(1.0)
+    examples = standardiser.transform(rows, [label]).select(
+        "inputs", F.col(label).alias("label"), weight.alias("weight")
+    )
+    ridge = np.array([0.0, *[1.0] * len(standardiser.features)])
+    start = (1 - ridge) * (0.0 if balanced else math.log(positives / negatives))
+    best = maximise(checkpointed(examples), _logistic_likelihood, start, ridge)
+    return standardiser.unscaled(best[0], best[1:])
 
 
 def linear_contributions(rows: DataFrame, model: LinearModel, keys: Sequence[str]) -> DataFrame:

@@ -1,14 +1,9 @@
-"""Fitting the penalised, right-censored Weibull model.
-
-Spark ML's survival regression has no penalty, so the likelihood is maximised
-here by Newton's method. Each step is one pass in which every task adds up its
-rows' gradient and Hessian; about six passes reach full precision.
-"""
+"""Fitting the right-censored Weibull model with a penalty, which Spark ML's estimator lacks."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.labels import DEFAULT_HORIZON
 from ebbwatch.models.linear import Standardiser
+from ebbwatch.models.newton import Derivatives, design_matrix, maximise
 from ebbwatch.models.survival import WeibullModel, horizon_quality, information_criterion
 from ebbwatch.models.training import TrainingSet, new_version
 from ebbwatch.operators.concordance import concordance
@@ -36,8 +32,8 @@ PREFERRED_FEATURES = (
     "drop_rate", "age1", "lor", "income", "phones", "uniqsubs",
 )
 
-_MAX_PASSES = 100
-_TOLERANCE = 1e-6
+# With fewer events than coefficients the likelihood grows with the shape without end.
+_MAX_SHAPE = 50
 
 
 def survival_features(available: Sequence[str], limit: int = 20) -> list[str]:
@@ -46,54 +42,21 @@ def survival_features(available: Sequence[str], limit: int = 20) -> list[str]:
     return [name for name in ranked if name in available][:limit]
 
 
-def _likelihood(rows: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _likelihood(batch: pa.RecordBatch, parameters: np.ndarray) -> Derivatives:
     """Log-likelihood, gradient and Hessian at (log shape, intercept, coefficients)."""
-    size = len(parameters)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
-        log_shape, shape = parameters[0], np.exp(parameters[0])
-        for batch in batches:
-            inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), size - 2)
-            x = np.column_stack([np.ones(len(batch)), inputs])
-            event = batch["event_observed"].to_numpy()
-            log_time = np.log(batch["duration_days"].to_numpy())
-            u = shape * (log_time - x @ parameters[1:])
-            hazard = np.exp(np.minimum(u, 300))
-            # The derivatives of u by the parameters; its second derivatives repeat them.
-            du = np.column_stack([u, -shape * x])
-            slope = du.T @ (event - hazard)
-            value += event @ (log_shape + u - log_time) - hazard.sum()
-            gradient += slope
-            gradient[0] += event.sum()
-            hessian -= (du.T * hazard) @ du
-            hessian[0, :] += slope
-            hessian[1:, 0] += slope[1:]
-        sums = np.concatenate([[value], gradient, hessian.ravel()])
-        yield pa.record_batch({"entry": np.arange(len(sums)), "amount": sums})
-
-    totals = rows.mapInArrow(add_up, "entry long, amount double").groupBy("entry").sum("amount")
-    sums = np.array([amount for _, amount in sorted(totals.collect())])
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
-
-
-def _maximise(rows: DataFrame, start: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    accepted, best, step = start, -math.inf, np.zeros_like(start)
-    for _ in range(_MAX_PASSES):
-        trial = accepted + step
-        value, gradient, hessian = _likelihood(rows, trial)
-        value -= ridge @ trial**2 / 2
-        if value < best - 1e-12 * abs(best):
-            step = step / 2
-            continue
-        # Far from the maximum the Hessian may be indefinite; absolute curvatures still lead uphill.
-        curvatures, axes = np.linalg.eigh(np.diag(ridge) - hessian)
-        step = axes @ (axes.T @ (gradient - ridge * trial) / np.maximum(np.abs(curvatures), 1e-9))
-        accepted, best, length = trial, value, np.abs(step).max()
-        if length < _TOLERANCE:
-            return accepted + step
-        step = step / max(length, 1.0)
-    raise ArithmeticError("The Weibull likelihood has no finite maximum on these rows")
+    x, event = design_matrix(batch), batch["event_observed"].to_numpy()
+    log_shape, shape = parameters[0], np.exp(parameters[0])
+    log_time = np.log(batch["duration_days"].to_numpy())
+    u = shape * (log_time - x @ parameters[1:])
+    hazard = np.exp(np.minimum(u, 300))
+    # The derivatives of u by the parameters; those by the log shape repeat them.
+    du = np.column_stack([u, -shape * x])
+    gradient = du.T @ (event - hazard)
+    hessian = -(du.T * hazard) @ du
+    hessian[0, :] += gradient
+    hessian[1:, 0] += gradient[1:]
+    gradient[0] += event.sum()
+    return event @ (log_shape + u - log_time) - hazard.sum(), gradient, hessian
 
 
 def fit_weibull(labelled: DataFrame, features: Sequence[str], penalty: float = PENALTY) -> WeibullModel:
@@ -109,7 +72,8 @@ def fit_weibull(labelled: DataFrame, features: Sequence[str], penalty: float = P
     rows = checkpointed(standardiser.transform(labelled, ["duration_days", "event_observed"]))
     width = len(standardiser.features)
     exponential_fit = np.array([0.0, math.log(exposure / events), *[0.0] * width])
-    best = _maximise(rows, exponential_fit, np.array([0.0, 0.0, *[n * penalty] * width]))
+    ridge = np.array([0.0, 0.0, *[n * penalty] * width])
+    best = maximise(rows, _likelihood, exponential_fit, ridge, first_at_most=math.log(_MAX_SHAPE))
     return WeibullModel(new_version(), math.exp(best[0]), standardiser.unscaled(best[1], best[2:]))
 
 
