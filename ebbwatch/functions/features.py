@@ -78,6 +78,18 @@ def select_features(
     return rows.select(*keep, *(feature(name, columns, fill) for name in names))
 
 
+def stacked(
+    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str
+) -> DataFrame:
+    """One row per input row and column, with the column's name and its value.
+
+    Unlike ``unpivot`` this lets Spark reuse a shuffle that two branches of a plan share.
+    """
+    names = F.lit(list(columns)).cast("array<string>")
+    exploded = rows.select(*keep, F.posexplode(F.array(*columns)).alias("_index", value))
+    return exploded.select(*keep, names[F.col("_index")].alias(name), value)
+
+
 def feature_values(
     rows: DataFrame, keep: Sequence[str], names: Sequence[str], fill: float | None = None
 ) -> DataFrame:
@@ -85,8 +97,7 @@ def feature_values(
 
     Missing values become ``fill``, or are left out without one.
     """
-    wide = select_features(rows, keep, names, fill)
-    values = wide.unpivot(list(keep), list(names), "feature", "value")
+    values = stacked(select_features(rows, keep, names, fill), keep, names, "feature", "value")
     return values.where(F.col("value").isNotNull()) if fill is None else values
 
 

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.features import feature, select_features
 from ebbwatch.models.trees import ROOT, Tree, TreeEnsemble
 from ebbwatch.operators.customers import WATCH_LIST_SIZE, riskiest
-from ebbwatch.operators.joins import pinned
-from ebbwatch.operators.metrics import discrimination, has_both_classes
+from ebbwatch.operators.joins import local_table, pinned
+from ebbwatch.operators.metrics import discrimination, gridded_auroc, scores_of
 from ebbwatch.operators.ordering import spread, top_ranked
 from ebbwatch.operators.sampling import SEED, draw
 from ebbwatch.session import task_slots
-from ebbwatch.sources.sinks import write_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.sources.workspace import checkpointed
 
 _ROWS_PER_SHUFFLE_BLOCK = 5_000
+_MARGIN_CELLS = 16_384
 
 # What a leaf asks of one feature: lowest value, first value too high, and the share of cover kept.
 _Condition = tuple[float, float, float]
@@ -158,61 +158,77 @@ def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray], position: int = R
     return np.where(values[node.feature] < node.threshold, below, other)
 
 
-def permutation_drops(
-    labelled: DataFrame,
-    ensemble: TreeEnsemble,
-    label: str,
-    row_id: str,
-    repeats: int = 5,
-    seed: int = SEED,
+def _shuffled_margins(
+    labelled: DataFrame, ensemble: TreeEnsemble, label: str, row_id: str, repeats: int, seed: int
 ) -> DataFrame:
-    """Per model feature, the exact AUROC before and, on average, after shuffling its values.
+    """Every row's margin in every ``trial``: ``repeats`` shuffles of each feature in turn.
 
     Rows are dealt into random blocks and shuffled inside their block, which
     hands every row the value of a random row after a single Spark shuffle.
     Only the trees that use the shuffled feature are evaluated again.
     """
-    ensemble.require_features(labelled)
     features, trees = ensemble.features, ensemble.trees
 
     def rescore(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("order")
         generator = np.random.default_rng([seed, int(block.block.iloc[0])])
         values = {name: block[name].to_numpy() for name in features}
-        unchanged = [_leaf_values(tree, values) for tree in trees]
-        margins = [sum(unchanged, np.zeros(len(block)))]
+        leaves = [_leaf_values(tree, values) for tree in trees]
+        margins = []
         for name in features:
-            affected = [any(node.feature == name for node in tree.values()) for tree in trees]
+            uses = [any(node.feature == name for node in tree.values()) for tree in trees]
+            unchanged = sum(leaf for leaf, used in zip(leaves, uses, strict=True) if not used)
             for _ in range(repeats):
                 shuffled = {**values, name: generator.permutation(values[name])}
-                margins.append(sum(
-                    _leaf_values(tree, shuffled) if is_affected else leaves
-                    for tree, leaves, is_affected in zip(trees, unchanged, affected, strict=True)
-                ))
+                changed = sum(_leaf_values(tree, shuffled) for tree in itertools.compress(trees, uses))
+                margins.append(unchanged + changed)
         return pd.DataFrame({
             "trial": np.repeat(np.arange(len(margins), dtype=np.int32), len(block)),
             "score": np.concatenate(margins),
             "label": np.tile(block[label].to_numpy(), len(margins)),
         })
 
-    spark = labelled.sparkSession
     blocks = max(labelled.count() // _ROWS_PER_SHUFFLE_BLOCK, 1)
-    rescored = (
+    return (
         select_features(labelled, [row_id, label], features, fill=0)
         .withColumn("order", draw(row_id, "permutation", seed))
         .withColumn("block", F.pmod("order", F.lit(blocks)))
-        .repartition(task_slots(spark), "block")
+        .repartition(4 * task_slots(labelled.sparkSession), "block")
         .groupBy("block")
         .applyInPandas(rescore, "trial int, score double, label int")
     )
-    scores = write_table(rescored, new_folder(spark, "permutations"), "scores")
-    base_auroc = F.max(F.when(F.col("trial") == 0, F.col("auroc"))).over(Window.partitionBy())
-    shuffled_feature = F.lit(features).cast("array<string>")[F.expr(f"int((trial - 1) div {repeats})")]
-    return (
-        discrimination(scores, ["trial"])
-        .withColumn("base_auroc", base_auroc)
-        .where(has_both_classes() & (F.col("trial") > 0))
-        .groupBy(shuffled_feature.alias("feature"), "base_auroc")
-        .agg(F.avg("auroc").alias("shuffled_auroc"))
-        .withColumn("auroc_drop", F.col("base_auroc") - F.col("shuffled_auroc"))
+
+
+def permutation_drops(
+    labelled: DataFrame,
+    ensemble: TreeEnsemble,
+    label: str,
+    row_id: str,
+    repeats: int = 5,
+    seed: int = SEED,
+    tolerance: float = 5e-4,
+) -> DataFrame:
+    """Per model feature, the exact AUROC and the mean AUROC after shuffling the feature's values.
+
+    The trials have many times the input's rows, so they are counted on a fine
+    grid of margins where they are made. They are sorted only if the grid cannot
+    vouch for the ``tolerance``. The result is empty without both classes.
+    """
+    spark = labelled.sparkSession
+    margins = checkpointed(scores_of(ensemble.with_margin(labelled), [], "margin", label))
+    base = discrimination(margins, []).first().auroc
+    schema = "feature string, base_auroc double, shuffled_auroc double, auroc_drop double"
+    if base is None or not ensemble.features:
+        return local_table(spark, [], schema)
+
+    trials = _shuffled_margins(labelled, ensemble, label, row_id, repeats, seed)
+    span = sum(np.ptp([leaf for leaf, _ in _leaves(tree)]) for tree in ensemble.trees)
+    measured = pinned(gridded_auroc(trials, ["trial"], float(span or 1) / _MARGIN_CELLS))
+    if not measured.where(F.col("error_bound") > tolerance).isEmpty():
+        measured = discrimination(checkpointed(trials), ["trial"])
+    shuffled_feature = F.lit(ensemble.features)[F.expr(f"int(trial div {repeats})")]
+    return measured.groupBy(shuffled_feature.alias("feature")).agg(
+        F.lit(base).alias("base_auroc"),
+        F.avg("auroc").alias("shuffled_auroc"),
+        (base - F.avg("auroc")).alias("auroc_drop"),
     )

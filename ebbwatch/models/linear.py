@@ -52,7 +52,11 @@ class Standardiser:
         moments = sorted(
             feature_values(rows, [], features, fill=0)
             .groupBy("feature")
-            .agg(F.avg("value").alias("mean"), deviation.alias("deviation"), F.expr("min(value) < max(value) AS varies"))
+            .agg(
+                F.avg("value").alias("mean"),
+                deviation.alias("deviation"),
+                F.expr("min(value) < max(value) AS varies"),
+            )
             .where("varies")
             .collect()
         )

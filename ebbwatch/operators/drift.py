@@ -174,9 +174,9 @@ def _aligned_distributions(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         })
         .drop("ref", "k")
     )
-    in_range = Window.partitionBy(*keys, RANGE).orderBy(F.asc_nulls_first("value"))
+    in_range = Window.partitionBy(RANGE, *keys).orderBy(F.asc_nulls_first("value"))
     in_cohort = (
-        Window.partitionBy(*keys, RANGE, "cohort")
+        Window.partitionBy(RANGE, *keys, "cohort")
         .orderBy(F.asc_nulls_first("value"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +38,8 @@ def pinned(summary: DataFrame) -> DataFrame:
 def _if_small(summary: DataFrame) -> DataFrame | None:
     spark = summary.sparkSession
     limit = setting(spark, BROADCAST_ROWS)
+    if summary.isLocal() and len(summary.take(limit + 1)) <= limit:
+        return summary
     head = summary.limit(limit + 1).toArrow()
     if head.num_rows > limit or head.nbytes > _BROADCAST_BYTES:
         return None
@@ -61,7 +63,19 @@ def join_summary(
     small = _if_small(summary)
     if small is None:
         return join_salted(rows, summary, keys, how)
-    return rows.join(F.broadcast(small), list(keys), how)
+    # Spark looks up a single long several times faster than text or a compound key. The keys
+    # themselves are compared with BETWEEN, so that they do not become join keys again.
+    lookup = small.withColumnsRenamed({key: f"_key_{key}" for key in keys})
+    condition = [
+        F.xxhash64(*keys) == F.xxhash64(*(_like(rows, key, f"_key_{key}") for key in keys)),
+        *(F.col(key).between(F.col(f"_key_{key}"), F.col(f"_key_{key}")) for key in keys),
+    ]
+    return rows.join(F.broadcast(lookup), condition, how).drop(*(f"_key_{key}" for key in keys))
+
+
+def _like(rows: DataFrame, key: str, other: str) -> Column:
+    """Another table's key in the type it has in ``rows``; only then do equal keys hash alike."""
+    return F.col(other).cast(rows.schema[key].dataType)
 
 
 def join_salted(
@@ -79,8 +93,7 @@ def join_salted(
     salts = task_slots(rows.sparkSession)
     is_hot = fingerprint.isin(hot_keys)
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    # Equal keys have equal fingerprints only if their types agree.
-    aligned = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    aligned = other.withColumns({key: _like(rows, key, key) for key in keys})
     replicated = aligned.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     )

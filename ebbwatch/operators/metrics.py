@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import indicator, share
+from ebbwatch.functions.features import stacked
 from ebbwatch.operators.ordering import RANGE, running_totals, with_value_range
 
 DECISION_THRESHOLD = 0.5
@@ -27,7 +28,7 @@ def scores_by_model(
 ) -> DataFrame:
     """Stack several score columns of the labelled rows, with the column's name as ``model``."""
     labelled = rows.where(F.col(label).isNotNull()).withColumn("label", F.col(label))
-    return labelled.unpivot([*keys, "label"], list(scores), "model", "score")
+    return stacked(labelled, [*keys, "label"], scores, "model", "score")
 
 
 def has_both_classes() -> Column:
@@ -78,7 +79,7 @@ def pair_wins(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranges from the ranges' totals, so no pair is ever listed.
     """
     sums = _score_sums()
-    lower_in_range = Window.partitionBy(*keys, RANGE).orderBy("score")
+    lower_in_range = Window.partitionBy(RANGE, *keys).orderBy("score")
     lower_ranges = Window.partitionBy(*keys).orderBy(RANGE)
     return (
         score_counts(scored, keys)
@@ -133,17 +134,42 @@ def quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.select(*keys, *_quality_columns(), auprc.alias("auprc"))
 
 
+def gridded_auroc(labelled: DataFrame, keys: Sequence[str], cell_width: float) -> DataFrame:
+    """The ``auroc`` from counts on a grid of scores, with a certain ``error_bound``.
+
+    Only the counts are shuffled. Pairs that share a cell count as tied, which
+    is wrong by at most a half, and only where the cell's scores differ.
+    """
+    beaten = F.sum("neg").over(Window.partitionBy(*keys).orderBy("cell")) - F.col("neg") / 2
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return (
+        labelled.groupBy(*keys, F.rint(F.col("score") / cell_width).alias("cell"))
+        .agg(
+            F.expr("sum(label) AS pos"),
+            F.expr("sum(1 - label) AS neg"),
+            F.expr("min(score) < max(score) AS blurred"),
+        )
+        .withColumn("beaten", beaten)
+        .groupBy(*keys)
+        .agg(
+            F.try_divide(F.expr("sum(pos * beaten)"), pairs).alias("auroc"),
+            F.try_divide(F.expr("sum(if(blurred, pos / 2 * neg, 0))"), pairs).alias("error_bound"),
+        )
+    )
+
+
 def roc_curve(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every corner of each group's ROC curve, numbered from the start point (0, 0).
 
     A point is left out if the step that leads to it equals the step that follows.
     """
     counts = score_counts(labelled, keys)
-    step = F.struct("pos", "neg", "size")
+    step = F.struct("pos", "neg")
+    first_step = F.struct(*(F.max_by(name, "score").alias(name) for name in ("pos", "neg")))
     by_range = Window.partitionBy(*keys).orderBy(F.desc(RANGE))
     borders = (
         counts.groupBy(*keys, RANGE)
-        .agg(F.max("score").alias("top_score"), F.max_by(step, "score").alias("first_step"))
+        .agg(F.max("score").alias("top_score"), first_step.alias("first_step"))
         .select(
             *keys,
             RANGE,
@@ -151,7 +177,7 @@ def roc_curve(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.lead("first_step").over(by_range).alias("step_after_range"),
         )
     )
-    by_score = Window.partitionBy(*keys, RANGE).orderBy(F.desc("score"))
+    by_score = Window.partitionBy(RANGE, *keys).orderBy(F.desc("score"))
     next_step = F.coalesce(F.lead(step).over(by_score), F.col("step_after_range"))
     is_corner = (F.col("score") == F.col("top_score")) | ~step.eqNullSafe(next_step)
     marked = counts.join(borders, [*keys, RANGE]).withColumn("corner", indicator(is_corner))

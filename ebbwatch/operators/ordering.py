@@ -8,9 +8,9 @@ borders. Where the ranges are cut affects balance, never results.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +21,24 @@ from ebbwatch.sources.workspace import checkpointed
 RANGE = "_range"
 
 _RANGES_PER_SLOT = 4
-_RANGE_LIMITS = (1_024, 65_536)
-_SAMPLES_PER_RANGE = 32
+_RANGES_ON_SMALL_CLUSTERS = 1_024
+_RANGES_ON_ANY_CLUSTER = 65_536
+_SAMPLES_PER_RANGE = 16
 
 
 def _most_ranges(spark: SparkSession) -> int:
-    return int(np.clip(_RANGES_PER_SLOT * task_slots(spark), *_RANGE_LIMITS))
+    wanted = max(_RANGES_PER_SLOT * task_slots(spark), _RANGES_ON_SMALL_CLUSTERS)
+    return min(wanted, _RANGES_ON_ANY_CLUSTER)
+
+
+def _range_cuts(positions: DataFrame) -> list[float]:
+    """Cuts from one sampling pass. The sample is mixed first, so any part of it is uniform too."""
+    spark = positions.sparkSession
+    fraction = min(1.0, _SAMPLES_PER_RANGE / setting(spark, ROWS_PER_RANGE))
+    mixed = positions.sample(fraction, seed=0).withColumn("_lot", F.rand(1 << 32))
+    mixed = mixed.repartition("_lot").sortWithinPartitions("_lot").drop("_lot")
+    sample = sorted(row[0] for row in mixed.take(_SAMPLES_PER_RANGE * _most_ranges(spark)))
+    return sorted({-math.inf, 0.0, math.inf, *sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]})
 
 
 def with_value_range(rows: DataFrame, value: str) -> DataFrame:
@@ -34,17 +46,9 @@ def with_value_range(rows: DataFrame, value: str) -> DataFrame:
 
     Equal values share a range, so aggregate by value before sorting within one.
     """
-    spark = rows.sparkSession
     # Adding zero turns -0.0 into 0.0, which the binary search would tell apart.
     position = (F.col(value).cast("double") + 0.0).alias("_position")
-    size = rows.count()
-    ranges = min(size // setting(spark, ROWS_PER_RANGE), _most_ranges(spark))
-    cuts = [-np.inf, 0.0, np.inf]
-    if ranges > 1:
-        fraction = min(1.0, _SAMPLES_PER_RANGE * ranges / size)
-        sample = np.sort(rows.select(position).sample(fraction, seed=0).toArrow()[0].to_numpy())
-        cuts.extend(sample[:: max(len(sample) // ranges, 1)])
-    bucketizer = Bucketizer(splits=np.unique(cuts).tolist(), inputCol="_position", outputCol=RANGE)
+    bucketizer = Bucketizer(splits=_range_cuts(rows.select(position)), inputCol="_position", outputCol=RANGE)
     ranged = bucketizer.transform(rows.select("*", position))
     return ranged.select(*rows.columns, F.col(RANGE).cast("int").alias(RANGE))
 
@@ -91,7 +95,7 @@ def running_totals(
         )
     )
     within = (
-        Window.partitionBy(*keys, RANGE)
+        Window.partitionBy(RANGE, *keys)
         .orderBy(F.desc_nulls_last("_carried"), direction(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.joins import join_summary
+from ebbwatch.operators.joins import join_summary, pinned
 from ebbwatch.operators.ordering import RANGE, with_value_range
 
 
@@ -25,25 +25,29 @@ def values_at_ranks(ranged: DataFrame, keys: Sequence[str], ranks: Column) -> Da
     in ascending order and must be below ``n``.
     """
     group = Window.partitionBy(*keys)
-    start, count = F.col("start"), F.col("count")
-    wanted_ranges = (
+    count = F.col("count")
+    slots = F.transform(
+        ranks, lambda rank, slot: F.struct(slot.alias("slot"), (rank - F.col("start")).alias("offset"))
+    )
+    wanted = pinned(
         ranged.groupBy(*keys, RANGE)
         .count()
         .withColumns({
-            "start": F.sum("count").over(group.orderBy(RANGE)) - count,
-            "n": F.sum("count").over(group),
+            "start": F.sum(count).over(group.orderBy(RANGE)) - count,
+            "n": F.sum(count).over(group),
         })
-        .where(F.exists(ranks, lambda rank: (rank >= start) & (rank < start + count)))
-        .drop("count")
+        .withColumn("slots", F.filter(slots, lambda slot: slot.offset.between(0, count - 1)))
+        .where(F.size("slots") > 0)
+        .select(RANGE, *keys, "n", "slots")
     )
-    within = Window.partitionBy(*keys, RANGE).orderBy("value")
     return (
-        join_summary(ranged, wanted_ranges, [*keys, RANGE])
-        .groupBy(*keys, RANGE, "start", "n", "value")
+        join_summary(ranged, wanted, [RANGE, *keys])
+        .groupBy(RANGE, *keys, "value")
         .count()
-        .withColumn("end", start + F.sum("count").over(within))
-        .select("*", F.posexplode(ranks).alias("slot", "rank"))
-        .where("rank >= `end` - count AND rank < `end`")
+        .withColumn("through", F.sum(count).over(Window.partitionBy(RANGE, *keys).orderBy("value")))
+        .join(wanted, [RANGE, *keys])
+        .select("*", F.inline("slots"))
+        .where("offset >= through - count AND offset < through")
         .groupBy(*keys, "n")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias("picked"))
     )

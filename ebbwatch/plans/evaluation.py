@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.features import stacked
 from ebbwatch.operators.joins import join_salted
 from ebbwatch.operators.metrics import (
     calibration_curve,
@@ -92,7 +93,7 @@ def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = read_subscribers(spark, data_dir).select("customerid", *SEGMENT_DIMENSIONS)
     joined = join_salted(labelled, segments, ["customerid"], "left")
     placed = checkpointed(joined.select("score", "label", *SEGMENT_DIMENSIONS).fillna("unknown"))
-    by_segment = placed.unpivot(["score", "label"], list(SEGMENT_DIMENSIONS), "dimension", "segment")
+    by_segment = stacked(placed, ["score", "label"], SEGMENT_DIMENSIONS, "dimension", "segment")
     return discrimination(by_segment, ["dimension", "segment"]).select(
         "dimension", "segment", "n", "churn_rate", "mean_score", "auroc", "brier"
     )

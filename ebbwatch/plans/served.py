@@ -20,7 +20,7 @@ _WINDOW_KEYS = ("deployment", "window_start")
 
 
 def _successful_scores(feed: DataFrame) -> DataFrame:
-    events = feed.where(F.col("churn_score").isNotNull()).select(*EVENT_COLUMNS).distinct()
+    events = feed.where(F.col("churn_score").isNotNull()).select(*EVENT_COLUMNS)
     return events.withColumn("window_start", window_start("scored_at"))
 
 
@@ -33,6 +33,7 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [percent / 100 for percent in _PERCENTS]
     return (
         _successful_scores(read_table(spark, data_dir, "score_feed"))
+        .distinct()
         .groupBy(*_WINDOW_KEYS)
         .agg(
             F.count("*").alias("n"),
@@ -58,8 +59,8 @@ def delayed_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "churn_notices"),
         observed_until=feed.agg(F.max("scored_at")).scalar(),
     )
-    scores = checkpointed(scores_of(labelled, _WINDOW_KEYS, "churn_score", LABEL))
-    return discrimination(scores, _WINDOW_KEYS).select(
+    events = scores_of(labelled, ["event_id", *_WINDOW_KEYS], "churn_score", LABEL).distinct()
+    return discrimination(checkpointed(events.drop("event_id")), _WINDOW_KEYS).select(
         *_WINDOW_KEYS, "n", "n_labelled", "churn_rate", "auroc", "brier"
     )
 

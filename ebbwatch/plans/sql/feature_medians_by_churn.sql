@@ -1,4 +1,5 @@
-SELECT feature, median(value) FILTER (churndep = 0) AS median_stayed, median(value) FILTER (churndep = 1) AS median_churned,
+SELECT feature, median(value) FILTER (churndep = 0) AS median_stayed,
+    median(value) FILTER (churndep = 1) AS median_churned,
     median_churned / nullif(median_stayed, 0) AS ratio
 FROM unnest([
     'mou', 'revenue', 'eqpdays', 'retention_contact', 'retention_accept_rate', 'made_retention_call',

@@ -12,7 +12,8 @@ WITH activity AS (
     WHERE day > 30 * cohort - 30 AND 30 * cohort <= last_day
     GROUP BY cohort, customerid, last_day HAVING min(day) <= 30 * cohort
 )
-SELECT cohort, customerid, DATE '2024-01-01' + 30 * cohort AS snapshot_date, coalesce(days, follow_up)::INT AS days_to_churn,
+SELECT cohort, customerid, DATE '2024-01-01' + 30 * cohort AS snapshot_date,
+    coalesce(days, follow_up)::INT AS days_to_churn,
     (days IS NOT NULL)::INT AS event_observed,
     if(days <= 30, 1, 0) AS churn_30d, if(days <= 60, 1, 0) AS churn_60d,
     if(days <= 90, 1, 0) AS churn_90d, if(days <= 180, 1, 0) AS churn_180d

@@ -93,10 +93,11 @@ def survival_model_aic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each stored survival model orders all subscribers by time to churn."""
-    models = read_table(spark, data_dir, "survival_models")
-    predictions = under_each_model(read_labelled_subscribers(spark, data_dir), WeibullModel.all_versions(models))
+    labelled = read_labelled_subscribers(spark, data_dir)
+    predictions = under_each_model(labelled, _all_models(spark, data_dir))
     measured = concordance(predictions.withColumnRenamed("log_scale", "prediction"), ["model_version"])
-    return models.select("model_version").join(measured, "model_version", "left").fillna({"comparable_pairs": 0})
+    versions = read_table(spark, data_dir, "survival_models").select("model_version")
+    return versions.join(measured, "model_version", "left").fillna({"comparable_pairs": 0})
 
 
 def survival_horizon_auroc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ POINTS_PER_CELL = "spark.ebbwatch.pointsPerCell"
 
 # These settings shape how work is divided. None of them changes a result.
 _SETTING_DEFAULTS = {
-    ROWS_PER_RANGE: 100_000,
+    ROWS_PER_RANGE: 10_000,
     BROADCAST_ROWS: 50_000,
     POINTS_PER_CELL: 2_048,
 }
@@ -27,6 +27,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JIT compiler skips longer methods, so wide projections run faster as split code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A monitoring run has more stages than the default cache holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -130,19 +130,18 @@ def load_snapshot(lines: DataFrame) -> DataFrame:
     file lacks are null. Lines with too few or too many fields cannot be laid
     out safely and are left out; :func:`line_audit` counts them.
     """
-    fields, positions = F.col("fields"), F.col("positions")
-    return (
+    # Exploding instead of filtering keeps the optimiser from repeating the parse in the filter.
+    if_complete = F.when(F.col("status") == "complete", F.array("fields"))
+    texts = (
         _classified_lines(lines)
-        .where(F.col("status") == "complete")
-        .select(
+        .select("file_name", "line_no", "positions", F.explode(if_complete).alias("fields"))
+        .selectExpr(
             "file_name",
             "line_no",
-            *(
-                _typed(F.get(fields, positions[index]), kind).alias(name)
-                for index, (name, kind, _) in enumerate(SNAPSHOT_COLUMNS)
-            ),
+            *(f"get(fields, positions[{i}]) AS {name}" for i, (name, _, _) in enumerate(SNAPSHOT_COLUMNS)),
         )
     )
+    return texts.withColumns({name: _typed(F.col(name), kind) for name, kind, _ in SNAPSHOT_COLUMNS})
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:

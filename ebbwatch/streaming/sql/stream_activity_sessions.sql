@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, started_at > lag(started_at) OVER (PARTITION BY customerid ORDER BY started_at) + INTERVAL 30 MINUTES AS opens
+    SELECT *,
+        started_at > lag(started_at) OVER (PARTITION BY customerid ORDER BY started_at) + INTERVAL 30 MINUTES AS opens
     FROM (SELECT DISTINCT ON (event_id) * FROM usage_events WHERE customerid IS NOT NULL)
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customerid ORDER BY started_at) AS session_no FROM marked

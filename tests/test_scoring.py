@@ -64,7 +64,8 @@ def test_explanations_cover_the_riskiest_rows_exactly(spark, awkward, awkward_di
         assert (riskiest[row.risk_rank - 1], by_size[row.feature_rank - 1]) == (row.score_id, row.feature)
         assert row.feature_value == inputs[row.score_id][row.feature]
         assert row.contribution == pytest.approx(values[row.feature], abs=1e-12)
-        assert (row.base_value, row.margin) == pytest.approx((worth(ensemble, {}), worth(ensemble, inputs[row.score_id])))
+        assert row.base_value == pytest.approx(worth(ensemble, {}))
+        assert row.margin == pytest.approx(worth(ensemble, inputs[row.score_id]))
 
 
 def test_contributions_of_a_full_size_model_add_up_to_the_margin(spark, sample_dir):
