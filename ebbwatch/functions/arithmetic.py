@@ -28,6 +28,11 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def comparable(value: Column) -> Column:
+    """A value to rank by: equal results tie although their sums were formed in different orders."""
+    return F.round(value, 12)
+
+
 def sigmoid(value: Column) -> Column:
     """The logistic function."""
     return 1.0 / (1.0 + F.exp(-value))

@@ -111,6 +111,13 @@ def available_features(names: Iterable[str], columns: Collection[str]) -> list[s
     ]
 
 
+def require_columns(rows: DataFrame, names: Sequence[str], purpose: str) -> None:
+    """Fail before any work starts unless ``rows`` hold or can derive all of ``names``."""
+    absent = sorted(set(names) - set(available_features(names, rows.columns)))
+    if absent:
+        raise ValueError(f"Columns needed for {purpose} are absent: {', '.join(absent)}")
+
+
 def stored_inputs(names: Iterable[str]) -> set[str]:
     """The stored columns from which the named features are read or derived."""
     inputs: set[str] = set()

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.features import feature, select_features
+from ebbwatch.functions.arithmetic import comparable
+from ebbwatch.functions.features import feature, require_columns, select_features
 from ebbwatch.models.trees import ROOT, Tree, TreeEnsemble
 from ebbwatch.operators.customers import WATCH_LIST_SIZE, riskiest
 from ebbwatch.operators.joins import local_table, pinned
@@ -20,7 +21,7 @@ from ebbwatch.operators.metrics import discrimination, gridded_auroc, scores_of
 from ebbwatch.operators.ordering import spread, top_ranked
 from ebbwatch.operators.sampling import SEED, draw
 from ebbwatch.session import task_slots
-from ebbwatch.sources.workspace import checkpointed
+from ebbwatch.workspace import checkpointed
 
 _ROWS_PER_SHUFFLE_BLOCK = 5_000
 _MARGIN_CELLS = 16_384
@@ -100,7 +101,7 @@ def shapley_values(rows: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str])
 
     A row's contributions and :func:`expected_margin` add up to its margin.
     """
-    ensemble.require_features(rows)
+    require_columns(rows, ensemble.features, "the model")
     columns = set(rows.columns)
     inputs = F.array(*(feature(name, columns, fill=0) for name in ensemble.features))
     names = F.lit(ensemble.features).cast("array<string>")
@@ -146,8 +147,7 @@ def explain_riskiest(
 
 
 def _by_size(contribution: str) -> Column:
-    """Descending size, rounded so that equal contributions tie despite floating-point noise."""
-    return F.round(F.abs(contribution), 13).desc()
+    return comparable(F.abs(contribution)).desc()
 
 
 def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray], position: int = ROOT) -> np.ndarray:
@@ -193,7 +193,7 @@ def _shuffled_margins(
         select_features(labelled, [row_id, label], features, fill=0)
         .withColumn("order", draw(row_id, "permutation", seed))
         .withColumn("block", F.pmod("order", F.lit(blocks)))
-        .repartition(4 * task_slots(labelled.sparkSession), "block")
+        .repartition(2 * min(task_slots(labelled.sparkSession), blocks), "block")
         .groupBy("block")
         .applyInPandas(rescore, "trial int, score double, label int")
     )

@@ -15,7 +15,7 @@ from ebbwatch.functions.features import feature, feature_values, select_features
 from ebbwatch.models.newton import Derivatives, design_matrix, maximise
 from ebbwatch.operators.joins import join_summary
 from ebbwatch.operators.sampling import class_sizes
-from ebbwatch.sources.workspace import checkpointed
+from ebbwatch.workspace import checkpointed
 
 
 @dataclass(frozen=True)

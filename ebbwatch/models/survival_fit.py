@@ -21,7 +21,7 @@ from ebbwatch.operators.encoding import ENCODED_COLUMNS
 from ebbwatch.operators.sampling import SEED
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import log_run, write_table
-from ebbwatch.sources.workspace import checkpointed
+from ebbwatch.workspace import checkpointed
 
 PENALTY = 0.1
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,14 @@ from ebbwatch.functions.labels import DEFAULT_HORIZON, HORIZONS, label_name
 from ebbwatch.models.boosting import Booster, Boosting, cross_validate, fit_booster
 from ebbwatch.models.calibration import PlattCurve, fit_platt
 from ebbwatch.models.classifier import ChurnClassifier
+from ebbwatch.models.cleaner import Cleaner
 from ebbwatch.models.linear import fit_logistic
-from ebbwatch.operators.cleaning import Cleaner, with_labels
+from ebbwatch.operators.cleaning import with_labels
 from ebbwatch.operators.metrics import discrimination, scores_by_model, scores_of
 from ebbwatch.operators.sampling import SEED, with_split
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import log_run, write_table
-from ebbwatch.sources.workspace import checkpointed
+from ebbwatch.workspace import checkpointed
 
 LABEL_COLUMNS = ("duration_days", "event_observed", *map(label_name, HORIZONS))
 
@@ -37,15 +38,22 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, snapshot: DataFrame, horizon: int = DEFAULT_HORIZON, seed: int = SEED
+        cls,
+        snapshot: DataFrame,
+        horizon: int = DEFAULT_HORIZON,
+        seed: int = SEED,
+        store: Callable[[DataFrame], DataFrame] = checkpointed,
     ) -> TrainingSet:
-        """Prepare a raw snapshot, with a split that is stratified by the horizon's label."""
+        """Prepare a raw snapshot, with a split that is stratified by the horizon's label.
+
+        ``store`` computes the rows once, for the many passes that training makes over them.
+        """
         split = with_split(with_labels(snapshot), label_name(horizon), "customerid", seed)
         cleaner = Cleaner.fit(split.where(F.col("split") == "train"))
         cleaned = cleaner.transform(split)
         features = numeric_features(cleaned)
         rows = cleaned.select("customerid", "churndep", *LABEL_COLUMNS, "split", *features)
-        return cls(checkpointed(rows), features, horizon, cleaner)
+        return cls(store(rows), features, horizon, cleaner)
 
     @property
     def label(self) -> str:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.features import available_features, feature
+from ebbwatch.functions.features import feature, require_columns
 
 ROOT = 1
 
@@ -59,15 +59,9 @@ class TreeEnsemble:
         """The features that any tree splits on, in alphabetical order."""
         return sorted({node.feature for tree in self.trees for node in tree.values()} - {None})
 
-    def require_features(self, rows: DataFrame) -> None:
-        """Fail unless ``rows`` hold or can derive every feature of the model."""
-        absent = sorted(set(self.features) - set(available_features(self.features, rows.columns)))
-        if absent:
-            raise ValueError(f"Features that the model needs are absent: {', '.join(absent)}")
-
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add ``margin`` to a table or a stream, without a shuffle and without leaving the JVM."""
-        self.require_features(rows)
+        require_columns(rows, self.features, "the model")
         columns = set(rows.columns)
         inputs = {name: f"_input{index}" for index, name in enumerate(self.features)}
         prepared = rows.select("*", *(feature(n, columns, fill=0).alias(inputs[n]) for n in inputs))

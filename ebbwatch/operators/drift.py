@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.calendar import is_reference
 from ebbwatch.functions.statistics import chi_squared_p_value, floored_share, ks_p_value, psi
 from ebbwatch.operators.joins import join_summary, pinned
-from ebbwatch.operators.ordering import RANGE, with_search_position, with_value_range
+from ebbwatch.operators.ordering import RANGE, gathered, with_search_position, with_value_range
 from ebbwatch.operators.quantiles import exact_percentiles
 
 BINS = 10
@@ -50,60 +50,74 @@ def bin_counts(below: Column | str) -> Column:
     return F.zip_with(F.slice(below, 2, BINS), F.slice(below, 1, BINS), lambda a, b: a - b)
 
 
-def _of_reference(value: Column | str, keys: Sequence[str]) -> Column:
-    value = F.col(value) if isinstance(value, str) else value
+def _of_reference(value: Column, keys: Sequence[str]) -> Column:
     return F.max(F.when(is_reference(), value)).over(Window.partitionBy(*keys))
 
 
 def _with_psi(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     index = psi(bin_counts("below"), F.col("n"), bin_counts("reference_below"), F.col("n_reference"))
     return binned.withColumns({
-        "n_reference": _of_reference("n", keys),
-        "reference_below": _of_reference("below", keys),
+        "n_reference": _of_reference(F.col("n"), keys),
+        "reference_below": _of_reference(F.col("below"), keys),
     }).withColumn("psi", index)
 
 
-def stability(
-    values: DataFrame, keys: Sequence[str], edges: DataFrame | None = None
+def bin_totals(
+    values: DataFrame, edges: DataFrame, keys: Sequence[str], groups: Sequence[str] = ("cohort",)
 ) -> DataFrame:
-    """Per key and cohort: ``n``, ``n_reference``, ``psi`` and the counts ``below`` each edge.
+    """Per key and group: ``n``, the counts ``below`` each edge, and the hash ``slots`` in use.
 
-    Two certain lower bounds come with the same pass: ``ks_at_least``, the
-    Kolmogorov-Smirnov distance as far as the edges show it, and
-    ``reference_values_at_least``, the reference's distinct values as far as 64
-    hash slots tell them apart. Pass saved ``edges`` to skip finding them.
+    The totals of separate batches of rows can be merged by :func:`merge_totals`.
     """
-    if edges is None:
-        edges = decile_edges(values.where(is_reference()), keys)
-    binned = (
+    return (
         join_summary(values, edges, keys)
-        .groupBy(*keys, "cohort")
+        .groupBy(*keys, *groups)
         .agg(
             F.count("*").alias("n"),
             counts_below_edges().alias("below"),
-            F.expr("bit_count(bit_or(shiftleft(1L, pmod(hash(value + 0D), 64)))) AS slots"),
+            F.expr("bit_or(shiftleft(1L, pmod(hash(value + 0D), 64))) AS slots"),
         )
     )
+
+
+def summed_counts(below: str) -> Column:
+    """An aggregate that adds up results of :func:`counts_below_edges`."""
+    return F.array(*(F.sum(F.col(below)[index]) for index in range(BINS + 1)))
+
+
+def merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge rows of :func:`bin_totals` that belong to the same key and cohort."""
+    return totals.groupBy(*keys, "cohort").agg(
+        F.sum("n").alias("n"), summed_counts("below").alias("below"), F.bit_or("slots").alias("slots")
+    )
+
+
+def stability_of_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``n_reference`` and ``psi`` to the :func:`bin_totals` of the reference and other cohorts.
+
+    Two certain lower bounds come with them: ``ks_at_least``, the
+    Kolmogorov-Smirnov distance as far as the edges show it, and
+    ``reference_values_at_least``, the reference's distinct values as far as the
+    64 hash slots tell them apart.
+    """
     gaps = F.zip_with(
         "below", "reference_below", lambda a, b: F.abs(a / F.col("n") - b / F.col("n_reference"))
     )
-    return (
-        _with_psi(binned.withColumn("reference_values_at_least", _of_reference("slots", keys)), keys)
-        .withColumn("ks_at_least", F.array_max(gaps))
-        .drop("slots")
-    )
+    counted = totals.withColumn("reference_values_at_least", _of_reference(F.bit_count("slots"), keys))
+    return _with_psi(counted, keys).withColumn("ks_at_least", F.array_max(gaps)).drop("slots")
+
+
+def stability(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`stability_of_totals` of every key and cohort, over the reference's decile bins."""
+    edges = decile_edges(values.where(is_reference()), keys)
+    return stability_of_totals(bin_totals(values, edges, keys), keys)
 
 
 def bin_profile(reference: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The reference's edges, counts and shares, one row per key and bin."""
     edges = decile_edges(reference, keys)
-    counts = (
-        join_summary(reference, edges, keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), counts_below_edges().alias("below"))
-    )
     return (
-        join_summary(counts, edges, keys)
+        join_summary(bin_totals(reference, edges, keys, groups=[]), edges, keys)
         .select(*keys, "edges", "n", F.posexplode(bin_counts("below")).alias("bin", "bin_count"))
         .select(
             *keys,
@@ -137,11 +151,7 @@ def psi_against_profile(
 ) -> DataFrame:
     """``n`` and ``psi`` per key and group, from a saved profile instead of the reference's rows."""
     packed = pinned(pack_profile(profile, keys))
-    counts = (
-        join_summary(values, packed, keys)
-        .groupBy(*keys, *groups)
-        .agg(F.count("*").alias("n"), counts_below_edges().alias("below"))
-    )
+    counts = bin_totals(values, packed, keys, groups)
     index = psi(bin_counts("below"), F.col("n"), F.col("reference_bins"), F.col("n_reference"))
     return join_summary(counts, packed, keys).select(*groups, *keys, "n", index.alias("psi"))
 
@@ -245,7 +255,7 @@ def sketched_drift(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     quantiles = F.sort_array(F.concat(F.array(F.min("value"), F.max("value")), inner))
     deciles = [F.col("grid")[index] for index in range(0, _GRID_STEPS + 1, _GRID_STEPS // BINS)]
     grids = pinned(
-        values.where(is_reference())
+        gathered(values.where(is_reference()))
         .groupBy(*keys)
         .agg(quantiles.alias("grid"))
         .withColumn("edges", _widened(deciles))

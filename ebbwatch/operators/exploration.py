@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.arithmetic import comparable
 from ebbwatch.functions.features import (
     DERIVED_FEATURES,
     available_features,
@@ -157,6 +158,5 @@ def strongest_correlations(snapshot: DataFrame, limit: int = 20) -> DataFrame:
         .agg(F.count("*").alias("n"), correlation.alias("correlation"))
         .dropna(subset=["correlation"])
     )
-    # Rounding lets equal correlations tie although their sums were formed in different orders.
-    strength = F.round(F.abs("correlation"), 12)
+    strength = comparable(F.abs("correlation"))
     return top_ranked(correlations, [strength.desc(), "feature"], limit, "correlation_rank")

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbwatch.session import BROADCAST_ROWS, setting, task_slots
-from ebbwatch.sources.workspace import checkpointed
+from ebbwatch.workspace import checkpointed
 
 _BROADCAST_BYTES = 32 * 1024 * 1024
 _HOT_KEY_SAMPLE = 0.01

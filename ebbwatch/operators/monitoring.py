@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.arithmetic import share
+from ebbwatch.functions.arithmetic import comparable, share
+from ebbwatch.functions.calendar import REFERENCE_COHORT, snapshot_date
 from ebbwatch.functions.features import available_features, feature_values
 from ebbwatch.functions.statistics import (
     PSI_RETRAIN,
@@ -19,7 +20,7 @@ from ebbwatch.functions.statistics import (
     ks_p_value,
     psi_status,
 )
-from ebbwatch.operators.drift import bin_counts, stability, two_sample_tests
+from ebbwatch.operators.drift import bin_counts, stability, stability_of_totals, two_sample_tests
 from ebbwatch.operators.joins import pinned
 from ebbwatch.operators.metrics import quality, scores_of
 from ebbwatch.session import concurrently
@@ -54,16 +55,19 @@ class RetrainRules:
 
     def broken(self) -> Column:
         """The names of the rules that a row of :func:`assess_cohorts` breaks."""
-        drifted = share(F.col("n_drifted_features"), F.col("n_monitored_features"))
         return F.array_compact(
             F.array(
                 F.when(F.col("score_psi") > self.psi_threshold, "score_psi"),
                 F.when(F.col("auroc") < self.auroc_threshold, "auroc"),
-                F.when(drifted > self.drifted_share, "features"),
+                F.when(_drifted_share() > self.drifted_share, "features"),
             )
         )
 
 
+def _drifted_share() -> Column:
+    return share(F.col("n_drifted_features"), F.col("n_monitored_features"))
+
+
 def monitored_features(scored: DataFrame) -> list[str]:
     """The monitored features that the table can supply; the others are skipped."""
     return available_features(MONITORED_FEATURES, scored.columns)
@@ -97,9 +101,13 @@ def fitting_tests(values: DataFrame) -> DataFrame:
     )
 
 
+def _by_descending_psi() -> Column:
+    return -comparable(F.col("psi"))
+
+
 def with_psi_rank(drift: DataFrame) -> DataFrame:
     """Number each cohort's features from the most to the least shifted."""
-    by_psi = Window.partitionBy("cohort").orderBy(F.desc("psi"), "feature")
+    by_psi = Window.partitionBy("cohort").orderBy(_by_descending_psi(), "feature")
     return drift.withColumn("psi_rank", F.row_number().over(by_psi))
 
 
@@ -126,19 +134,20 @@ def _with_verdicts(scored: DataFrame, shifts: DataFrame, alpha: float) -> DataFr
     settled = (F.col("reference_values_at_least") > _FEW_VALUES) & (
         ks_p_value(F.col("ks_at_least"), F.col("n"), F.col("n_reference")) < alpha
     )
-    (open_features,) = shifts.where(shifted & ~settled).agg(F.collect_set("feature")).first()
-    if not open_features:
+    undecided = shifts.where(shifted & ~settled)
+    features, cohorts = undecided.agg(F.collect_set("feature"), F.collect_set("cohort")).first()
+    if not features:
         return shifts.withColumn("drifted", shifted)
-    tests = fitting_tests(monitored_values(scored, sorted(open_features)))
+    needed = scored.where(F.col("cohort").isin(REFERENCE_COHORT, *cohorts))
+    tests = fitting_tests(monitored_values(needed, sorted(features)))
     return shifts.join(tests, ["cohort", "feature"], "left").withColumn(
         "drifted", shifted & (settled | (F.col("p_value") < alpha))
     )
 
 
-def _drift_by_cohort(scored: DataFrame, edges: DataFrame | None, alpha: float) -> DataFrame:
-    shifts = pinned(stability(monitored_values(scored), ["feature"], edges))
+def _drift_by_cohort(scored: DataFrame, shifts: DataFrame, alpha: float) -> DataFrame:
     is_score = F.col("feature") == SCORE
-    entry = F.struct((-F.col("psi")).alias("order"), "feature", "psi", "drifted")
+    entry = F.struct(_by_descending_psi().alias("order"), "feature", "psi", "drifted")
     return (
         _with_verdicts(scored, shifts, alpha)
         .groupBy("cohort")
@@ -153,24 +162,33 @@ def assess_cohorts(
     scored: DataFrame,
     rules: RetrainRules = RetrainRules(),
     label: str = "churn_90d",
-    edges: DataFrame | None = None,
+    totals: DataFrame | None = None,
+    cohorts: Sequence[int] | None = None,
 ) -> DataFrame:
     """One row per cohort with the ``REPORT_COLUMNS``; none without the reference cohort.
 
     The rows also hold the broken rules as ``reasons`` and the array
     ``features`` of all monitored features by descending PSI. A table without
-    the label column is monitored for drift alone. ``edges`` are the reference's
-    decile edges by feature, if they are known already.
+    the label column is monitored for drift alone.
+
+    A caller that keeps the bin ``totals`` of :func:`monitored_values` up to
+    date can pass them, and can name the ``cohorts`` that need assessing.
     """
     if label not in scored.columns:
         scored = scored.withColumn(label, F.lit(None).cast("int"))
-    drift, outcomes = concurrently(
-        scored.sparkSession,
-        [
-            lambda: pinned(_drift_by_cohort(scored, edges, rules.alpha)),
-            lambda: pinned(quality(scores_of(scored, ["cohort"], SCORE, label), ["cohort"])),
-        ],
-    )
+    chosen = F.lit(True) if cohorts is None else F.col("cohort").isin(*cohorts)
+
+    def measure_drift() -> DataFrame:
+        if totals is None:
+            shifts = stability(monitored_values(scored), ["feature"])
+        else:
+            shifts = stability_of_totals(totals, ["feature"])
+        return pinned(_drift_by_cohort(scored, pinned(shifts.where(chosen)), rules.alpha))
+
+    def measure_quality() -> DataFrame:
+        return pinned(quality(scores_of(scored.where(chosen), ["cohort"], SCORE, label), ["cohort"]))
+
+    drift, outcomes = concurrently(scored.sparkSession, [measure_drift, measure_quality])
     drifted = F.filter("features", lambda entry: entry.drifted)
     assessed = drift.join(outcomes, "cohort").withColumns({
         "n_monitored_features": F.size("features"),
@@ -196,6 +214,30 @@ def most_shifted_features(assessed: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
+def alert_log(assessed: DataFrame, rules: RetrainRules) -> DataFrame:
+    """One line per cohort and broken rule, with what was measured and the threshold in force."""
+    rule = F.col("rule")
+    lines = {
+        "score_psi": (F.col("score_psi"), rules.psi_threshold, "Score PSI is above its limit"),
+        "auroc": (F.col("auroc"), rules.auroc_threshold, "AUROC is below its limit"),
+        "features": (_drifted_share(), rules.drifted_share, F.expr("'Drifted: ' || drifted_features")),
+    }
+    by_rule = F.coalesce(*(
+        F.when(
+            rule == name,
+            F.struct(
+                measured.alias("measured"), F.lit(float(limit)).alias("threshold"), F.lit(text).alias("message")
+            ),
+        )
+        for name, (measured, limit, text) in lines.items()
+    ))
+    return (
+        assessed.withColumn("rule", F.explode(rules.broken()))
+        .withColumn("line", by_rule)
+        .select("cohort", snapshot_date(F.col("cohort")).alias("cohort_date"), "rule", "line.*")
+    )
+
+
 def trigger_summary(assessed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """How many cohorts were seen, how many called for retraining, and which one first."""
     return assessed.groupBy(*keys).agg(

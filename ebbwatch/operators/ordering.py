@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.session import ROWS_PER_RANGE, setting, task_slots
-from ebbwatch.sources.workspace import checkpointed
+from ebbwatch.workspace import checkpointed
 
 RANGE = "_range"
 
 _RANGES_PER_SLOT = 4
 _RANGES_ON_SMALL_CLUSTERS = 1_024
 _RANGES_ON_ANY_CLUSTER = 65_536
-_SAMPLES_PER_RANGE = 16
+# Small ranges need not be even. Once they are as many as allowed and grow, they get more samples.
+_SAMPLES_PER_SMALL_RANGE = 4
+_SAMPLES_PER_LARGE_RANGE = 16
 
 
 def _most_ranges(spark: SparkSession) -> int:
@@ -34,11 +36,13 @@ def _most_ranges(spark: SparkSession) -> int:
 def _range_cuts(positions: DataFrame) -> list[float]:
     """Cuts from one sampling pass. The sample is mixed first, so any part of it is uniform too."""
     spark = positions.sparkSession
-    fraction = min(1.0, _SAMPLES_PER_RANGE / setting(spark, ROWS_PER_RANGE))
+    fraction = min(1.0, _SAMPLES_PER_SMALL_RANGE / setting(spark, ROWS_PER_RANGE))
     mixed = positions.sample(fraction, seed=0).withColumn("_lot", F.rand(1 << 32))
     mixed = mixed.repartition("_lot").sortWithinPartitions("_lot").drop("_lot")
-    sample = sorted(row[0] for row in mixed.take(_SAMPLES_PER_RANGE * _most_ranges(spark)))
-    return sorted({-math.inf, 0.0, math.inf, *sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]})
+    most = _most_ranges(spark)
+    sample = sorted(row[0] for row in mixed.take(_SAMPLES_PER_LARGE_RANGE * most))
+    step = max(_SAMPLES_PER_SMALL_RANGE, math.ceil(len(sample) / most))
+    return sorted({-math.inf, 0.0, math.inf, *sample[step::step]})
 
 
 def with_value_range(rows: DataFrame, value: str) -> DataFrame:
@@ -134,6 +138,11 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], limit: int, name:
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Before sketching, read many input splits per task, since one task merges all tasks' sketches."""
+    return rows.coalesce(task_slots(rows.sparkSession))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, split a scan that has fewer partitions than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

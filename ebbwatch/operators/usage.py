@@ -40,29 +40,34 @@ def _cohort_of(day: Column) -> Column:
     return floor_quotient(day + COHORT_DAYS - 1, COHORT_DAYS).cast("int").alias("cohort")
 
 
-def inactivity_labels(events: DataFrame, cohorts: int = 6) -> DataFrame:
-    """Censored time to churn for every customer active in the 30 days up to each snapshot.
+def active_periods(events: DataFrame) -> DataFrame:
+    """Each customer's ``first_day`` and ``last_day`` of activity in the 30 days up to every snapshot."""
+    return (
+        _attributed(events)
+        .groupBy("customerid", _cohort_of(F.col("day")))
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    )
+
+
+def with_inactivity_labels(periods: DataFrame, cohorts: int = 6) -> DataFrame:
+    """Keep the periods of the first cohorts, with their censored time to churn and horizon labels.
 
     A customer has churned 30 days into their first longer silence. So long a
     silence cannot lie inside one 30-day period, which leaves only each period's
     first and last active day to look at.
     """
-    active = _attributed(events)
-    periods = active.groupBy("customerid", _cohort_of(F.col("day"))).agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
     end, last_day, snapshot = F.col("end"), F.col("last_day"), F.col("cohort") * COHORT_DAYS
     backwards = Window.partitionBy("customerid").orderBy(F.desc("cohort"))
     silence = F.coalesce(F.lag("first_day").over(backwards), end) - last_day
     until_churn = F.col("churn_day") - snapshot
     return (
-        periods.withColumn("end", active.agg(F.max("day")).scalar())
+        periods.withColumn("end", periods.agg(F.max("last_day")).scalar())
         .withColumn("churn_day", F.when(silence > COHORT_DAYS, last_day + COHORT_DAYS))
         .withColumn("churn_day", F.min("churn_day").over(backwards))
         .where(F.col("cohort").between(0, cohorts - 1) & (snapshot <= end))
         .select(
             "cohort",
-            "customerid",
+            *periods.drop("cohort", "first_day", "last_day").columns,
             snapshot_date(F.col("cohort")).alias("snapshot_date"),
             F.coalesce(until_churn, end - snapshot).alias("days_to_churn"),
             indicator(until_churn.isNotNull()).alias("event_observed"),
@@ -97,6 +102,7 @@ def _usage_by_period(events: DataFrame, delay_days: int) -> DataFrame:
             F.expr("coalesce(sum(charge_cents), 0) / 100 AS revenue"),
             *counts("kind", _KIND_COUNTS),
             *counts("outcome", _OUTCOME_COUNTS),
+            F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.expr(f"bit_count(bit_or(shiftleft(1, pmod(day, {COHORT_DAYS})))) AS active_days"),
         )
@@ -122,7 +128,7 @@ def billing_features(events: DataFrame) -> DataFrame:
 
 
 def engagement_features(events: DataFrame) -> DataFrame:
-    """Model inputs per customer and cohort, from records up to and including the snapshot day.
+    """The :func:`active_periods` with model inputs, from records up to and including the snapshot day.
 
     Amounts are on a logarithmic scale, so that pooled accounts do not dominate a fit.
     """
@@ -134,6 +140,8 @@ def engagement_features(events: DataFrame) -> DataFrame:
     return _usage_by_period(events, delay_days=0).select(
         "customerid",
         "cohort",
+        "first_day",
+        "last_day",
         "recency_days",
         "active_days",
         *(damped(F.col(name)).alias(f"log_{name}") for name in ("recency_days", *_USAGE_TOTALS)),

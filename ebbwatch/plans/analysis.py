@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.features import numeric_features
+from ebbwatch.functions.features import numeric_features, require_columns
 from ebbwatch.functions.labels import DEFAULT_HORIZON
 from ebbwatch.models.boosting import Boosting
 from ebbwatch.models.survival_fit import SurvivalRun, train_survival_model
@@ -20,8 +20,8 @@ from ebbwatch.operators.thresholds import evaluate
 from ebbwatch.plans.inputs import read_cohorts
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import log_run, write_report, write_table
-from ebbwatch.sources.tables import read_subscribers, require_columns
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.sources.tables import read_subscribers
+from ebbwatch.workspace import new_folder
 
 
 @dataclass(frozen=True)

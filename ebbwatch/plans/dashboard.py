@@ -26,18 +26,19 @@ from ebbwatch.plans.inputs import read_cohorts, score_values
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import write_table
 from ebbwatch.sources.tables import read_subscribers
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 
 Tables = dict[str, Callable[[], DataFrame]]
 
 _MODEL = ("model",)
 
 
-def _drift_view(models: FreshModels, assessed: DataFrame) -> Tables:
+def _drift_view(models: FreshModels, assessed: DataFrame, rules: RetrainRules) -> Tables:
     features = monitoring.monitored_features(models.cohorts)
     shifts = assessed.select("cohort", F.inline("features"))
     return {
         "monitoring_report": lambda: assessed.select(*REPORT_COLUMNS, "reasons"),
+        "alert_log": partial(monitoring.alert_log, assessed, rules),
         "trigger_summary": partial(monitoring.trigger_summary, assessed),
         "psi_matrix": partial(monitoring.psi_matrix, shifts, features),
         "most_shifted_features": partial(monitoring.most_shifted_features, assessed),
@@ -132,7 +133,7 @@ def dashboard_tables_refresh(
     models = FreshModels.train(snapshot, read_cohorts(spark, data_dir), folder, horizon, boosting)
     assessed = pinned(monitoring.assess_cohorts(models.cohorts, rules, models.training.label))
     views = {
-        "drift": _drift_view(models, assessed),
+        "drift": _drift_view(models, assessed, rules),
         "money": _money_view(models, assessed, prices, planned_budget),
         "customers": _customer_view(models),
         "survival": _survival_view(models),

@@ -23,6 +23,7 @@ from ebbwatch.operators.monitoring import (
     REPORT_COLUMNS,
     SCORE,
     RetrainRules,
+    alert_log,
     assess_cohorts,
     feature_drift,
     is_drifted,
@@ -34,7 +35,7 @@ from ebbwatch.operators.monitoring import (
 )
 from ebbwatch.plans.inputs import read_cohorts, score_values
 from ebbwatch.sources.sinks import write_report, write_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 
 CONTINUOUS_INPUTS = (
     "months", "revenue", "mou", "recchrge", "overage", "changem", "eqpdays", "dropvce", "peakvce",
@@ -58,6 +59,11 @@ def cohort_monitoring_report(
     return write_report(report, output_dir or new_folder(spark, "monitoring"), "monitoring_report")
 
 
+def retrain_alert_log(spark: SparkSession, data_dir: str, *, rules: RetrainRules = RetrainRules()) -> DataFrame:
+    """Say why each cohort calls for retraining: one line per broken rule, with its threshold."""
+    return alert_log(assess_cohorts(read_cohorts(spark, data_dir), rules), rules)
+
+
 def trigger_threshold_grid(
     spark: SparkSession,
     data_dir: str,

@@ -21,7 +21,7 @@ from ebbwatch.operators.quantiles import exact_percentiles
 from ebbwatch.operators.thresholds import FALSE_ALARM_COST, MISSED_CHURNER_COST, compact_curves, evaluate
 from ebbwatch.plans.inputs import LABEL, read_cohorts, read_labelled_scores, score_values
 from ebbwatch.sources.tables import read_subscribers
-from ebbwatch.sources.workspace import checkpointed
+from ebbwatch.workspace import checkpointed
 
 MODELS = ("churn_score", "baseline_score")
 SEGMENT_DIMENSIONS = ("crclscod", "prizm_social_one", "area")

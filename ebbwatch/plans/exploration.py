@@ -28,7 +28,7 @@ from ebbwatch.session import concurrently
 from ebbwatch.sources.exports import feature_presence, line_audit, load_snapshot
 from ebbwatch.sources.sinks import write_report, write_table
 from ebbwatch.sources.tables import read_exports, read_subscribers
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 
 ALL_LABELS = ("churndep", *map(label_name, HORIZONS))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.features import numeric_features, select_features
 from ebbwatch.functions.labels import DEFAULT_HORIZON
+from ebbwatch.models.cleaner import Cleaner
 from ebbwatch.models.training import LABEL_COLUMNS, TrainingSet
-from ebbwatch.operators.cleaning import Cleaner, winsorize, with_churn_flag, with_labels
+from ebbwatch.operators.cleaning import winsorize, with_churn_flag, with_labels
 from ebbwatch.operators.encoding import build_codebook
 from ebbwatch.operators.exploration import label_rates
 from ebbwatch.operators.oversampling import synthetic_minority_rows
@@ -16,7 +19,7 @@ from ebbwatch.operators.scenarios import Scenario, with_growing_severity
 from ebbwatch.plans.inputs import LABEL, read_cohorts, read_labelled_subscribers
 from ebbwatch.sources.sinks import write_report, write_table
 from ebbwatch.sources.tables import read_subscribers
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 
 # The inputs that batch scoring logs with every score.
 MODEL_INPUTS = (
@@ -70,11 +73,11 @@ def training_set_build(
     and the report ``split_summary`` with each set's size and churn rate.
     """
     folder = output_dir or new_folder(spark, "training-set")
-    training = TrainingSet.build(read_subscribers(spark, data_dir), horizon, seed)
-    stored = write_table(training.rows, folder, "training_set", ["split"])
+    store = partial(write_table, folder=folder, name="training_set", partition_by=["split"])
+    training = TrainingSet.build(read_subscribers(spark, data_dir), horizon, seed, store)
     training.cleaner.save(folder)
-    write_report(label_rates(stored, [training.label], ["split"]), folder, "split_summary")
-    return stored.select("customerid", *LABEL_COLUMNS, "split")
+    write_report(label_rates(training.rows, [training.label], ["split"]), folder, "split_summary")
+    return training.rows.select("customerid", *LABEL_COLUMNS, "split")
 
 
 def stratified_folds(

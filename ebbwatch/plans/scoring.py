@@ -16,7 +16,7 @@ from ebbwatch.operators.scenarios import Scenario
 from ebbwatch.plans.inputs import LABEL, read_cohorts, read_labelled_subscribers
 from ebbwatch.sources.sinks import write_partitions
 from ebbwatch.sources.tables import read_subscribers, read_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 
 
 def _current_classifier(spark: SparkSession, data_dir: str) -> ChurnClassifier:

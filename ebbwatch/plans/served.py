@@ -13,7 +13,7 @@ from ebbwatch.operators.outcomes import EVENT_COLUMNS, NOTICE_COLUMNS, with_outc
 from ebbwatch.plans.inputs import LABEL
 from ebbwatch.sources.sinks import append_new_rows, read_stored, write_partitions
 from ebbwatch.sources.tables import read_table
-from ebbwatch.sources.workspace import checkpointed, new_folder
+from ebbwatch.workspace import checkpointed, new_folder
 
 _PERCENTS = (5, 25, 50, 75, 90, 95)
 _WINDOW_KEYS = ("deployment", "window_start")

@@ -5,6 +5,6 @@ chosen AS (
     SELECT cohort, feature, 'chi2', statistic, p_value FROM ($_chi_squared) WHERE reference_values <= 10
 )
 SELECT chosen.*, psi, p_value < 0.05 AND psi > 0.1 AS drifted,
-    (row_number() OVER (PARTITION BY cohort ORDER BY psi DESC, feature))::INT AS psi_rank,
+    (row_number() OVER (PARTITION BY cohort ORDER BY round(psi, 12) DESC, feature))::INT AS psi_rank,
     psi_rank <= 5 AS top_five
 FROM chosen JOIN ($_psi) USING (cohort, feature)

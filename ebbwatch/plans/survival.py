@@ -21,7 +21,7 @@ from ebbwatch.operators.joins import local_table
 from ebbwatch.plans.inputs import read_labelled_subscribers
 from ebbwatch.sources.sinks import write_table
 from ebbwatch.sources.tables import read_subscribers, read_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 
 
 def _current_model(spark: SparkSession, data_dir: str) -> WeibullModel:

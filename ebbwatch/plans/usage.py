@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.arithmetic import sigmoid
 from ebbwatch.functions.features import numeric_features
 from ebbwatch.models.linear import fit_logistic
-from ebbwatch.operators.usage import billing_features, engagement_features, inactivity_labels
+from ebbwatch.operators.usage import active_periods, billing_features, engagement_features, with_inactivity_labels
 from ebbwatch.plans.inputs import LABEL
 from ebbwatch.sources.sinks import write_table
 from ebbwatch.sources.tables import read_table
-from ebbwatch.sources.workspace import checkpointed, new_folder
+from ebbwatch.workspace import checkpointed, new_folder
 
 
 def inactivity_time_to_event(
@@ -22,7 +22,8 @@ def inactivity_time_to_event(
 
     Writes ``event_log``, one partition per cohort.
     """
-    labels = inactivity_labels(read_table(spark, data_dir, "usage_events"), cohorts)
+    periods = checkpointed(active_periods(read_table(spark, data_dir, "usage_events")))
+    labels = with_inactivity_labels(periods, cohorts)
     return write_table(labels, output_dir or new_folder(spark, "event-log"), "event_log", ["cohort"])
 
 
@@ -42,9 +43,8 @@ def usage_churn_classifier(
     spark: SparkSession, data_dir: str, *, cohorts: int = 6, first_scored: int = 3
 ) -> DataFrame:
     """From usage alone, learn 90-day churn on the early cohorts and score the later ones."""
-    events = read_table(spark, data_dir, "usage_events")
-    labels = inactivity_labels(events, cohorts).select("customerid", "cohort", LABEL)
-    panel = checkpointed(labels.join(engagement_features(events), ["customerid", "cohort"]))
+    periods = checkpointed(engagement_features(read_table(spark, data_dir, "usage_events")))
+    panel = checkpointed(with_inactivity_labels(periods, cohorts))
     is_later = F.col("cohort") >= first_scored
     model = fit_logistic(panel.where(~is_later), numeric_features(panel), LABEL, balanced=False)
     return panel.where(is_later).select(

@@ -15,7 +15,7 @@ POINTS_PER_CELL = "spark.ebbwatch.pointsPerCell"
 
 # These settings shape how work is divided. None of them changes a result.
 _SETTING_DEFAULTS = {
-    ROWS_PER_RANGE: 10_000,
+    ROWS_PER_RANGE: 1_000,
     BROADCAST_ROWS: 50_000,
     POINTS_PER_CELL: 2_048,
 }

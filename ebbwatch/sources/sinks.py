@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.operators.joins import local_table, pinned
-from ebbwatch.sources.workspace import path_exists
+from ebbwatch.workspace import path_exists
 
 RUN_LOG = "run_log"
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.sources.exports import read_export_lines, read_snapshot_csv
 from ebbwatch.sources.schemas import STREAM_SCHEMAS
-from ebbwatch.sources.workspace import checkpointed, path_exists
+from ebbwatch.workspace import checkpointed, path_exists
 
 
 def first_existing(spark: SparkSession, *paths: str) -> str:
@@ -55,10 +53,3 @@ def read_stream(
     folder, _, leaf = first_existing(spark, *_parquet_paths(data_dir, name)).rpartition("/")
     # The file source takes a plain path only for a folder; a glob may also match a single file.
     return reader.parquet(f"{folder}/{{{leaf}}}")
-
-
-def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:
-    """Fail before any work starts if ``rows`` lacks one of ``names``."""
-    absent = sorted(set(names) - set(rows.columns))
-    if absent:
-        raise ValueError(f"Columns needed for {purpose} are absent: {', '.join(absent)}")

@@ -10,7 +10,7 @@ from ebbwatch.functions.calendar import day_number
 from ebbwatch.functions.labels import DEFAULT_HORIZON
 from ebbwatch.operators.outcomes import matching_pairs
 from ebbwatch.sources.tables import read_stream
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 from ebbwatch.streaming.batches import BatchTable, DistinctEvents, Pace, days_of, run_batches
 
 _PAIR_SCHEMA = """

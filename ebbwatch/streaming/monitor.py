@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbwatch.functions.calendar import REFERENCE_COHORT, is_reference, snapshot_date
 from ebbwatch.functions.features import stored_inputs
 from ebbwatch.operators.business import Prices, cohort_impact
-from ebbwatch.operators.drift import decile_edges
+from ebbwatch.operators.drift import bin_totals, decile_edges, merge_totals
 from ebbwatch.operators.joins import pinned
 from ebbwatch.operators.monitoring import (
     MONITORED_FEATURES,
@@ -26,9 +28,10 @@ from ebbwatch.plans.inputs import LABEL, score_values
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import read_stored, write_partitions, write_table
 from ebbwatch.sources.tables import read_stream
-from ebbwatch.sources.workspace import new_folder, path_exists
+from ebbwatch.workspace import new_folder, path_exists
 from ebbwatch.streaming.batches import BatchTable, Pace, run_batches
 
+_TOTALS_SCHEMA = "feature string, cohort int, n bigint, below array<bigint>, slots bigint"
 _REPORT_SCHEMA = """
     cohort int, cohort_date date, n bigint, mean_score double, p50 double, p90 double,
     score_psi double, score_status string, auroc double, n_drifted_features int,
@@ -44,30 +47,38 @@ def _follow_cohorts(
     data_dir: str,
     folder: str,
     pace: Pace,
-    refresh: Callable[[DataFrame, DataFrame], None],
+    rules: RetrainRules,
+    publish: Callable[[DataFrame, Callable[[], DataFrame]], None],
 ) -> None:
-    """Store arriving rows by cohort, and call ``refresh(rows, edges)`` for the cohorts they change.
+    """Store arriving rows by cohort, and call ``publish(rows, assess)`` for the cohorts that change.
 
-    Exact ranks cannot be updated from summaries, so a cohort is assessed anew
-    from its stored rows whenever it grows; the partitions of other cohorts are
-    not read. Rows for the reference cohort move the bins and so change every
-    cohort. Cohorts that come before the reference wait for it.
+    A batch adds only its own rows to the bin totals of the batch before. Exact
+    ranks cannot be updated that way, so the scores and labels of a grown cohort
+    are read again; other cohorts are not touched. Rows for the reference cohort
+    move the bins and so change every cohort. Cohorts that come before the
+    reference wait for it.
     """
     stream = read_stream(spark, data_dir, "scored_cohorts", pace.files_per_batch).select(
         "cohort", SCORE, LABEL, *sorted(stored_inputs(MONITORED_FEATURES))
     )
     received = BatchTable(spark, f"{folder}/received", stream.schema, ["cohort"])
-    edges_path = f"{folder}/reference_edges"
+    totals = BatchTable(spark, f"{folder}/bin_totals", StructType.fromDDL(_TOTALS_SCHEMA))
+    edges_path, keys = f"{folder}/reference_edges", ["feature"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        (grown,) = received.write(batch, batch_id).agg(F.collect_set("cohort")).first()
+        arrived = received.write(batch, batch_id)
+        (grown,) = arrived.agg(F.collect_set("cohort")).first()
         rows = received.read().drop("batch_id")
         if REFERENCE_COHORT in grown:
-            edges = decile_edges(monitored_values(rows.where(is_reference())), ["feature"])
-            refresh(rows, write_table(edges.coalesce(1), folder, "reference_edges"))
-        elif grown and path_exists(spark, edges_path):
-            changed = rows.where(F.col("cohort").isin(REFERENCE_COHORT, *grown))
-            refresh(changed, spark.read.parquet(edges_path))
+            edges = decile_edges(monitored_values(rows.where(is_reference())), keys)
+            write_table(edges.coalesce(1), folder, "reference_edges")
+            current = totals.write(bin_totals(monitored_values(rows), edges, keys), batch_id)
+            publish(rows, partial(assess_cohorts, rows, rules, LABEL, current))
+        elif path_exists(spark, edges_path):
+            added = bin_totals(monitored_values(arrived), spark.read.parquet(edges_path), keys)
+            current = totals.write(merge_totals(totals.batch(batch_id - 1).unionByName(added), keys), batch_id)
+            changed = rows.where(F.col("cohort").isin(grown))
+            publish(changed, partial(assess_cohorts, rows, rules, LABEL, current, grown))
 
     run_batches(stream, process, folder, pace)
 
@@ -89,11 +100,11 @@ def stream_cohort_monitor(
     """
     folder = output_dir or new_folder(spark, "stream-monitor")
 
-    def refresh(rows: DataFrame, edges: DataFrame) -> None:
+    def publish(rows: DataFrame, assess: Callable[[], DataFrame]) -> None:
         assessed, percentiles, _ = concurrently(
             spark,
             [
-                lambda: pinned(assess_cohorts(rows, rules, LABEL, edges)),
+                lambda: pinned(assess()),
                 lambda: pinned(exact_percentiles(score_values(rows), ["cohort"], [50, 90])),
                 lambda: write_partitions(
                     cohort_impact(rows, prices, LABEL), folder, "business_impact", ["cohort"]
@@ -117,7 +128,7 @@ def stream_cohort_monitor(
         all_cohorts = write_partitions(report, folder, "monitoring_report", ["cohort"])
         write_table(trigger_summary(all_cohorts), folder, "trigger_summary")
 
-    _follow_cohorts(spark, data_dir, folder, pace, refresh)
+    _follow_cohorts(spark, data_dir, folder, pace, rules, publish)
     return read_stored(spark, f"{folder}/monitoring_report", _REPORT_SCHEMA)
 
 
@@ -136,12 +147,10 @@ def stream_retrain_alerts(
     """
     folder = output_dir or new_folder(spark, "stream-alerts")
 
-    def refresh(rows: DataFrame, edges: DataFrame) -> None:
-        assessed = assess_cohorts(rows, rules, LABEL, edges).select(
-            "cohort", "score_psi", "auroc", "n_drifted_features", "reasons"
-        )
+    def publish(rows: DataFrame, assess: Callable[[], DataFrame]) -> None:
+        assessed = assess().select("cohort", "score_psi", "auroc", "n_drifted_features", "reasons")
         all_cohorts = write_partitions(assessed, folder, "assessments", ["cohort"])
         write_table(all_cohorts.where(F.size("reasons") > 0).coalesce(1), folder, "alerts")
 
-    _follow_cohorts(spark, data_dir, folder, pace, refresh)
+    _follow_cohorts(spark, data_dir, folder, pace, rules, publish)
     return read_stored(spark, f"{folder}/alerts", _ALERT_SCHEMA)

@@ -18,11 +18,11 @@ from ebbwatch.functions.calendar import (
     window_start,
 )
 from ebbwatch.functions.statistics import PSI_RETRAIN, psi, psi_status
-from ebbwatch.operators.drift import BINS, bin_counts, bin_profile, counts_below_edges, pack_profile
+from ebbwatch.operators.drift import BINS, bin_counts, bin_profile, counts_below_edges, pack_profile, summed_counts
 from ebbwatch.operators.monitoring import SCORE, monitored_values
 from ebbwatch.sources.sinks import read_stored, write_table
 from ebbwatch.sources.tables import read_stream, read_table
-from ebbwatch.sources.workspace import new_folder, path_exists
+from ebbwatch.workspace import new_folder, path_exists
 from ebbwatch.streaming.batches import BatchTable, DistinctEvents, Pace, run, run_batches
 
 _DELIVERY_COUNTS = "n_received bigint, n_repeated bigint, n_late bigint"
@@ -100,9 +100,8 @@ class ScoreBins:
 
 
 def _add_up(totals: DataFrame, *keys: str) -> DataFrame:
-    below = F.array(*(F.sum(F.col("below")[index]) for index in range(BINS + 1)))
     return totals.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"), below.alias("below")
+        F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"), summed_counts("below").alias("below")
     )
 
 

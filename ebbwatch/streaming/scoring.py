@@ -9,7 +9,7 @@ from ebbwatch.functions.risk import risk_band
 from ebbwatch.models.classifier import ChurnClassifier
 from ebbwatch.sources.sinks import read_stored
 from ebbwatch.sources.tables import read_stream, read_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.workspace import new_folder
 from ebbwatch.streaming.batches import Pace, run
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.calendar import MINUTE_MICROS, micros_between
 from ebbwatch.operators.usage import SESSION_GAP_MINUTES, activity_spans, merge_spans
 from ebbwatch.sources.tables import read_stream
-from ebbwatch.sources.workspace import checkpointed, new_folder
+from ebbwatch.workspace import checkpointed, new_folder
 from ebbwatch.streaming.batches import BatchTable, DistinctEvents, Pace, run_batches
 
 

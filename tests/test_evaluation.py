@@ -6,11 +6,12 @@ import pytest
 
 from ebbwatch.operators.business import Prices, budget_frontier, impact_report, priced_thresholds, sweep_table
 from ebbwatch.operators.joins import local_table
-from ebbwatch.operators.metrics import discrimination, quality, roc_curve
+from ebbwatch.operators.metrics import discrimination, gridded_auroc, quality, roc_curve
 from ebbwatch.operators.thresholds import evaluate
 from ebbwatch.plans.business import business_impact_report
 from ebbwatch.plans.evaluation import approx_roc_curve
 from ebbwatch.plans.served import approx_score_percentiles
+from tests.support import pairwise_auroc
 
 
 def labelled(spark, scores, labels):
@@ -104,3 +105,13 @@ def test_sketched_score_summary_keeps_its_error_bounds(spark, request, tables):
             value, slack = summary[f"p{percent}"], 0.01 + 1 / len(group)
             assert (group.churn_score < value).mean() <= percent / 100 + slack
             assert (group.churn_score <= value).mean() >= percent / 100 - slack
+
+
+@pytest.mark.parametrize("cell_width", [1e-9, 0.01, 10.0])
+def test_gridded_auroc_is_within_the_bound_it_states(spark, cell_width):
+    generator = np.random.default_rng(0)
+    scores = generator.random(400).round(3)
+    labels = (generator.random(400) < scores).astype(int)
+    measured = gridded_auroc(labelled(spark, scores.tolist(), labels.tolist()), ["model"], cell_width).first()
+    assert measured.auroc == pytest.approx(pairwise_auroc(scores, labels), abs=measured.error_bound + 1e-12)
+    assert (measured.error_bound == 0) == (cell_width < 0.001)

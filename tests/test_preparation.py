@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from ebbwatch.functions.features import DERIVED_FEATURES
-from ebbwatch.operators.cleaning import Cleaner
+from ebbwatch.models.cleaner import Cleaner
 from ebbwatch.operators.joins import local_table
 from ebbwatch.operators.neighbours import nearest_neighbours
 from ebbwatch.operators.oversampling import synthetic_minority_rows

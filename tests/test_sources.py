@@ -11,7 +11,7 @@ from ebbwatch.plans import exports
 from ebbwatch.sources.schemas import SNAPSHOT_COLUMNS
 from ebbwatch.sources.sinks import log_run, read_run_log, write_partitions
 from ebbwatch.sources.tables import read_exports, read_subscribers, read_table
-from ebbwatch.sources.workspace import shared_root
+from ebbwatch.workspace import shared_root
 from tests.support import assert_same_rows, settings
 
 
