@@ -98,4 +98,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if parsed.save_to:
         result.write.parquet(parsed.save_to)
         result = result.sparkSession.read.parquet(parsed.save_to)
-    result.show(parsed.show, truncate=False)
+    result.orderBy(result.columns[0]).show(parsed.show, truncate=False)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.arithmetic import sigmoid
 from ebbwatch.models.calibration import PlattCurve
 from ebbwatch.models.linear import LinearModel
-from ebbwatch.models.trees import TreeEnsemble
+from ebbwatch.models.trees import NODE_SCHEMA, TreeEnsemble
 from ebbwatch.operators.joins import local_table
 
-CLASSIFIER_SCHEMA = """
+CLASSIFIER_SCHEMA = f"""
     model_version bigint,
     base_margin double,
-    nodes array<struct<tree:int, node:int, feature:string, threshold:double, leaf:double, cover:bigint>>,
+    nodes array<struct<{NODE_SCHEMA}>>,
     platt_a double,
     platt_b double,
     intercept double,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.features import feature, require_columns
 
 ROOT = 1
+NODE_SCHEMA = "tree int, node int, feature string, threshold double, leaf double, cover bigint"
 
 
 class Node(NamedTuple):

@@ -30,6 +30,7 @@ _AGENT_SIGNALS = {
     "drop_rate": "double",
     "custcare_rate": "double",
 }
+# The features in which a customer is compared with the population.
 _COMPARED_FEATURES = (
     "months", "revenue", "mou", "eqpdays", "custcare", "revenue_per_mou", "drop_rate",
     "custcare_rate",

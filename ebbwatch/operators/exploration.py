@@ -22,6 +22,7 @@ from ebbwatch.operators.joins import join_summary, local_table, pinned
 from ebbwatch.operators.ordering import top_ranked
 from ebbwatch.operators.quantiles import capped_at_percentile, exact_percentile
 
+# The features that each comparison shows unless others are asked for.
 BEHAVIOUR_FEATURES = (
     "mou", "revenue", "eqpdays", "custcare", "overage", "months", "revenue_per_mou", "drop_rate",
 )

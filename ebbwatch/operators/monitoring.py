@@ -26,6 +26,7 @@ from ebbwatch.operators.metrics import quality, scores_of
 from ebbwatch.session import concurrently
 
 SCORE = "churn_score"
+# The price, usage, equipment and service signals that are watched for drift.
 MONITORED_FEATURES = (
     "revenue", "mou", "eqpdays", "custcare", "overage",
     "revenue_per_mou", "custcare_rate", "eqp_age_ratio", "drop_rate", "overage_rate",

@@ -54,7 +54,8 @@ def with_value_range(rows: DataFrame, value: str) -> DataFrame:
     position = (F.col(value).cast("double") + 0.0).alias("_position")
     bucketizer = Bucketizer(splits=_range_cuts(rows.select(position)), inputCol="_position", outputCol=RANGE)
     ranged = bucketizer.transform(rows.select("*", position))
-    return ranged.select(*rows.columns, F.col(RANGE).cast("int").alias(RANGE))
+    # Declared non-null, or joins would add null checks that repeat the search.
+    return ranged.select(*rows.columns, F.coalesce(F.col(RANGE).cast("int"), F.lit(0)).alias(RANGE))
 
 
 def with_hash_range(rows: DataFrame, hashed: str) -> DataFrame:

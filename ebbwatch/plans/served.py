@@ -1,19 +1,16 @@
-"""Jobs on the scores served on request and the churn notices that follow them."""
+"""Jobs that summarise and judge the scores served on request, per deployment and 30-day window."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.calendar import DAY_MICROS, window_number, window_start
-from ebbwatch.functions.labels import DEFAULT_HORIZON
-from ebbwatch.operators.joins import join_summary, local_table
+from ebbwatch.functions.calendar import window_start
 from ebbwatch.operators.metrics import discrimination, scores_of
-from ebbwatch.operators.outcomes import EVENT_COLUMNS, NOTICE_COLUMNS, with_outcome
+from ebbwatch.operators.outcomes import EVENT_COLUMNS, with_outcome
 from ebbwatch.plans.inputs import LABEL
-from ebbwatch.sources.sinks import append_new_rows, read_stored, write_partitions
 from ebbwatch.sources.tables import read_table
-from ebbwatch.workspace import checkpointed, new_folder
+from ebbwatch.workspace import checkpointed
 
 _PERCENTS = (5, 25, 50, 75, 90, 95)
 _WINDOW_KEYS = ("deployment", "window_start")
@@ -63,42 +60,3 @@ def delayed_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return discrimination(checkpointed(events.drop("event_id")), _WINDOW_KEYS).select(
         *_WINDOW_KEYS, "n", "n_labelled", "churn_rate", "auroc", "brier"
     )
-
-
-def label_backfill_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Merge a delivery of served scores and churn notices into the stored ``labelled_scores``.
-
-    Events and notices are only ever appended, and the labelled table is derived
-    from them one 30-day partition at a time. Deliveries may therefore come in
-    any order or twice, and a merge that failed can simply be run again. Only
-    partitions with a delivered event, a customer with a delivered notice, or a
-    horizon that has just passed are rewritten.
-    """
-    folder = output_dir or new_folder(spark, "labelled-scores")
-    new_events = read_table(spark, data_dir, "score_feed").select(
-        *EVENT_COLUMNS, window_number("scored_at").alias("window_no")
-    )
-    new_notices = read_table(spark, data_dir, "churn_notices").select(*NOTICE_COLUMNS)
-    events = append_new_rows(new_events, folder, "served_scores", "event_id", ["window_no"])
-    notices = append_new_rows(new_notices, folder, "received_notices", "notice_id")
-
-    merges = read_stored(spark, f"{folder}/finished_merges", "observed_until bigint")
-    (previous_end,) = merges.agg(F.max("observed_until")).first()
-    (end,) = events.agg(F.unix_micros(F.max("scored_at"))).first()
-    if previous_end is not None:
-        due_at = F.unix_micros("scored_at") + DEFAULT_HORIZON * DAY_MICROS
-        notified = new_notices.select("customerid").distinct()
-        changed = (
-            new_events.unionByName(events.where((due_at > previous_end) & (due_at <= end)))
-            .unionByName(join_summary(events, notified, ["customerid"]))
-        )
-        (stale_windows,) = changed.agg(F.collect_set("window_no")).first()
-        events = events.where(F.col("window_no").isin(stale_windows))
-
-    labelled = with_outcome(events, notices, F.timestamp_micros(F.lit(end).cast("long")))
-    stored = write_partitions(labelled, folder, "labelled_scores", ["window_no"])
-    finished = local_table(spark, [(end,)], "observed_until bigint")
-    finished.write.mode("append").parquet(f"{folder}/finished_merges")
-    return stored.drop("window_no")

@@ -13,7 +13,7 @@ ROWS_PER_RANGE = "spark.ebbwatch.rowsPerRange"
 BROADCAST_ROWS = "spark.ebbwatch.broadcastRows"
 POINTS_PER_CELL = "spark.ebbwatch.pointsPerCell"
 
-# These settings shape how work is divided. None of them changes a result.
+# These settings only shape how work is divided.
 _SETTING_DEFAULTS = {
     ROWS_PER_RANGE: 1_000,
     BROADCAST_ROWS: 50_000,

@@ -50,6 +50,7 @@ def read_stream(
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, _, leaf = first_existing(spark, *_parquet_paths(data_dir, name)).rpartition("/")
-    # The file source takes a plain path only for a folder; a glob may also match a single file.
-    return reader.parquet(f"{folder}/{{{leaf}}}")
+    path = first_existing(spark, *_parquet_paths(data_dir, name))
+    # The file source takes a plain path only for a folder; a single file must be matched by a glob.
+    folder, _, leaf = path.rpartition("/")
+    return reader.parquet(path if is_folder(spark, path) else f"{folder}/{{{leaf}}}")

@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,7 +42,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()

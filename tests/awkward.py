@@ -186,6 +186,7 @@ def _survival_models():
 
 
 def _export_lines():
+    # Made up for the tests, with lines that are broken on purpose.
     files = {
         "long.csv": [
             'CustomerID, CHURN ,"MonthlyRevenue",MonthlyMinutes,revenue,"Odd, ""name""",ServiceArea',
