@@ -150,12 +150,20 @@ def _by_size(contribution: str) -> Column:
     return comparable(F.abs(contribution)).desc()
 
 
-def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray], position: int = ROOT) -> np.ndarray:
-    node = tree[position]
-    if node.feature is None:
-        return np.float64(node.leaf)
-    below, other = (_leaf_values(tree, values, 2 * position + side) for side in (0, 1))
-    return np.where(values[node.feature] < node.threshold, below, other)
+def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Each row's leaf value. Leaves are chosen by arithmetic on their numbers, which does not branch."""
+    leaves = []
+
+    def leaf_number(position: int) -> np.ndarray:
+        node = tree[position]
+        if node.feature is None:
+            leaves.append(node.leaf)
+            return np.int16(len(leaves) - 1)
+        below, other = leaf_number(2 * position), leaf_number(2 * position + 1)
+        return other + (values[node.feature] < node.threshold) * (below - other)
+
+    numbers = leaf_number(ROOT)
+    return np.take(leaves, numbers)
 
 
 def _shuffled_margins(

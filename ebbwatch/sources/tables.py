@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.sources.exports import read_export_lines, read_snapshot_csv
 from ebbwatch.sources.schemas import STREAM_SCHEMAS
-from ebbwatch.workspace import checkpointed, path_exists
+from ebbwatch.workspace import checkpointed, is_folder, path_exists
 
 
 def first_existing(spark: SparkSession, *paths: str) -> str:
