@@ -136,3 +136,14 @@ def numeric_features(rows: DataFrame) -> list[str]:
         and field.name not in _NOT_FEATURES
         and not field.name.startswith("churn_")
     ]
+
+
+def derivable_features(stored: Collection[str]) -> list[str]:
+    """The derived features that the ``stored`` columns can supply and do not hold already."""
+    return [name for name in available_features(DERIVED_FEATURES, stored) if name not in stored]
+
+
+def candidate_features(rows: DataFrame) -> list[str]:
+    """All possible model inputs of a table: its numeric features and what can be derived from them."""
+    stored = numeric_features(rows)
+    return stored + derivable_features(stored)

@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import finite
-from ebbwatch.functions.features import (
-    DERIVED_FEATURES,
-    available_features,
-    feature,
-    feature_values,
-    numeric_features,
-)
+from ebbwatch.functions.features import derivable_features, feature, feature_values, numeric_features
 from ebbwatch.operators.cleaning import with_numeric_text
 from ebbwatch.operators.encoding import build_codebook, encode
 from ebbwatch.operators.joins import local_table, pinned
@@ -55,11 +49,10 @@ class Cleaner:
         """Learn the statistics of ``snapshot``; pass training rows only, so that nothing leaks."""
         rows = with_numeric_text(snapshot)
         stored = numeric_features(rows)
-        derived = [name for name in available_features(DERIVED_FEATURES, stored) if name not in stored]
 
         def medians() -> tuple[dict[str, float], dict[str, float]]:
             of_stored = _medians(rows, stored)
-            return of_stored, _medians(_filled(rows, of_stored), derived)
+            return of_stored, _medians(_filled(rows, of_stored), derivable_features(stored))
 
         (of_stored, of_derived), codebook = concurrently(
             rows.sparkSession, [medians, lambda: pinned(build_codebook(rows))]

@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.features import candidate_features, stored_inputs
 from ebbwatch.functions.labels import DEFAULT_HORIZON
 from ebbwatch.models.linear import Standardiser
 from ebbwatch.models.newton import Derivatives, design_matrix, maximise
 from ebbwatch.models.survival import WeibullModel, horizon_quality, information_criterion
 from ebbwatch.models.training import TrainingSet, new_version
+from ebbwatch.operators.cleaning import with_numeric_text
 from ebbwatch.operators.concordance import concordance
-from ebbwatch.operators.encoding import ENCODED_COLUMNS
 from ebbwatch.operators.sampling import SEED
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import log_run, write_table
@@ -99,10 +100,11 @@ def train_survival_model(
     all others, since it needs no calibration.
     """
     spark = snapshot.sparkSession
-    training = TrainingSet.build(snapshot.drop(*ENCODED_COLUMNS), horizon, seed)
+    features = survival_features(candidate_features(with_numeric_text(snapshot)))
+    needed = {"customerid", "churndep", "days_to_churn", *features, *stored_inputs(features)}
+    training = TrainingSet.build(snapshot.drop(*set(snapshot.columns) - needed), horizon, seed)
     is_test = F.col("split") == "test"
     rows = training.rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
-    features = survival_features(training.features)
     model = fit_weibull(rows.where(~is_test), features, penalty)
     predicted = model.with_log_scale(rows)
     ordering, fit, horizons, _ = concurrently(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import indicator
@@ -75,7 +76,7 @@ def build_codebook(snapshot: DataFrame) -> DataFrame:
 
 
 def encode(rows: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Replace the codebook's text columns by numbers; null and unseen values get no code of theirs."""
+    """Replace the codebook's text columns by numbers. Null and unseen values give 0, or -1 as a label."""
     marks = codebook.where((F.col("encoding") != "label") & (F.col("code") == 1))
     ranked_columns = codebook.where((F.col("encoding") == "label") & (F.col("code") == 0))
     # At most eight rows per encoded column, however many values the columns have.
@@ -97,7 +98,7 @@ def encode(rows: DataFrame, codebook: DataFrame) -> DataFrame:
     return rows.drop(*{entry.column_name for entry in entries if entry.encoding == "one_hot"})
 
 
-def _plain_name(entry, taken) -> str:
+def _plain_name(entry: Row, taken: Container[str]) -> str:
     """The indicator's name made safe for Spark, where names ignore case and dots select fields."""
     name = re.sub(r"[^a-z0-9_]", "_", entry.indicator.lower())
     while name in taken:

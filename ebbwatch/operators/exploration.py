@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import comparable
-from ebbwatch.functions.features import (
-    DERIVED_FEATURES,
-    available_features,
-    feature_values,
-    number,
-    numeric_features,
-)
+from ebbwatch.functions.features import candidate_features, feature_values, number
 from ebbwatch.operators.joins import join_summary, local_table, pinned
 from ebbwatch.operators.ordering import top_ranked
 from ebbwatch.operators.quantiles import capped_at_percentile, exact_percentile
@@ -147,14 +141,13 @@ def medians_by_churn(snapshot: DataFrame, features: Sequence[str] = MEDIAN_FEATU
 
 def strongest_correlations(snapshot: DataFrame, limit: int = 20) -> DataFrame:
     """The stored and derived features with the greatest absolute Pearson correlation to churn."""
-    stored = numeric_features(snapshot)
     # made_retention_call merely renames a stored column.
-    derived = set(available_features(DERIVED_FEATURES, stored)) - {"made_retention_call", *stored}
+    features = [name for name in candidate_features(snapshot) if name != "made_retention_call"]
     correlation = F.try_divide(
         F.covar_pop("value", "churndep"), F.stddev_pop("value") * F.stddev_pop("churndep")
     )
     correlations = (
-        feature_values(snapshot, ["churndep"], [*stored, *sorted(derived)])
+        feature_values(snapshot, ["churndep"], features)
         .groupBy("feature")
         .agg(F.count("*").alias("n"), correlation.alias("correlation"))
         .dropna(subset=["correlation"])

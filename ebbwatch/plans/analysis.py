@@ -41,6 +41,7 @@ class FreshModels:
         folder: str,
         horizon: int,
         boosting: Boosting,
+        folds: int,
         with_survival: bool = True,
     ) -> FreshModels:
         """Train on the snapshot; the classifier uses only columns that the cohorts have as well."""
@@ -55,7 +56,7 @@ class FreshModels:
             return train_survival_model(snapshot, folder, horizon, boosting.seed)
 
         run, survival = concurrently(
-            snapshot.sparkSession, [lambda: train_classifier(training, boosting, folder), fit_survival]
+            snapshot.sparkSession, [lambda: train_classifier(training, boosting, folder, folds), fit_survival]
         )
         if training.label not in cohorts.columns:
             cohorts = cohorts.withColumn(training.label, F.lit(None).cast("int"))
@@ -78,6 +79,7 @@ def churn_analysis_run(
     output_dir: str | None = None,
     horizon: int = DEFAULT_HORIZON,
     boosting: Boosting = Boosting(),
+    folds: int = 5,
     rules: RetrainRules = RetrainRules(),
     prices: Prices = Prices(),
     skip_survival: bool = False,
@@ -91,7 +93,7 @@ def churn_analysis_run(
     """
     folder = output_dir or new_folder(spark, "analysis")
     snapshot, cohorts = read_subscribers(spark, data_dir), read_cohorts(spark, data_dir)
-    models = FreshModels.train(snapshot, cohorts, folder, horizon, boosting, not skip_survival)
+    models = FreshModels.train(snapshot, cohorts, folder, horizon, boosting, folds, not skip_survival)
     label = models.training.label
 
     def monitor() -> DataFrame:

@@ -92,6 +92,9 @@ def _quality_view(models: FreshModels) -> Tables:
     held_out = models.test_scores("raw_score", SCORE, "baseline_score")
     ensemble = models.run.classifier.ensemble
     return {
+        "training_metrics": partial(
+            local_table, held_out.sparkSession, models.run.metrics.items(), "metric string, value double"
+        ),
         "evaluation": partial(evaluate, held_out, _MODEL),
         "class_report": partial(metrics.class_report, held_out, _MODEL),
         "curves": partial(compact_curves, held_out, _MODEL),
@@ -118,6 +121,7 @@ def dashboard_tables_refresh(
     output_dir: str | None = None,
     horizon: int = DEFAULT_HORIZON,
     boosting: Boosting = Boosting(),
+    folds: int = 0,
     rules: RetrainRules = RetrainRules(),
     prices: Prices = Prices(),
     planned_budget: float = PLANNED_BUDGET,
@@ -127,10 +131,11 @@ def dashboard_tables_refresh(
     The views are drift, money, customers, survival, model quality and features.
     Each table goes to ``dashboard/<view>/<table_name>``. The returned list of
     tables and their row counts is written last, as ``dashboard/manifest``.
+    With ``folds``, the training metrics include a cross-validated AUROC.
     """
     folder = output_dir or new_folder(spark, "dashboard")
     snapshot = read_subscribers(spark, data_dir)
-    models = FreshModels.train(snapshot, read_cohorts(spark, data_dir), folder, horizon, boosting)
+    models = FreshModels.train(snapshot, read_cohorts(spark, data_dir), folder, horizon, boosting, folds)
     assessed = pinned(monitoring.assess_cohorts(models.cohorts, rules, models.training.label))
     views = {
         "drift": _drift_view(models, assessed, rules),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.features import DERIVED_FEATURES, available_features, numeric_features
+from ebbwatch.functions.features import candidate_features
 from ebbwatch.models.survival import (
     WeibullModel,
     horizon_quality,
@@ -65,9 +65,7 @@ def weibull_aft_fit(
     if labelled.where("event_observed = 1").isEmpty():
         schema = "customerid bigint, scale double, shape double, median_survival_days double"
         return local_table(spark, [], schema)
-    stored = numeric_features(labelled)
-    features = survival_features([*stored, *available_features(DERIVED_FEATURES, stored)])
-    model = fit_weibull(labelled, features, penalty)
+    model = fit_weibull(labelled, survival_features(candidate_features(labelled)), penalty)
     folder = output_dir or new_folder(spark, "weibull")
     write_table(model.to_table(spark), f"{folder}/models", "survival")
     return model.with_log_scale(labelled).select(

@@ -160,14 +160,14 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a snapshot whose files all share one header, under the internal column names.
 
-    Known columns get their types; any others are kept as text.
+    Known measures become doubles. All else stays text, including ids, which need not be numbers.
     """
     header = spark.read.text(path).limit(1).select(csv_fields(F.col("value")).alias("raw_names"))
     first = header.select(F.transform("raw_names", _internal_name).alias("names")).first()
     if first is None or first.names is None:
         raise ValueError(f"No readable header in {path}")
     layout = ", ".join(f"field{index} string" for index in range(len(first.names)))
-    kinds = {name: kind for name, kind, _ in SNAPSHOT_COLUMNS} | {"days_to_churn": "double"}
+    kinds = {name: kind for name, kind, _ in SNAPSHOT_COLUMNS} | {"customerid": "string", "days_to_churn": "double"}
     return spark.read.csv(path, schema=layout, header=True, escape='"').select(*(
         _typed(F.col(f"field{first.names.index(name)}"), kinds.get(name, "string")).alias(name)
         for name in dict.fromkeys(first.names)

@@ -7,7 +7,7 @@ import pyarrow.csv
 import pytest
 
 from ebbwatch.operators.joins import local_table
-from ebbwatch.plans import exports
+from ebbwatch.plans import exports, preparation
 from ebbwatch.sources.schemas import SNAPSHOT_COLUMNS
 from ebbwatch.sources.sinks import log_run, read_run_log, write_partitions
 from ebbwatch.sources.tables import read_exports, read_subscribers, read_table
@@ -79,7 +79,19 @@ def test_a_snapshot_survives_the_round_trip_through_raw_csv(spark, awkward, tmp_
     written = (tmp_path / "subscribers.csv").read_text().splitlines()
     assert [(line.line_no, line.line_text) for line in lines] == list(enumerate(written, start=1))
     assert_same_rows(loaded, expected)
-    assert_same_rows(read_subscribers(spark, str(tmp_path)).toArrow(), expected)
+    with_text_ids = expected.set_column(0, "customerid", expected["customerid"].cast(pa.string()))
+    assert_same_rows(read_subscribers(spark, str(tmp_path)).toArrow(), with_text_ids)
+
+
+def test_jobs_run_on_a_csv_snapshot_with_text_ids(spark, awkward, tmp_path):
+    ids = [f"ACCOUNT-{number}" for number in range(len(awkward["subscribers"]))]
+    pyarrow.csv.write_csv(awkward["subscribers"].set_column(0, "customerid", [ids]), tmp_path / "subscribers.csv")
+    folds = preparation.stratified_folds(spark, str(tmp_path)).toPandas()
+    assert sorted(folds.customerid) == sorted(ids)
+    assert folds.fold.value_counts().between(59, 62).all()
+    added = preparation.minority_oversampling(spark, str(tmp_path)).toPandas()
+    assert len(added) == len(folds) - 2 * folds.churn_90d.sum()
+    assert {*added.customerid, *added.neighbour_id} <= set(folds.customerid[folds.churn_90d == 1])
 
 
 def test_an_absent_table_names_the_places_looked_in(spark, tmp_path):
