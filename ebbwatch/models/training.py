@@ -19,6 +19,7 @@ from ebbwatch.models.cleaner import Cleaner
 from ebbwatch.models.linear import fit_logistic
 from ebbwatch.operators.cleaning import with_labels
 from ebbwatch.operators.metrics import discrimination, scores_by_model, scores_of
+from ebbwatch.operators.ordering import spread
 from ebbwatch.operators.sampling import SEED, with_split
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import log_run, write_table
@@ -50,7 +51,7 @@ class TrainingSet:
         """
         split = with_split(with_labels(snapshot), label_name(horizon), "customerid", seed)
         cleaner = Cleaner.fit(split.where(F.col("split") == "train"))
-        cleaned = cleaner.transform(split)
+        cleaned = cleaner.transform(spread(split))
         features = numeric_features(cleaned)
         rows = cleaned.select("customerid", "churndep", *LABEL_COLUMNS, "split", *features)
         return cls(store(rows), features, horizon, cleaner)

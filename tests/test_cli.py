@@ -21,6 +21,7 @@ def test_options_are_regrouped_into_settings():
         "output_dir": None,
         "horizon": 30,
         "boosting": Boosting(oversample=True),
+        "folds": 5,
         "rules": RetrainRules(alpha=0.01),
         "prices": Prices(ltv=900),
         "skip_survival": True,

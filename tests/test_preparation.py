@@ -108,7 +108,7 @@ def test_neighbours_are_exact_across_cells_ties_and_copies(spark, as_if_large):
         generator.normal(size=(4_200, 3)) * [50, 5, 1],
         generator.integers(0, 4, (300, 3)),
         np.zeros((1_500, 3)),
-        [[1e6, 0, 0]],
+        [[1e12, 0, 0]],
     ])
     points = local_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
     found = nearest_neighbours(points, 5).collect()
