@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_GROUPED_NUMBER = r"\A[+-]?[1-9][0-9]{0,2}(,[0-9]{3})+(\.[0-9]*)?\z"
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -56,3 +57,10 @@ def parse_number(text: Column) -> Column:
     """A space-trimmed decimal number; null for any other text, such as "NA", "$99" or "inf"."""
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(_DECIMAL_NUMBER), finite(trimmed.try_cast("double")))
+
+
+def without_thousands_separators(text: Column) -> Column:
+    """Space-trimmed text, with "1,024.50" as "1024.50"; commas anywhere else, as in "1,5", stay."""
+    trimmed = F.trim(text)
+    is_grouped = trimmed.contains(",") & trimmed.rlike(_GROUPED_NUMBER)
+    return F.when(is_grouped, F.translate(trimmed, ",", "")).otherwise(trimmed)

@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.sources.exports import feature_presence, header_mapping, line_audit, load_snapshot
+from ebbwatch.session import concurrently
+from ebbwatch.sources.exports import (
+    feature_presence,
+    header_mapping,
+    line_audit,
+    load_snapshot,
+    rejected_lines,
+    unparsable_cells,
+)
+from ebbwatch.sources.sinks import write_table
 from ebbwatch.sources.tables import read_exports
+from ebbwatch.workspace import new_folder
 
 
 def export_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +36,19 @@ def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_audit(read_exports(spark, data_dir))
 
 
-def export_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the complete lines of all export files into one typed snapshot, whatever their headers."""
-    return load_snapshot(read_exports(spark, data_dir))
+def export_snapshot_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the complete lines of all export files into one typed snapshot, whatever their headers.
+
+    Writes it as ``export_snapshot``. So that nothing is lost unnoticed, all other lines are kept in
+    ``rejected_lines``, and cells that are no numbers are counted in ``unparsable_cells``.
+    """
+    lines, folder = read_exports(spark, data_dir), output_dir or new_folder(spark, "exports")
+    snapshot, *_ = concurrently(
+        spark,
+        [
+            lambda: write_table(load_snapshot(lines), folder, "export_snapshot"),
+            lambda: write_table(rejected_lines(lines), folder, "rejected_lines"),
+            lambda: write_table(unparsable_cells(lines), folder, "unparsable_cells"),
+        ],
+    )
+    return snapshot

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.arithmetic import parse_number
-from ebbwatch.functions.features import DERIVED_FEATURES
+from ebbwatch.functions.arithmetic import parse_number, without_thousands_separators
+from ebbwatch.functions.features import DERIVED_FEATURES, stacked
 from ebbwatch.operators.joins import join_summary
 from ebbwatch.operators.ordering import RANGE, running_totals
 from ebbwatch.sources.schemas import SHORT_NAMES, SNAPSHOT_COLUMNS
@@ -117,22 +117,23 @@ def line_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines with content that :func:`load_snapshot` cannot lay out, each with its ``status``."""
+    rejected = _classified_lines(lines).where(~F.col("status").isin("complete", "blank"))
+    return rejected.select("file_name", "line_no", "status", "line_text")
+
+
 def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return F.nullif(text, F.lit(""))
-    return F.trim(text).try_cast(kind) if kind == "bigint" else parse_number(text)
-
+    plain = without_thousands_separators(text)
+    return plain.try_cast(kind) if kind == "bigint" else parse_number(plain)
 
-def load_snapshot(lines: DataFrame) -> DataFrame:
-    """The complete lines as snapshot rows, with their ``file_name`` and ``line_no``.
 
-    Measures become doubles. Empty fields, unparsable numbers and columns that a
-    file lacks are null. Lines with too few or too many fields cannot be laid
-    out safely and are left out; :func:`line_audit` counts them.
-    """
+def _cell_texts(lines: DataFrame) -> DataFrame:
     # Exploding instead of filtering keeps the optimiser from repeating the parse in the filter.
     if_complete = F.when(F.col("status") == "complete", F.array("fields"))
-    texts = (
+    return (
         _classified_lines(lines)
         .select("file_name", "line_no", "positions", F.explode(if_complete).alias("fields"))
         .selectExpr(
@@ -141,7 +142,34 @@ def load_snapshot(lines: DataFrame) -> DataFrame:
             *(f"get(fields, positions[{i}]) AS {name}" for i, (name, _, _) in enumerate(SNAPSHOT_COLUMNS)),
         )
     )
-    return texts.withColumns({name: _typed(F.col(name), kind) for name, kind, _ in SNAPSHOT_COLUMNS})
+
+
+def load_snapshot(lines: DataFrame) -> DataFrame:
+    """The complete lines as snapshot rows, with their ``file_name`` and ``line_no``.
+
+    Measures become doubles, with or without thousands separators. Empty fields, columns
+    that a file lacks and the :func:`unparsable_cells` are null. Lines with too few or too
+    many fields cannot be laid out safely; they are the :func:`rejected_lines`.
+    """
+    return _cell_texts(lines).withColumns({name: _typed(F.col(name), kind) for name, kind, _ in SNAPSHOT_COLUMNS})
+
+
+def unparsable_cells(lines: DataFrame) -> DataFrame:
+    """Per file and numeric column, how many loaded cells hold text that is no number, and the first of them."""
+    kinds = {name: kind for name, kind, _ in SNAPSHOT_COLUMNS if kind != "string"}
+    is_id = F.col("column_name").isin([name for name, kind in kinds.items() if kind == "bigint"])
+    text = F.col("text")
+    is_lost = F.when(is_id, _typed(text, "bigint").isNull()).otherwise(_typed(text, "double").isNull())
+    return (
+        stacked(_cell_texts(lines), ["file_name", "line_no"], list(kinds), "column_name", "text")
+        .where((F.trim(text) != "") & is_lost)
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.min("line_no").alias("first_line_no"),
+            F.min_by(text, "line_no").alias("first_text"),
+        )
+    )
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.csv
 import pytest
 
+from ebbwatch.functions.arithmetic import parse_number, without_thousands_separators
 from ebbwatch.operators.joins import local_table
 from ebbwatch.plans import exports, preparation
 from ebbwatch.sources.schemas import SNAPSHOT_COLUMNS
@@ -43,7 +44,7 @@ def test_feature_presence(spark, awkward_dir):
     assert audit["short.csv", "eqp_age_ratio"].absent_inputs == ["eqpdays"]
 
 
-def test_every_data_line_is_loaded_or_accounted_for(spark, awkward_dir):
+def test_every_data_line_is_loaded_or_accounted_for(spark, awkward_dir, tmp_path):
     assert sorted(map(tuple, exports.export_line_audit(spark, awkward_dir).collect())) == [
         ("blank_header.csv", "no_header", 1, 2),
         ("long.csv", "blank", 1, 5),
@@ -54,13 +55,26 @@ def test_every_data_line_is_loaded_or_accounted_for(spark, awkward_dir):
         ("open_header.csv", "no_header", 1, 2),
         ("short.csv", "complete", 1, 2),
     ]
-    loaded = exports.export_snapshot_load(spark, awkward_dir).orderBy("file_name", "line_no")
+    loaded = exports.export_snapshot_load(spark, awkward_dir, output_dir=str(tmp_path)).orderBy("file_name", "line_no")
     assert loaded.select("customerid", "churndep", "revenue", "mou", "area", "custcare").collect() == [
         (1, "Yes", 12.5, 100.0, 'A, "B"', None),
         (1, "Yes", 12.5, 100.0, 'A, "B"', None),
-        (None, "No", None, None, None, None),
+        (None, "No", 1024.5, None, None, None),
         (6, None, None, None, None, 2.0),
     ]
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_lines").orderBy("file_name", "line_no").collect()
+    assert [row.line_text for row in rejected] == ["1,2", "3,No,4", '4,No,1,2,3,4,"open', "5,No,1,2,3,4,5,6", "1,2", "1,2"]
+    assert sorted(spark.read.parquet(f"{tmp_path}/unparsable_cells").collect()) == [
+        ("long.csv", "mou", 1, 4, "inf"),
+        ("short.csv", "months", 1, 2, "NA"),
+    ]
+
+
+def test_only_commas_between_groups_of_three_digits_are_separators(spark):
+    cases = {" -12,345,678.5 ": -12_345_678.5, "1,000": 1_000, "1,5": None, "0,125": None, "1234,567": None, ",100": None}
+    texts = local_table(spark, [(text,) for text in cases], "text string")
+    parsed = texts.select(parse_number(without_thousands_separators(texts.text)))
+    assert [row[0] for row in parsed.collect()] == list(cases.values())
 
 
 def test_a_snapshot_survives_the_round_trip_through_raw_csv(spark, awkward, tmp_path):
