@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ _HOT_KEY_SAMPLE = 0.01
 _HOT_KEY_MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1_000
 
+# The summaries that have passed the size check already, with their row counts.
+_ROWS_IN_PLAN: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few rows held in the plan itself, so reading it starts no Python worker."""
@@ -29,21 +34,27 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def pinned(summary: DataFrame) -> DataFrame:
     """Compute a per-group summary once, so that reusing it does not rescan its input.
 
-    A summary that passes the size check is kept in the plan; a larger one is checkpointed.
+    A summary that passes the size check is kept in the plan; a larger one stays in its checkpoint.
     """
-    small = _if_small(summary)
-    return checkpointed(summary) if small is None else small
+    return _measured(summary)[0]
 
 
-def _if_small(summary: DataFrame) -> DataFrame | None:
+def _measured(summary: DataFrame) -> tuple[DataFrame, bool]:
+    """The summary, computed once, and whether it is small. No more than a small one is ever fetched."""
     spark = summary.sparkSession
     limit = setting(spark, BROADCAST_ROWS)
-    if summary.isLocal() and len(summary.take(limit + 1)) <= limit:
-        return summary
-    head = summary.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > _BROADCAST_BYTES:
-        return None
-    return spark.createDataFrame(head, summary.schema)
+    if _ROWS_IN_PLAN.get(summary, math.inf) <= limit:
+        return summary, True
+    fixed = checkpointed(summary)
+    everything = Window.partitionBy(F.spark_partition_id())
+    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).over(everything)
+    fits = (F.count("*").over(everything) <= limit) & (size <= _BROADCAST_BYTES)
+    fetched = fixed.coalesce(1).limit(limit + 1).withColumn("_fits", fits).where("_fits").drop("_fits").toArrow()
+    if not fetched.num_rows and not fixed.isEmpty():
+        return fixed, False
+    small = spark.createDataFrame(fetched, summary.schema)
+    _ROWS_IN_PLAN[small] = len(fetched)
+    return small, True
 
 
 def join_summary(
@@ -60,12 +71,12 @@ def join_summary(
         if how == "inner":
             attached = attached.where(F.col("_summary").isNotNull())
         return attached.select(*rows.columns, "_summary.*")
-    small = _if_small(summary)
-    if small is None:
+    summary, is_small = _measured(summary)
+    if not is_small:
         return join_salted(rows, summary, keys, how)
     # Spark looks up a single long several times faster than text or a compound key. The keys
     # themselves are compared with BETWEEN, so that they do not become join keys again.
-    lookup = small.withColumnsRenamed({key: f"_key_{key}" for key in keys})
+    lookup = summary.withColumnsRenamed({key: f"_key_{key}" for key in keys})
     condition = [
         F.xxhash64(*keys) == F.xxhash64(*(_like(rows, key, f"_key_{key}") for key in keys)),
         *(F.col(key).between(F.col(f"_key_{key}"), F.col(f"_key_{key}")) for key in keys),

@@ -95,3 +95,19 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, capsys):
             assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
             assert joined.where("key = -negated").count() == 100
             assert pinned(summary).count() == 10
+
+
+@pytest.mark.parametrize("limit", [9, 10])
+def test_a_summary_is_computed_once_whatever_its_size(spark, limit):
+    calls = spark.sparkContext.accumulator(0)
+    summary = spark.range(10).select("id", F.udf(lambda value: calls.add(1), "int")("id").alias("costly"))
+    with settings(spark, {BROADCAST_ROWS: limit}):
+        joined = join_summary(spark.range(100), summary, ["id"])
+        assert len(joined.collect()) == len(joined.union(joined).collect()) / 2 == 10
+        assert calls.value == 10
+        pinned(summary).collect()
+        assert calls.value == 20
+
+
+def test_a_few_very_wide_rows_are_not_small(spark):
+    assert not pinned(spark.range(4).select(F.repeat(F.col("id").cast("string"), 10**7).alias("wide"))).isLocal()
