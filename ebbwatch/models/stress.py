@@ -16,19 +16,13 @@ def stress_test(
 ) -> DataFrame:
     """Mean score and high-risk counts at each level of severity, from none (0) to full.
 
-    A customer's levels are scored next to each other, so they fold back into
-    one narrow row in the same task, before anything is shuffled.
+    Each variant of a customer carries their unshifted score, so only the totals per level are shuffled.
     """
-    level, score = F.col("level"), F.col("score")
-    variants = spread(customers).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-    scored = classifier.with_scores(scenario.apply(variants.withColumn("severity", level / levels)))
-    by_level = F.array(*(
-        F.max(F.when(level == number, F.col("churn_score"))) for number in range(levels + 1)
-    ))
+    level, score = F.col("level"), F.col("churn_score")
+    unshifted = classifier.with_scores(spread(customers)).withColumnRenamed("churn_score", "unshifted")
+    variants = unshifted.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
     return (
-        scored.groupBy("customerid")
-        .agg(by_level.alias("scores"))
-        .select(F.col("scores")[0].alias("unshifted"), F.posexplode("scores").alias("level", "score"))
+        classifier.with_scores(scenario.apply(variants.withColumn("severity", level / levels)))
         .groupBy("level")
         .agg(
             (level / levels).alias("severity"),

@@ -53,3 +53,8 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
 
 def test_few_valued_groups_are_limited_before_they_are_gathered(spark, sample_dir, plan_of):
     assert operators(plan_of(JOBS["signal_shares_by_churn"](spark, sample_dir))).count("WindowGroupLimit") == 2
+
+
+def test_the_stress_test_does_not_shuffle_by_customer(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["scenario_rescoring"](spark, sample_dir))
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["level"]
