@@ -14,7 +14,8 @@ from ebbwatch.operators.oversampling import synthetic_minority_rows
 from ebbwatch.operators.sampling import with_fold, with_split
 from ebbwatch.plans import preparation
 from ebbwatch.plans.preparation import MODEL_INPUTS
-from tests.support import assert_same_rows, write_tables
+from ebbwatch.session import POINTS_PER_CELL
+from tests.support import assert_same_rows, settings, write_tables
 
 
 def test_clean_features_equal_a_pandas_version(spark, awkward, awkward_dir):
@@ -102,7 +103,7 @@ def test_cohort_sample_is_capped_repeatable_and_whole_for_small_cohorts(spark, a
         assert (draws.cohort_size == size).all()
 
 
-def test_neighbours_are_exact_across_cells_ties_and_copies(spark, as_if_large):
+def test_with_enough_probes_neighbours_are_exact_across_cells_ties_and_copies(spark, as_if_large):
     generator = np.random.default_rng(0)
     vectors = np.concatenate([
         generator.normal(size=(4_200, 3)) * [50, 5, 1],
@@ -111,7 +112,7 @@ def test_neighbours_are_exact_across_cells_ties_and_copies(spark, as_if_large):
         [[1e12, 0, 0]],
     ])
     points = local_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
-    found = nearest_neighbours(points, 5).collect()
+    found = nearest_neighbours(points, 5, probes=512).collect()
     assert len(found) == len(vectors)
     for row in found:
         distances = np.linalg.norm(vectors - vectors[row.id], axis=1)
@@ -119,6 +120,21 @@ def test_neighbours_are_exact_across_cells_ties_and_copies(spark, as_if_large):
         np.testing.assert_allclose(distances[row.neighbours], np.sort(distances)[1:6], atol=1e-9)
 
 
+@pytest.mark.parametrize("all_features", [False, True])
+def test_a_fixed_number_of_probes_misses_few_neighbours(spark, sample_dir, all_features):
+    cleaned = preparation.clean_feature_table(spark, sample_dir).drop("customerid", "churndep").toPandas()
+    vectors = (cleaned if all_features else cleaned[list(MODEL_INPUTS)]).to_numpy(float)
+    points = local_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    with settings(spark, {POINTS_PER_CELL: 32}):
+        found = nearest_neighbours(points, 5).collect()
+    missed = []
+    for row in found:
+        distances = np.linalg.norm(vectors - vectors[row.id], axis=1)
+        missed.extend(distances[row.neighbours] > np.partition(distances, 5)[5] + 1e-9)
+    assert len(missed) == 5 * len(vectors)
+    assert np.mean(missed) < 0.1
+
+
 def test_oversampled_rows_lie_between_near_minority_neighbours(spark, awkward, awkward_dir):
     raw = awkward["subscribers"].to_pandas().set_index("customerid")
     minority = raw.loc[raw.days_to_churn <= 90, list(MODEL_INPUTS)].fillna(0)
