@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.arithmetic import indicator, share
 from ebbwatch.functions.features import stacked
 from ebbwatch.operators.ordering import RANGE, running_totals, with_value_range
+from ebbwatch.operators.quantiles import interpolation
 
 DECISION_THRESHOLD = 0.5
+# Where a threshold sweep starts, the median that it probes as well, and where it ends.
+SWEEP_PERCENTS = (1, 50, 99)
 
 
 def scores_of(rows: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
@@ -119,19 +122,32 @@ def discrimination(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The columns of :func:`discrimination` and ``auprc``, the stepwise average precision."""
+    """The columns of :func:`discrimination` and ``auprc``, the stepwise average precision.
+
+    The same sorted counts give the array ``p50_p90`` of all scores and the ``sweep_percentiles``
+    of the labelled ones, which saves a threshold sweep from ranking the scores again.
+    """
     sums = _score_sums()
+    ranks, p50_p90 = interpolation([50, 90])
+    labelled_ranks, of_labelled = interpolation(SWEEP_PERCENTS, "positives + negatives", "picked_labelled")
+
+    def scores_at(wanted: Sequence[str], lower: str) -> Column:
+        return F.array(*(F.expr(f"max(if({lower} <= {rank}, score, NULL))") for rank in wanted))
+
     totals = (
         cumulate_scores(score_counts(scored, keys), keys)
+        .withColumnRenamed("size_total", "n")
         .groupBy(*keys)
         .agg(
             F.expr("sum(pos * (negatives - fp + neg / 2)) AS wins"),
             F.expr("sum(pos * try_divide(tp, tp + fp)) AS precision_sum"),
+            scores_at(ranks, "n - size_through").alias("picked"),
+            scores_at(labelled_ranks, "if(pos + neg > 0, positives + negatives - tp - fp, NULL)").alias("picked_labelled"),
             *(sums[name].alias(name) for name in sums),
         )
     )
-    auprc = F.when(has_both_classes(), F.col("precision_sum") / F.col("positives"))
-    return totals.select(*keys, *_quality_columns(), auprc.alias("auprc"))
+    auprc = F.when(has_both_classes(), F.col("precision_sum") / F.col("positives")).alias("auprc")
+    return totals.select(*keys, *_quality_columns(), auprc, p50_p90.alias("p50_p90"), of_labelled.alias("sweep_percentiles"))
 
 
 def gridded_auroc(labelled: DataFrame, keys: Sequence[str], cell_width: float) -> DataFrame:

@@ -2,32 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.arithmetic import floor_quotient, quotient
+from ebbwatch.functions.arithmetic import floor_quotient, indicator, quotient
 from ebbwatch.functions.calendar import DAY_MICROS, micros_between
 from ebbwatch.functions.labels import DEFAULT_HORIZON, delayed_label, label_name
 from ebbwatch.operators.customers import latest_per_customer
 from ebbwatch.operators.joins import join_salted
+from ebbwatch.operators.ordering import RANGE, with_value_range
+from ebbwatch.workspace import checkpointed
 
 EVENT_COLUMNS = ("event_id", "deployment", "customerid", "scored_at", "churn_score")
 NOTICE_COLUMNS = ("notice_id", "customerid", "churned_at", "reported_at")
 
 
-def with_outcome(
-    events: DataFrame, notices: DataFrame, observed_until: Column, horizon: int = DEFAULT_HORIZON
-) -> DataFrame:
-    """Add ``churned_at`` from each customer's latest notice, and the label that follows from it.
+def with_departure(events: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add ``churned_at`` from each customer's latest notice.
 
     A later notice corrects an earlier one, and one without a date withdraws it.
     """
     current = latest_per_customer(notices.select(*NOTICE_COLUMNS), "reported_at", "notice_id")
     departures = current.where(F.col("churned_at").isNotNull()).select("customerid", "churned_at")
-    return join_salted(events, departures, ["customerid"], "left").select(
-        *events.columns,
-        "churned_at",
-        delayed_label(observed_until, horizon).alias(label_name(horizon)),
+    return join_salted(events, departures, ["customerid"], "left").select(*events.columns, "churned_at")
+
+
+def with_outcome(
+    events: DataFrame, notices: DataFrame, observed_until: Column, horizons: Sequence[int] = (DEFAULT_HORIZON,)
+) -> DataFrame:
+    """Add the customer's departure, and the label that follows from it for each horizon."""
+    labels = {label_name(horizon): delayed_label(observed_until, horizon) for horizon in horizons}
+    return with_departure(events, notices).withColumns(labels)
+
+
+def exposure_intervals(scored: DataFrame, notices: DataFrame) -> DataFrame:
+    """The scorings that were their customer's latest for a while, with ``start_day``, ``stop_day`` and ``event_observed``.
+
+    An interval stops at the customer's next scoring, their departure or the table's last scoring.
+    Days count from the customer's first scoring. Successors are found within ranges of time, so no
+    task sorts the whole history of a busy account.
+    """
+    last_of_instant = scored.groupBy("customerid", "scored_at").agg(F.max_by(F.struct("*"), "score_id").alias("row"))
+    timed = checkpointed(last_of_instant.select("row.*", F.unix_micros("scored_at").alias("opened")))
+    ranged, keys = with_value_range(timed, "opened"), ["customerid", RANGE]
+    ranges, within = Window.partitionBy("customerid").orderBy(RANGE), Window.partitionBy(*keys).orderBy("opened")
+    heads = ranged.groupBy(*keys).agg(F.min("opened").alias("head"))
+    links = heads.select(*keys, F.lead("head").over(ranges).alias("next_head"), F.min("head").over(ranges).alias("origin"))
+    left_at = F.unix_micros("churned_at")
+    successor = F.coalesce(F.lead("opened").over(within), "next_head")
+    return (
+        ranged.join(with_departure(checkpointed(links), notices), keys)
+        .withColumn("closed", F.least(successor, left_at, timed.agg(F.max("opened")).scalar()))
+        .where("closed > opened")
+        .select(
+            *scored.columns,
+            ((F.col("opened") - F.col("origin")) / DAY_MICROS).alias("start_day"),
+            ((F.col("closed") - F.col("origin")) / DAY_MICROS).alias("stop_day"),
+            indicator(F.col("closed") == left_at).alias("event_observed"),
+        )
     )
 
 

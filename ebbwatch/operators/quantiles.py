@@ -53,26 +53,31 @@ def values_at_ranks(ranged: DataFrame, keys: Sequence[str], ranks: Column) -> Da
     )
 
 
-def exact_percentiles(
-    values: DataFrame, keys: Sequence[str], percents: Sequence[float]
-) -> DataFrame:
-    """Per group, its size ``n`` and the array of its linearly interpolated ``percentiles``.
+def interpolation(percents: Sequence[float], n: str = "n", picked: str = "picked") -> tuple[list[str], Column]:
+    """The ranks that percentiles of ``n`` values need, as SQL, and the percentiles from the values ``picked`` there.
 
     Positions are worked out in whole numbers, so a percentile that falls on a
     value is that value to the last bit.
     """
-    ranks, interpolated = [], []
+    ranks, percentiles = [], []
     for index, percent in enumerate(percents):
         level = Fraction(str(percent)) / 100
         if not 0 <= level <= 1:
             raise ValueError(f"A percentile must lie between 0 and 100, not at {percent}")
-        scaled, unit = f"((n - 1) * {level.numerator})", level.denominator
+        scaled, unit = f"(({n} - 1) * {level.numerator})", level.denominator
         ranks += [f"{scaled} div {unit}", f"({scaled} + {unit - 1}) div {unit}"]
-        low, high = f"picked[{2 * index}]", f"picked[{2 * index + 1}]"
-        interpolated.append(f"{low} + ({high} - {low}) * ({scaled} % {unit} / {unit})")
+        low, high = f"{picked}[{2 * index}]", f"{picked}[{2 * index + 1}]"
+        percentiles.append(f"{low} + ({high} - {low}) * ({scaled} % {unit} / {unit})")
+    return ranks, F.expr(f"array({', '.join(percentiles)})")
+
+
+def exact_percentiles(
+    values: DataFrame, keys: Sequence[str], percents: Sequence[float]
+) -> DataFrame:
+    """Per group, its size ``n`` and the array of its linearly interpolated ``percentiles``."""
+    ranks, percentiles = interpolation(percents)
     ranged = with_value_range(values.select(*keys, "value"), "value")
     picked = values_at_ranks(ranged, keys, F.expr(f"array({', '.join(ranks)})"))
-    percentiles = F.expr(f"array({', '.join(interpolated)})")
     return picked.select(*keys, "n", percentiles.alias("percentiles"))
 
 
