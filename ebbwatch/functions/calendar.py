@@ -28,15 +28,15 @@ def day_number(instant: Column | str) -> Column:
     return (floor_quotient(F.unix_micros(instant), DAY_MICROS) - FIRST_SNAPSHOT_DAY).cast("int")
 
 
-def window_number(instant: Column | str) -> Column:
-    """Which 30-day window holds an instant; window 0 starts at the first snapshot."""
+def window_number(instant: Column | str, days: int = COHORT_DAYS) -> Column:
+    """Which window of so many days holds an instant; window 0 starts at the first snapshot."""
     since_first = F.unix_micros(instant) - FIRST_SNAPSHOT_DAY * DAY_MICROS
-    return floor_quotient(since_first, COHORT_DAYS * DAY_MICROS).cast("int")
+    return floor_quotient(since_first, days * DAY_MICROS).cast("int")
 
 
-def window_start(instant: Column | str) -> Column:
-    """The first instant of the 30-day window that holds an instant."""
-    first_day = window_number(instant).cast("long") * COHORT_DAYS + FIRST_SNAPSHOT_DAY
+def window_start(instant: Column | str, days: int = COHORT_DAYS) -> Column:
+    """The first instant of the window that holds an instant."""
+    first_day = window_number(instant, days).cast("long") * days + FIRST_SNAPSHOT_DAY
     return F.timestamp_micros(first_day * DAY_MICROS)
 
 

@@ -9,20 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.functions.calendar import (
-    COHORT_DAYS,
-    DAY_MICROS,
-    FIRST_SNAPSHOT_DAY,
-    is_reference,
-    micros_between,
-    window_start,
-)
+from ebbwatch.functions.calendar import COHORT_DAYS, DAY_MICROS, is_reference, micros_between, window_start
 from ebbwatch.functions.statistics import PSI_RETRAIN, psi, psi_status
 from ebbwatch.operators.drift import BINS, bin_counts, bin_profile, counts_below_edges, pack_profile, summed_counts
 from ebbwatch.operators.monitoring import SCORE, monitored_values
 from ebbwatch.sources.sinks import read_stored, write_table
 from ebbwatch.sources.tables import read_stream, read_table
-from ebbwatch.streaming.batches import BatchTable, DistinctEvents, Pace, run, run_batches
+from ebbwatch.streaming.batches import BatchTable, DistinctEvents, Pace, run_batches
 from ebbwatch.workspace import new_folder, path_exists
 
 _DELIVERY_COUNTS = "n_received bigint, n_repeated bigint, n_late bigint"
@@ -117,14 +110,15 @@ def _watch_windows(
     pace: Pace,
     name: str,
     report: Callable[[ScoreBins, DataFrame], DataFrame],
+    days: int = COHORT_DAYS,
 ) -> DataFrame:
-    """Keep bin counts per deployment and window, and the table ``name`` that is made from them.
+    """Keep bin counts per deployment and window of ``days``, and the table ``name`` that is made from them.
 
     Every batch adds its new events to the totals of the batch before, so a late
     event corrects its window and no earlier event is read again for it.
     """
     bins = ScoreBins.fixed(spark, data_dir, folder)
-    feed = _successful_scores(spark, data_dir, pace).withColumn("window_start", window_start("scored_at"))
+    feed = _successful_scores(spark, data_dir, pace).withColumn("window_start", window_start("scored_at", days))
     keys = ("deployment", "window_start")
     events = DistinctEvents(feed, f"{folder}/events", "event_id", "received_at")
     totals = BatchTable(spark, f"{folder}/totals", bins.count(feed, *keys).schema)
@@ -194,25 +188,24 @@ def stream_sliding_psi(
     slide_days: int = 5,
     lateness_days: int = 45,
 ) -> DataFrame:
-    """Publish each deployment's score PSI for sliding 30-day windows, once and for good.
+    """Keep each deployment's score PSI for sliding 30-day windows, counting every event however late.
 
-    A window is appended to ``sliding_psi`` when the newest event is
-    ``lateness_days`` past its end. Unlike the other jobs this one never revises
-    a row, so events that are later still do not count, and it stores no
-    history: the watermark bounds all of its state.
+    Totals are kept per slice of ``slide_days``, and a row of ``sliding_psi`` adds up the slices of
+    one window. ``is_closed`` marks the windows that ended ``lateness_days`` or more before the
+    newest slice began, and so are unlikely to change again.
     """
+    if slide_days < 1 or COHORT_DAYS % slide_days:
+        raise ValueError(f"The slide must divide {COHORT_DAYS} days")
+
+    def report(bins: ScoreBins, totals: DataFrame) -> DataFrame:
+        start = F.unix_micros("window_start")
+        reach_back = F.lit([days * DAY_MICROS for days in range(0, COHORT_DAYS, slide_days)])
+        windows = totals.withColumn("back", F.explode(reach_back))
+        windows = windows.withColumn("window_start", F.timestamp_micros(start - F.col("back")))
+        is_closed = start + (COHORT_DAYS + lateness_days) * DAY_MICROS <= totals.agg(F.max(start)).scalar()
+        return bins.measure(_add_up(windows, "deployment", "window_start")).select(
+            "deployment", "window_start", "n", "mean_score", "score_psi", "score_status", is_closed.alias("is_closed")
+        )
+
     folder = output_dir or new_folder(spark, "stream-sliding-psi")
-    bins = ScoreBins.fixed(spark, data_dir, folder)
-    events = (
-        _successful_scores(spark, data_dir, pace)
-        .withWatermark("scored_at", f"{lateness_days} days")
-        .dropDuplicates(["event_id", "scored_at"])
-    )
-    offset = f"{FIRST_SNAPSHOT_DAY % slide_days} days"
-    sliding = F.window("scored_at", f"{COHORT_DAYS} days", f"{slide_days} days", offset)
-    closed = bins.measure(bins.count(events, "deployment", sliding)).selectExpr(
-        "deployment", "window.start AS window_start", "n", "mean_score", "score_psi", "score_status"
-    )
-    if bins.n:
-        run(closed.writeStream.format("parquet").option("path", f"{folder}/sliding_psi"), folder, pace)
-    return read_stored(spark, f"{folder}/sliding_psi", closed.schema)
+    return _watch_windows(spark, data_dir, folder, pace, "sliding_psi", report, slide_days)

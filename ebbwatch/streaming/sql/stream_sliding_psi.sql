@@ -1,8 +1,6 @@
--- The closed windows, provided that no event comes later than the allowed 45 days.
 WITH windowed AS (
     SELECT deployment, churn_score,
         to_timestamp(1704067200 + 432000 * (floor((epoch(scored_at) - 1704067200) / 432000) - back)) AS window_start
     FROM (SELECT DISTINCT * FROM score_feed), range(6) AS slides(back)
 )
-SELECT * FROM ($_window_psi)
-WHERE window_start + INTERVAL 1800 HOURS <= (SELECT max(scored_at) FROM score_feed WHERE churn_score IS NOT NULL)
+SELECT *, window_start + INTERVAL 1800 HOURS <= max(window_start) OVER () AS is_closed FROM ($_window_psi)
