@@ -1,68 +1,90 @@
 """A stored table of served scores whose labels follow delayed, corrected and withdrawn notices.
 
-Events and notices are only ever appended to their own tables. The labelled
-table is derived from those one 30-day partition at a time, so deliveries may
-come in any order or twice.
+Nothing is ever rewritten. A delivery first appends its new events and notices to their own tables.
+It then appends the labelled rows of only the events that are new or may have changed, and lists the
+latter as revised. The current table is every event's last version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ebbwatch.functions.calendar import DAY_MICROS, window_number
+from ebbwatch.functions.calendar import DAY_MICROS, FIRST_SNAPSHOT_DAY
 from ebbwatch.functions.labels import DEFAULT_HORIZON
 from ebbwatch.operators.joins import join_summary, local_table
 from ebbwatch.operators.outcomes import EVENT_COLUMNS, NOTICE_COLUMNS, with_outcome
-from ebbwatch.sources.sinks import append_new_rows, read_stored, write_partitions
 from ebbwatch.sources.tables import read_table
-from ebbwatch.workspace import new_folder
+from ebbwatch.streaming.batches import BatchTable, DistinctEvents
+from ebbwatch.workspace import checkpointed, new_folder
 
-# A merge logs one entry when it starts and one, with the feed's latest instant, when it is done.
-_MERGE_LOG = "entry_no bigint, observed_until bigint"
 
+class _Milestones:
+    """The deliveries that have completed a step, each with the feed's latest instant at that time."""
 
-def _stale_windows(
-    events: DataFrame, new_events: DataFrame, new_notices: DataFrame, previous_end: int, end: int
-) -> list[int]:
-    """The windows with a delivered event, a notified customer or a horizon that has just passed."""
-    due_at = F.unix_micros("scored_at") + DEFAULT_HORIZON * DAY_MICROS
-    newly_due = events.where((due_at > previous_end) & (due_at <= end))
-    notified = join_summary(events, new_notices.select("customerid").distinct(), ["customerid"])
-    changed = new_events.unionByName(newly_due).unionByName(notified)
-    return changed.agg(F.collect_set("window_no")).first()[0]
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = BatchTable(spark, path, StructType.fromDDL("observed_until bigint"))
+
+    def last(self) -> tuple[int, int | None]:
+        number = self._table.newest()
+        return number, self._table.batch(number).first()[0] if number >= 0 else None
+
+    def mark(self, number: int, observed_until: int | None) -> None:
+        self._table.write(local_table(self._table.spark, [(observed_until,)], self._table.schema), number)
+
+
+def _newly_due(events: DistinctEvents, before: int, previous_end: int, end: int) -> DataFrame:
+    """The earlier events whose horizon has passed since; only the days that can hold any are read."""
+    first, last = (instant - DEFAULT_HORIZON * DAY_MICROS for instant in (previous_end + 1, end))
+    days = {day - FIRST_SNAPSHOT_DAY for day in range(first // DAY_MICROS, min(last, previous_end) // DAY_MICROS + 1)}
+    return events.on_days(days, before).where(F.unix_micros("scored_at").between(first, last))
 
 
 def merge_delivery(feed: DataFrame, churn_notices: DataFrame, folder: str) -> DataFrame:
     """Merge served scores and notices into the tables in ``folder``; return the labelled scores.
 
-    Only stale partitions are rewritten, unless the previous merge did not
-    finish and so may have left any of them behind.
+    Deliveries may come in any order or twice. One that was received but not merged,
+    because its run failed, is merged together with the next.
     """
-    spark, log_path = feed.sparkSession, f"{folder}/merge_log"
-    last_entry = read_stored(spark, log_path, _MERGE_LOG).orderBy(F.desc("entry_no")).first()
-    entry_no, previous_end = last_entry or (0, None)
-    local_table(spark, [(entry_no + 1, None)], _MERGE_LOG).write.mode("append").parquet(log_path)
-
-    new_events = feed.select(*EVENT_COLUMNS, window_number("scored_at").alias("window_no"))
-    new_notices = churn_notices.select(*NOTICE_COLUMNS)
-    events = append_new_rows(new_events, folder, "served_scores", "event_id", ["window_no"])
-    notices = append_new_rows(new_notices, folder, "received_notices", "notice_id")
-    (end,) = events.agg(F.unix_micros(F.max("scored_at"))).first()
+    spark = feed.sparkSession
+    feed, churn_notices = feed.select(*EVENT_COLUMNS), churn_notices.select(*NOTICE_COLUMNS)
+    events = DistinctEvents(feed, f"{folder}/events", "event_id", "scored_at")
+    notices = DistinctEvents(churn_notices, f"{folder}/notices", "notice_id", "reported_at")
+    received, merged = _Milestones(spark, f"{folder}/received"), _Milestones(spark, f"{folder}/merged")
+
+    last_received, end = received.last()
+    number = last_received + 1
+    latest = F.greatest(F.unix_micros(F.max("scored_at")), F.lit(end))
+    (end,) = events.add(feed, number).agg(latest).first()
+    notices.add(churn_notices, number)
+    received.mark(number, end)
+
+    last_merged, previous_end = merged.last()
+    fresh = events.read(since=last_merged + 1)
+    stale = fresh.limit(0)
     if previous_end is not None:
-        stale = _stale_windows(events, new_events, new_notices, previous_end, end)
-        events = events.where(F.col("window_no").isin(stale))
-    labelled = with_outcome(events, notices, F.timestamp_micros(F.lit(end).cast("long")))
-    stored = write_partitions(labelled, folder, "labelled_scores", ["window_no"])
+        customers = notices.read(since=last_merged + 1).select("customerid").distinct()
+        notified = join_summary(events.read(before=last_merged + 1), customers, ["customerid"])
+        stale = checkpointed(_newly_due(events, last_merged + 1, previous_end, end).unionByName(notified).distinct())
+    labelled = with_outcome(fresh.unionByName(stale), notices.read(), F.timestamp_micros(F.lit(end).cast("long")))
 
-    local_table(spark, [(entry_no + 2, end)], _MERGE_LOG).write.mode("append").parquet(log_path)
-    return stored.drop("window_no")
+    # These two are numbered from the last finished merge, so a failed attempt is replaced by the next.
+    versions = BatchTable(spark, f"{folder}/labelled_scores", labelled.schema)
+    revised = BatchTable(spark, f"{folder}/revised_events", labelled.select("event_id").schema)
+    versions.write(labelled, last_merged + 1)
+    revised.write(stale, last_merged + 1)
+    merged.mark(number, end)
+    later = revised.read().toDF("revised_id", "revised_in")
+    is_outdated = F.expr("event_id = revised_id AND batch_id < revised_in")
+    return versions.read().join(later, is_outdated, "left_anti").drop("batch_id")
 
 
 def label_backfill_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge a delivery of served scores and churn notices into the stored ``labelled_scores``.
 
-    Run it with the same ``output_dir`` for every delivery. It returns the whole table.
+    Run it with the same ``output_dir`` for every delivery. It returns the whole current table:
+    the rows that no later batch of ``revised_events`` lists.
     """
     feed, notices = read_table(spark, data_dir, "score_feed"), read_table(spark, data_dir, "churn_notices")
     return merge_delivery(feed, notices, output_dir or new_folder(spark, "labelled-scores"))

@@ -39,19 +39,6 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def append_new_rows(
-    rows: DataFrame, folder: str, name: str, row_id: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Append the distinct rows whose id is not stored yet, and return the whole stored table."""
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    known = read_stored(spark, path, rows.schema)
-    for column in partition_by:
-        known = known.where(F.array_contains(rows.agg(F.collect_set(column)).scalar(), F.col(column)))
-    new = rows.distinct().join(known.select(row_id), row_id, "left_anti")
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return read_stored(spark, path, rows.schema)
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that the library has stored, with its columns in order; empty if it is not there yet."""
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -61,13 +48,18 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a report of a few rows as one CSV file with a header, ordered by its first column."""
+    """Store a report of a few rows as one CSV file with a header, ordered by its first columns."""
     report = pinned(report)
-    ordered = report.coalesce(1).sortWithinPartitions(report.columns[0])
+    ordered = report.coalesce(1).sortWithinPartitions(*report.columns[:2])
     ordered.write.mode("overwrite").csv(f"{folder}/{name}", header=True)
     return report
 
 
+def read_report(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A report that :func:`write_report` stored; a wrong header or a damaged line is an error."""
+    return spark.read.csv(f"{folder}/{name}", schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def log_run(
     spark: SparkSession,
     folder: str,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ebbwatch.functions.calendar import COHORT_DAYS, day_number, window_number
+from ebbwatch.operators.joins import local_table
 from ebbwatch.sources.sinks import read_stored, write_table
+from ebbwatch.workspace import names_in, path_exists
+
+_FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -21,6 +27,13 @@ class Pace:
     files_per_batch: int | None = None
     poll_seconds: int | None = None
 
+    def catch_ups(self) -> Iterator[Pace]:
+        """One run through all files present, or an endless series of such runs with pauses between."""
+        yield Pace(self.files_per_batch)
+        while self.poll_seconds:
+            time.sleep(self.poll_seconds)
+            yield Pace(self.files_per_batch)
+
 
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream from the checkpoint in ``folder`` until it has caught up, or for good."""
@@ -40,7 +53,12 @@ def run_batches(
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with a partition per micro-batch; a replayed batch rewrites its own."""
+    """A Parquet table with a partition per micro-batch; a replayed batch rewrites its own.
+
+    Reading the history would list ever more small folders. So every eight finished batches are
+    compacted into one folder below ``_merged``, every eight of those again, and so on; a read opens
+    at most seven folders per level. Nothing is deleted, so the table stays readable as plain Parquet.
+    """
 
     spark: SparkSession
     path: str
@@ -56,11 +74,43 @@ class BatchTable:
         """The rows of one batch; none if it was never stored."""
         return read_stored(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
+    def newest(self) -> int:
+        """The id of the last batch that was stored completely; -1 if there is none."""
+        names = names_in(self.spark, self.path)
+        ids = sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+        return next((n for n in reversed(ids) if path_exists(self.spark, f"{self.path}/batch_id={n}/_SUCCESS")), -1)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one, with their ``batch_id``."""
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        rows = read_stored(self.spark, self.path, schema)
-        return rows if before is None else rows.where(F.col("batch_id") < before)
+        end = self.newest() + 1 if before is None else before
+        # The last batch may yet be replayed, so it is never merged.
+        first, parts = 0, []
+        while first + _FOLDERS_PER_MERGE < end:
+            size = _FOLDERS_PER_MERGE
+            while first + size * _FOLDERS_PER_MERGE < end:
+                size *= _FOLDERS_PER_MERGE
+            parts.append(self._merged(first, size))
+            first += size
+        return reduce(DataFrame.union, parts, self._unmerged(range(first, end)))
+
+    @property
+    def _numbered_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("batch_id", LongType())])
+
+    def _unmerged(self, batch_ids: range) -> DataFrame:
+        folders = [folder for n in batch_ids if path_exists(self.spark, folder := f"{self.path}/batch_id={n}")]
+        if not folders:
+            return local_table(self.spark, [], self._numbered_schema)
+        reader = self.spark.read.schema(self._numbered_schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self._numbered_schema.names)
+
+    def _merged(self, first: int, size: int) -> DataFrame:
+        folder, name = f"{self.path}/_merged", f"{first}-{first + size - 1}"
+        if not path_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
+            starts = range(first, first + size, size // _FOLDERS_PER_MERGE)
+            parts = [self._merged(start, starts.step) for start in starts] if starts.step > 1 else [self._unmerged(starts)]
+            write_table(reduce(DataFrame.union, parts).hint("rebalance", *self.partition_by), folder, name, self.partition_by)
+        return read_stored(self.spark, f"{folder}/{name}", self._numbered_schema)
 
 
 class DistinctEvents:
@@ -93,9 +143,9 @@ class DistinctEvents:
         wanted = F.col("window_no").isin(windows) & F.col("day").isin(days)
         return self._table.read(before).where(wanted).drop("day", "window_no", "batch_id")
 
-    def read(self) -> DataFrame:
-        """All stored events."""
-        return self._table.read().drop("day", "window_no", "batch_id")
+    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """The stored events of all batches, or of a span of them."""
+        return self._table.read(before).where(F.col("batch_id") >= since).drop("day", "window_no", "batch_id")
 
 
 def days_of(rows: DataFrame, day: Column) -> set[int]:

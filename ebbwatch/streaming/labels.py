@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.functions.calendar import day_number
 from ebbwatch.functions.labels import DEFAULT_HORIZON
+from ebbwatch.operators.joins import join_summary
 from ebbwatch.operators.outcomes import matching_pairs
 from ebbwatch.sources.tables import read_stream
 from ebbwatch.streaming.batches import BatchTable, DistinctEvents, Pace, days_of, run_batches
-from ebbwatch.workspace import new_folder
+from ebbwatch.workspace import checkpointed, new_folder
 
 _PAIR_SCHEMA = """
     event_id bigint, notice_id bigint, customerid bigint, scored_at timestamp, churn_score double,
@@ -31,8 +32,9 @@ def stream_delayed_label_join(
 
     A pair is appended to ``pairs`` by the batch that brings its second half, so
     it does not matter which stream is ahead, or by how much. Each batch reads
-    only the stored days within a horizon of its own. The result also lists the
-    events that have no match so far, with a null notice.
+    only the stored days within a horizon of its own, and of their events it shuffles
+    only those of its notified customers. The result also lists the events
+    that have no match so far, with a null notice.
     """
     folder = output_dir or new_folder(spark, "stream-labels")
     score_stream = read_stream(spark, data_dir, "score_feed", pace.files_per_batch).select(
@@ -56,9 +58,12 @@ def stream_delayed_label_join(
         new_events = events.add(batch.where(is_event).select(*score_stream.columns), batch_id)
         new_notices = notices.add(batch.where(~is_event).select(*notice_stream.columns), batch_id)
         all_notices = notices.on_days(within_horizon(new_events, "scored_at", 1))
-        old_events = events.on_days(within_horizon(new_notices, "churned_at", -1), before=batch_id)
         found = matching_pairs(new_events, all_notices, horizon)
-        pairs.write(found.union(matching_pairs(old_events, new_notices, horizon)), batch_id)
+        if batch_id > 0:
+            old_events = events.on_days(within_horizon(new_notices, "churned_at", -1), before=batch_id)
+            notified = join_summary(old_events, new_notices.select("customerid").distinct(), ["customerid"])
+            found = found.union(matching_pairs(checkpointed(notified), new_notices, horizon))
+        pairs.write(found, batch_id)
 
     both = score_stream.unionByName(notice_stream, allowMissingColumns=True)
     run_batches(both, process, folder, pace)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,14 @@ from ebbwatch.operators.monitoring import (
     most_shifted_features,
     trigger_summary,
 )
-from ebbwatch.operators.quantiles import exact_percentiles
-from ebbwatch.plans.inputs import LABEL, score_values
+from ebbwatch.plans.inputs import LABEL
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import read_stored, write_partitions, write_table
 from ebbwatch.sources.tables import read_stream
 from ebbwatch.streaming.batches import BatchTable, Pace, run_batches
-from ebbwatch.workspace import new_folder, path_exists
+from ebbwatch.workspace import new_folder
 
+_EDGES_SCHEMA = "feature string, edges array<double>"
 _TOTALS_SCHEMA = "feature string, cohort int, n bigint, below array<bigint>, slots bigint"
 _REPORT_SCHEMA = """
     cohort int, cohort_date date, n bigint, mean_score double, p50 double, p90 double,
@@ -42,45 +42,60 @@ _ALERT_SCHEMA = """
 """
 
 
-def _follow_cohorts(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    pace: Pace,
-    rules: RetrainRules,
-    publish: Callable[[DataFrame, Callable[[], DataFrame]], None],
-) -> None:
-    """Store arriving rows by cohort, and call ``publish(rows, assess)`` for the cohorts that change.
-
-    A batch adds only its own rows to the bin totals of the batch before. Exact
-    ranks cannot be updated that way, so the scores and labels of a grown cohort
-    are read again; other cohorts are not touched. Rows for the reference cohort
-    move the bins and so change every cohort. Cohorts that come before the
-    reference wait for it.
+class _CohortFollower:
+    """Stores arriving rows by cohort, and assesses the cohorts that changed each time it has caught up.
+
+    A catch-up adds only its own rows to the bin totals of the one before. Exact ranks cannot be
+    updated that way, so the scores and labels of a grown cohort are read again; other cohorts are
+    not touched. Rows for the reference cohort change every cohort's drift, but only the features
+    whose bin edges they move are counted anew. Cohorts that come before the reference wait for it.
     """
-    stream = read_stream(spark, data_dir, "scored_cohorts", pace.files_per_batch).select(
-        "cohort", SCORE, LABEL, *sorted(stored_inputs(MONITORED_FEATURES))
-    )
-    received = BatchTable(spark, f"{folder}/received", stream.schema, ["cohort"])
-    totals = BatchTable(spark, f"{folder}/bin_totals", StructType.fromDDL(_TOTALS_SCHEMA))
-    edges_path, keys = f"{folder}/reference_edges", ["feature"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = received.write(batch, batch_id)
-        (grown,) = arrived.agg(F.collect_set("cohort")).first()
-        rows = received.read().drop("batch_id")
-        if REFERENCE_COHORT in grown:
-            edges = decile_edges(monitored_values(rows.where(is_reference())), keys)
-            write_table(edges.coalesce(1), folder, "reference_edges")
-            current = totals.write(bin_totals(monitored_values(rows), edges, keys), batch_id)
-            publish(rows, partial(assess_cohorts, rows, rules, LABEL, current))
-        elif path_exists(spark, edges_path):
-            added = bin_totals(monitored_values(arrived), spark.read.parquet(edges_path), keys)
-            current = totals.write(merge_totals(totals.batch(batch_id - 1).unionByName(added), keys), batch_id)
-            changed = rows.where(F.col("cohort").isin(grown))
-            publish(changed, partial(assess_cohorts, rows, rules, LABEL, current, grown))
 
-    run_batches(stream, process, folder, pace)
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str, pace: Pace) -> None:
+        self._folder, self._pace = folder, pace
+        self._stream = read_stream(spark, data_dir, "scored_cohorts", pace.files_per_batch).select(
+            "cohort", SCORE, LABEL, *sorted(stored_inputs(MONITORED_FEATURES))
+        )
+        self._received = BatchTable(spark, f"{folder}/received", self._stream.schema, ["cohort"])
+        # Both are stored under the last batch that they cover. The totals come last and mark it as published.
+        self._edges = BatchTable(spark, f"{folder}/bin_edges", StructType.fromDDL(_EDGES_SCHEMA))
+        self._totals = BatchTable(spark, f"{folder}/published_totals", StructType.fromDDL(_TOTALS_SCHEMA))
+
+    def follow(self, rules: RetrainRules, publish: Callable[[DataFrame, DataFrame], None]) -> None:
+        """Call ``publish(rows, assessed)`` with the changed cohorts after every catch-up."""
+        for once in self._pace.catch_ups():
+            run_batches(self._stream, self._store, self._folder, once)
+            published, newest = self._totals.newest(), self._received.newest()
+            if newest > published:
+                self._refresh(published, newest, rules, publish)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        self._received.write(batch, batch_id)
+
+    def _refresh(
+        self, published: int, newest: int, rules: RetrainRules, publish: Callable[[DataFrame, DataFrame], None]
+    ) -> None:
+        rows, keys = self._received.read(newest + 1), ["feature"]
+        arrived = rows.where(F.col("batch_id") > published)
+        (changed,) = arrived.agg(F.collect_set("cohort")).first()
+        edges, moved = self._edges.batch(published), []
+        if REFERENCE_COHORT in changed:
+            before, changed = dict(edges.collect()), None
+            edges = decile_edges(monitored_values(rows.where(is_reference())), keys)
+            moved = [name for name, cuts in edges.collect() if before.get(name) != cuts]
+        unmoved = [row.feature for row in edges.collect() if row.feature not in moved]
+        if not (moved or unmoved):
+            return
+        parts = [self._totals.batch(published).where(F.col("feature").isin(unmoved))]
+        for source, names in ((arrived, unmoved), (rows, moved)):
+            if names:
+                parts.append(bin_totals(monitored_values(source, names), edges, keys))
+        totals = pinned(merge_totals(reduce(DataFrame.unionByName, parts), keys))
+        if changed != []:
+            assessed = pinned(assess_cohorts(rows, rules, LABEL, totals, changed))
+            publish(rows if changed is None else rows.where(F.col("cohort").isin(changed)), assessed)
+        self._edges.write(edges.coalesce(1), newest)
+        self._totals.write(totals.coalesce(1), newest)
 
 
 def stream_cohort_monitor(
@@ -100,35 +115,31 @@ def stream_cohort_monitor(
     """
     folder = output_dir or new_folder(spark, "stream-monitor")
 
-    def publish(rows: DataFrame, assess: Callable[[], DataFrame]) -> None:
-        assessed, percentiles, _ = concurrently(
-            spark,
-            [
-                lambda: pinned(assess()),
-                lambda: pinned(exact_percentiles(score_values(rows), ["cohort"], [50, 90])),
-                lambda: write_partitions(
-                    cohort_impact(rows, prices, LABEL), folder, "business_impact", ["cohort"]
-                ),
-            ],
-        )
-        report = assessed.join(percentiles.drop("n"), "cohort").select(
+    def publish(rows: DataFrame, assessed: DataFrame) -> None:
+        report = assessed.select(
             "cohort",
             snapshot_date(F.col("cohort")).alias("cohort_date"),
             "n",
             "mean_score",
-            F.col("percentiles")[0].alias("p50"),
-            F.col("percentiles")[1].alias("p90"),
+            F.col("p50_p90")[0].alias("p50"),
+            F.col("p50_p90")[1].alias("p90"),
             "score_psi",
             "score_status",
             "auroc",
             "n_drifted_features",
             "retrain_triggered",
         )
-        write_partitions(most_shifted_features(assessed), folder, "most_shifted_features", ["cohort"])
-        all_cohorts = write_partitions(report, folder, "monitoring_report", ["cohort"])
-        write_table(trigger_summary(all_cohorts), folder, "trigger_summary")
+        replace = partial(write_partitions, folder=folder, partition_by=["cohort"])
+        concurrently(
+            spark,
+            [
+                lambda: replace(cohort_impact(rows, prices, LABEL, assessed), name="business_impact"),
+                lambda: replace(most_shifted_features(assessed), name="most_shifted_features"),
+                lambda: write_table(trigger_summary(replace(report, name="monitoring_report")), folder, "trigger_summary"),
+            ],
+        )
 
-    _follow_cohorts(spark, data_dir, folder, pace, rules, publish)
+    _CohortFollower(spark, data_dir, folder, pace).follow(rules, publish)
     return read_stored(spark, f"{folder}/monitoring_report", _REPORT_SCHEMA)
 
 
@@ -147,10 +158,10 @@ def stream_retrain_alerts(
     """
     folder = output_dir or new_folder(spark, "stream-alerts")
 
-    def publish(rows: DataFrame, assess: Callable[[], DataFrame]) -> None:
-        assessed = assess().select("cohort", "score_psi", "auroc", "n_drifted_features", "reasons")
-        all_cohorts = write_partitions(assessed, folder, "assessments", ["cohort"])
+    def publish(rows: DataFrame, assessed: DataFrame) -> None:
+        verdicts = assessed.select("cohort", "score_psi", "auroc", "n_drifted_features", "reasons")
+        all_cohorts = write_partitions(verdicts, folder, "assessments", ["cohort"])
         write_table(all_cohorts.where(F.size("reasons") > 0).coalesce(1), folder, "alerts")
 
-    _follow_cohorts(spark, data_dir, folder, pace, rules, publish)
+    _CohortFollower(spark, data_dir, folder, pace).follow(rules, publish)
     return read_stored(spark, f"{folder}/alerts", _ALERT_SCHEMA)

@@ -57,3 +57,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder rather than a file."""
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's direct entries; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)] if file_system.exists(location) else []
