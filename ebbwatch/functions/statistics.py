@@ -35,7 +35,7 @@ def psi(bins: Column, n: Column, reference_bins: Column, n_reference: Column) ->
 def psi_status(value: Column, retrain_from: float = PSI_RETRAIN) -> Column:
     """Name the level of a PSI: stable, warning or retrain."""
     return (
-        F.when(value >= retrain_from, "retrain")
+        F.when(value >= max(retrain_from, PSI_WARNING), "retrain")
         .when(value >= PSI_WARNING, "warning")
         .otherwise("stable")
     )

@@ -31,10 +31,12 @@ MONITORED_FEATURES = (
     "revenue", "mou", "eqpdays", "custcare", "overage",
     "revenue_per_mou", "custcare_rate", "eqp_age_ratio", "drop_rate", "overage_rate",
 )
-REPORT_COLUMNS = (
-    "cohort", "n", "churn_rate", "mean_score", "score_psi", "score_status", "auroc", "auprc",
-    "brier", "n_drifted_features", "drifted_features", "retrain_triggered",
-)
+REPORT_SCHEMA = """
+    cohort int, n bigint, churn_rate double, mean_score double, score_psi double, score_status string,
+    auroc double, auprc double, brier double, n_drifted_features int, drifted_features string,
+    retrain_triggered boolean
+"""
+REPORT_COLUMNS = tuple(column.split()[0] for column in REPORT_SCHEMA.split(","))
 
 # A feature with at most this many distinct reference values is tested as a category.
 _FEW_VALUES = 10
@@ -44,31 +46,35 @@ _FEW_VALUES = 10
 class RetrainRules:
     """A cohort calls for retraining if it breaks any one of three rules.
 
-    Its score PSI exceeds ``psi_threshold``, its AUROC is below
-    ``auroc_threshold``, or more than ``drifted_share`` of the monitored
-    features have drifted at the significance level ``alpha``.
+    Its score PSI exceeds ``psi_threshold``, its AUROC is below ``auroc_threshold``,
+    or more than ``drifted_limit`` features have drifted at the significance level
+    ``alpha``. ``drifted_share`` sets that limit as a share of the monitored features instead.
     """
 
     psi_threshold: float = PSI_RETRAIN
     auroc_threshold: float = 0.70
-    drifted_share: float = 0.20
+    drifted_limit: int = 2
+    drifted_share: float | None = None
     alpha: float = 0.05
 
+    def feature_rule(self) -> tuple[Column, float]:
+        """The measure of feature drift that is in force, and its limit."""
+        if self.drifted_share is None:
+            return F.col("n_drifted_features").cast("double"), self.drifted_limit
+        return share(F.col("n_drifted_features"), F.col("n_monitored_features")), self.drifted_share
+
     def broken(self) -> Column:
         """The names of the rules that a row of :func:`assess_cohorts` breaks."""
+        drifted, limit = self.feature_rule()
         return F.array_compact(
             F.array(
                 F.when(F.col("score_psi") > self.psi_threshold, "score_psi"),
                 F.when(F.col("auroc") < self.auroc_threshold, "auroc"),
-                F.when(_drifted_share() > self.drifted_share, "features"),
+                F.when(drifted > limit, "features"),
             )
         )
 
 
-def _drifted_share() -> Column:
-    return share(F.col("n_drifted_features"), F.col("n_monitored_features"))
-
-
 def monitored_features(scored: DataFrame) -> list[str]:
     """The monitored features that the table can supply; the others are skipped."""
     return available_features(MONITORED_FEATURES, scored.columns)
@@ -221,7 +227,7 @@ def alert_log(assessed: DataFrame, rules: RetrainRules) -> DataFrame:
     lines = {
         "score_psi": (F.col("score_psi"), rules.psi_threshold, "Score PSI is above its limit"),
         "auroc": (F.col("auroc"), rules.auroc_threshold, "AUROC is below its limit"),
-        "features": (_drifted_share(), rules.drifted_share, F.expr("'Drifted: ' || drifted_features")),
+        "features": (*rules.feature_rule(), F.expr("'Drifted: ' || drifted_features")),
     }
     by_rule = F.coalesce(*(
         F.when(

@@ -21,9 +21,11 @@ from ebbwatch.operators.drift import (
 )
 from ebbwatch.operators.monitoring import (
     REPORT_COLUMNS,
+    REPORT_SCHEMA,
     SCORE,
     RetrainRules,
     alert_log,
+    apply_rules,
     assess_cohorts,
     feature_drift,
     is_drifted,
@@ -34,7 +36,7 @@ from ebbwatch.operators.monitoring import (
     with_psi_interval,
 )
 from ebbwatch.plans.inputs import read_cohorts, score_values
-from ebbwatch.sources.sinks import write_report, write_table
+from ebbwatch.sources.sinks import read_report, write_report, write_table
 from ebbwatch.workspace import new_folder
 
 CONTINUOUS_INPUTS = (
@@ -59,24 +61,64 @@ def cohort_monitoring_report(
     return write_report(report, output_dir or new_folder(spark, "monitoring"), "monitoring_report")
 
 
-def retrain_alert_log(spark: SparkSession, data_dir: str, *, rules: RetrainRules = RetrainRules()) -> DataFrame:
-    """Say why each cohort calls for retraining: one line per broken rule, with its threshold."""
-    return alert_log(assess_cohorts(read_cohorts(spark, data_dir), rules), rules)
+def _monitoring_report(spark: SparkSession, data_dir: str, report_dir: str | None) -> DataFrame:
+    """The report stored in ``report_dir``; without that folder, the monitor runs first."""
+    if not report_dir:
+        report_dir = new_folder(spark, "monitoring")
+        cohort_monitoring_report(spark, data_dir, output_dir=report_dir)
+    return read_report(spark, report_dir, "monitoring_report", REPORT_SCHEMA)
+
+
+def stored_report_reevaluation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_dir: str | None = None,
+    psi_threshold: float = 0.15,
+    auroc_threshold: float = 0.75,
+) -> DataFrame:
+    """Decide again on a stored monitoring report under new thresholds, next to its old decisions.
+
+    ``report_dir`` is the output folder of :func:`cohort_monitoring_report`. With it no
+    scored row is read, and the stored report stays as it is.
+    """
+    report = _monitoring_report(spark, data_dir, report_dir).withColumnRenamed("retrain_triggered", "was_triggered")
+    return apply_rules(report, RetrainRules(psi_threshold, auroc_threshold)).select(
+        "cohort", "score_psi", "auroc", "n_drifted_features", "was_triggered", "score_status", "retrain_triggered"
+    )
+
+
+def retrain_alert_log(
+    spark: SparkSession, data_dir: str, *, report_dir: str | None = None, rules: RetrainRules = RetrainRules()
+) -> DataFrame:
+    """Say why each cohort calls for retraining: one line per broken rule, with its threshold.
+
+    With ``report_dir`` the measures come from a stored monitoring report instead of the scored rows.
+    """
+    if not report_dir:
+        return alert_log(assess_cohorts(read_cohorts(spark, data_dir), rules), rules)
+    if rules.drifted_share is not None or rules.alpha != RetrainRules.alpha:
+        raise ValueError("A stored report holds only the count of drifted features, so alpha and a share cannot apply")
+    return alert_log(_monitoring_report(spark, data_dir, report_dir), rules)
 
 
 def trigger_threshold_grid(
     spark: SparkSession,
     data_dir: str,
     *,
+    report_dir: str | None = None,
     psi_thresholds: tuple[float, ...] = (0.1, 0.15, 0.2, 0.25),
     auroc_thresholds: tuple[float, ...] = (0.65, 0.7, 0.75, 0.8),
 ) -> DataFrame:
-    """Show how many retrain alerts would fire, and when first, under other thresholds."""
+    """Show how many retrain alerts would fire, and when first, under other thresholds.
+
+    With ``report_dir`` the measures come from a stored monitoring report instead of the scored rows.
+    """
     alternatives = [
         RetrainRules(psi_threshold=psi, auroc_threshold=auroc)
         for psi, auroc in itertools.product(psi_thresholds, auroc_thresholds)
     ]
-    return triggers_under(assess_cohorts(read_cohorts(spark, data_dir)), alternatives)
+    return triggers_under(_monitoring_report(spark, data_dir, report_dir), alternatives)
 
 
 def _with_score_status(shifts: DataFrame) -> DataFrame:

@@ -5,5 +5,5 @@ FROM report WHERE score_psi > 0.2
 UNION ALL
 SELECT cohort, cohort_date, 'auroc', auroc, 0.7e0, 'AUROC is below its limit' FROM report WHERE auroc < 0.7
 UNION ALL
-SELECT cohort, cohort_date, 'features', n_drifted_features / 10, 0.2e0, 'Drifted: ' || drifted_features
+SELECT cohort, cohort_date, 'features', n_drifted_features::DOUBLE, 2e0, 'Drifted: ' || drifted_features
 FROM report WHERE n_drifted_features > 2

@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.definitions import sql_definitions
 from ebbwatch.functions.statistics import chi_squared_p_value, ks_p_value, psi_status
 from ebbwatch.operators.drift import stability, two_sample_tests
 from ebbwatch.operators.joins import local_table
-from ebbwatch.operators.monitoring import REPORT_COLUMNS, RetrainRules, assess_cohorts, monitored_values
+from ebbwatch.operators.monitoring import REPORT_COLUMNS, RetrainRules, apply_rules, assess_cohorts, monitored_values
 from ebbwatch.plans import drift
 from ebbwatch.plans.inputs import read_cohorts
-from tests.support import plain_psi
+from tests.support import assert_same_rows, plain_psi, run_sql
 
 
 def compare(spark, operator, **cases):
@@ -83,12 +84,26 @@ def test_status_changes_on_the_thresholds(spark):
     assert statuses == ["stable", "warning", "warning", "retrain"]
 
 
-def test_absent_features_and_labels_are_skipped(spark):
-    rows = [(cohort, step / 200, step + 150.0 * cohort, 5.0) for cohort in (0, 1) for step in range(200)]
-    scored = local_table(spark, rows, "cohort int, churn_score double, eqpdays double, overage double")
-    reference, later = assess_cohorts(scored).orderBy("cohort").collect()
+def test_absent_features_and_labels_are_skipped_and_do_not_lower_the_limit(spark):
+    rows = [(cohort, step / 200, *[step + 150.0 * cohort] * 3) for cohort in (0, 1) for step in range(200)]
+    scored = local_table(spark, rows, "cohort int, churn_score double, eqpdays double, overage double, revenue double")
+    reference, three_drifted = assess_cohorts(scored).orderBy("cohort").collect()
     assert not reference.retrain_triggered
-    assert (later.drifted_features, later.auroc, later.reasons) == ("eqpdays", None, ["features"])
+    assert (three_drifted.n_drifted_features, three_drifted.auroc, three_drifted.reasons) == (3, None, ["features"])
+    two_drifted = assess_cohorts(scored.drop("revenue")).where("cohort = 1")
+    assert two_drifted.select("drifted_features", "retrain_triggered").first() == ("eqpdays, overage", False)
+    assert apply_rules(two_drifted, RetrainRules(drifted_share=0.2)).first().reasons == ["features"]
+
+
+def test_new_thresholds_need_only_the_stored_report(spark, awkward_dir, tmp_path):
+    report = drift.cohort_monitoring_report(spark, awkward_dir, output_dir=str(tmp_path))
+    files = {path: path.read_bytes() for path in tmp_path.rglob("*.csv")}
+    stored = {"data_dir": f"{tmp_path}/no_tables", "report_dir": str(tmp_path)}
+    again = drift.stored_report_reevaluation(spark, **stored, psi_threshold=0.2, auroc_threshold=0.7).drop("was_triggered")
+    assert sorted(again.collect()) == sorted(report.select(*again.columns).collect())
+    for job in (drift.stored_report_reevaluation, drift.retrain_alert_log, drift.trigger_threshold_grid):
+        assert_same_rows(job(spark, **stored).toArrow(), run_sql(sql_definitions()[job.__name__], awkward_dir))
+    assert {path: path.read_bytes() for path in tmp_path.rglob("*.csv")} == files
 
 
 def test_report_options_apply_and_a_rerun_replaces_the_csv(spark, awkward_dir, tmp_path):
