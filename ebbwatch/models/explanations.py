@@ -18,7 +18,7 @@ from ebbwatch.models.trees import ROOT, Tree, TreeEnsemble
 from ebbwatch.operators.customers import WATCH_LIST_SIZE, riskiest
 from ebbwatch.operators.joins import local_table, pinned
 from ebbwatch.operators.metrics import discrimination, gridded_auroc, scores_of
-from ebbwatch.operators.ordering import spread, top_ranked
+from ebbwatch.operators.ordering import running_totals, spread, top_ranked, with_value_range
 from ebbwatch.operators.sampling import SEED, draw
 from ebbwatch.session import task_slots
 from ebbwatch.workspace import checkpointed
@@ -129,11 +129,40 @@ def shapley_importance(rows: DataFrame, ensemble: TreeEnsemble, limit: int = 15)
     return top_ranked(means, order, limit, "importance_rank")
 
 
-def explain_riskiest(
-    rows: DataFrame, ensemble: TreeEnsemble, limit: int = WATCH_LIST_SIZE, features: int = 12
-) -> DataFrame:
+def contributions_by_value(rows: DataFrame, ensemble: TreeEnsemble, bins: int = 10) -> DataFrame:
+    """Per feature and ``value_bin``, the range of its values and the mean and extremes of their contributions.
+
+    Bins hold about equally many rows, from low values to high ones; equal values share a bin.
+    """
+    by_value = checkpointed(
+        shapley_values(spread(rows), ensemble, [])
+        .groupBy("feature", "feature_value")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("contribution").alias("total"),
+            F.min("contribution").alias("lowest"),
+            F.max("contribution").alias("highest"),
+        )
+    )
+    ranked = running_totals(with_value_range(by_value, "feature_value"), ["feature"], "feature_value", ["n"])
+    return ranked.groupBy("feature", F.expr(f"int({bins} * (n_through - n) div n_total) AS value_bin")).agg(
+        F.sum("n").alias("n"),
+        F.min("feature_value").alias("min_value"),
+        F.max("feature_value").alias("max_value"),
+        (F.sum("total") / F.sum("n")).alias("mean_contribution"),
+        F.min("lowest").alias("min_contribution"),
+        F.max("highest").alias("max_contribution"),
+    )
+
+
+def explain_riskiest(rows: DataFrame, ensemble: TreeEnsemble, limit: int = WATCH_LIST_SIZE) -> DataFrame:
     """The largest contributions of each of the rows with the greatest margins."""
-    chosen = pinned(riskiest(ensemble.with_margin(rows), limit, by="margin"))
+    return explain_ranked(riskiest(ensemble.with_margin(rows), limit, by="margin").drop("margin"), ensemble)
+
+
+def explain_ranked(ranked: DataFrame, ensemble: TreeEnsemble, features: int = 12) -> DataFrame:
+    """The margin and the largest contributions of each row of a short list with a ``risk_rank``."""
+    chosen = pinned(ensemble.with_margin(ranked))
     by_size = Window.partitionBy("risk_rank").orderBy(_by_size("contribution"), "feature")
     return (
         shapley_values(chosen.coalesce(1), ensemble, ["score_id", "customerid", "risk_rank", "margin"])

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.arithmetic import indicator
 from ebbwatch.functions.calendar import is_reference
 from ebbwatch.models.classifier import ChurnClassifier
-from ebbwatch.models.explanations import explain_riskiest, permutation_drops, shapley_importance
+from ebbwatch.models.explanations import (
+    contributions_by_value,
+    expected_margin,
+    explain_riskiest,
+    permutation_drops,
+    shapley_importance,
+    shapley_values,
+)
 from ebbwatch.models.linear import linear_contributions
 from ebbwatch.models.stress import stress_test
 from ebbwatch.operators.metrics import DECISION_THRESHOLD
+from ebbwatch.operators.ordering import spread
 from ebbwatch.operators.scenarios import Scenario
 from ebbwatch.plans.inputs import LABEL, read_cohorts, read_labelled_subscribers
-from ebbwatch.sources.sinks import write_partitions
+from ebbwatch.sources.sinks import write_partitions, write_table
 from ebbwatch.sources.tables import read_subscribers, read_table
 from ebbwatch.workspace import new_folder
 
@@ -62,6 +70,25 @@ def shapley_feature_importance(spark: SparkSession, data_dir: str, *, limit: int
     return shapley_importance(read_subscribers(spark, data_dir), ensemble, limit)
 
 
+def subscriber_contributions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Publish every feature's exact Shapley contribution to every subscriber's score.
+
+    Writes and returns ``contributions``; ``base_value`` and a subscriber's rows add up to their ``margin``.
+    """
+    ensemble = _current_classifier(spark, data_dir).ensemble
+    scored = ensemble.with_margin(spread(read_subscribers(spark, data_dir)))
+    contributions = shapley_values(scored, ensemble, ["customerid", "margin"]).select(
+        "customerid", "feature", "feature_value", "contribution",
+        F.lit(expected_margin(ensemble)).alias("base_value"), "margin",
+    )
+    return write_table(contributions, output_dir or new_folder(spark, "contributions"), "contributions")
+
+
+def contribution_value_summary(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+    """Show which way each feature moves churn risk, from its lowest tenth of values to its highest."""
+    return contributions_by_value(read_subscribers(spark, data_dir), _current_classifier(spark, data_dir).ensemble, bins)
+
+
 def top_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, by their twelve largest Shapley values, the reference cohort's 200 riskiest rows."""
     ensemble = _current_classifier(spark, data_dir).ensemble

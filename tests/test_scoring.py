@@ -5,13 +5,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ebbwatch.models.classifier import ChurnClassifier
-from ebbwatch.models.explanations import expected_margin, shapley_values
+from ebbwatch.models.explanations import expected_margin, permutation_drops, shapley_values
 from ebbwatch.plans import scoring
 from ebbwatch.sources.tables import read_table
-from tests.support import pairwise_auroc, with_column, write_tables
+from tests.support import assert_same_rows, pairwise_auroc, with_column, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,46 @@ def test_contributions_of_a_full_size_model_add_up_to_the_margin(spark, sample_d
     np.testing.assert_allclose(totals.contribution + expected_margin(trees), totals.margin, atol=1e-12)
 
 
+def test_all_contributions_are_published_and_summarised_by_value(spark, awkward, awkward_dir, ensemble, as_if_large):
+    inputs = awkward["subscribers"].to_pandas().set_index("customerid")[ensemble.features].fillna(0).to_dict("index")
+    expected = pd.DataFrame(
+        [
+            (customer, name, float(row[name]), amount, worth(ensemble, {}), worth(ensemble, row))
+            for customer, row in inputs.items()
+            for name, amount in brute_force_shapley(ensemble, row).items()
+        ],
+        columns=["customerid", "feature", "feature_value", "contribution", "base_value", "margin"],
+    )
+    assert_same_rows(scoring.subscriber_contributions(spark, awkward_dir).toArrow(), pa.Table.from_pandas(expected))
+    smaller = expected.groupby("feature").feature_value.rank(method="min").astype(int) - 1
+    summary = expected.assign(value_bin=10 * smaller // len(inputs)).groupby(["feature", "value_bin"], as_index=False).agg(
+        n=("customerid", "size"),
+        **{f"{measure}_value": ("feature_value", measure) for measure in ("min", "max")},
+        **{f"{measure}_contribution": ("contribution", measure) for measure in ("mean", "min", "max")},
+    )
+    assert_same_rows(scoring.contribution_value_summary(spark, awkward_dir).toArrow(), pa.Table.from_pandas(summary))
+
+
+def test_a_model_without_splits_has_no_contributions(spark, awkward, tmp_path):
+    data_dir = write_tables(tmp_path, subscribers=awkward["subscribers"], classifier_models=awkward["classifier_models"][1:])
+    assert scoring.subscriber_contributions(spark, data_dir).count() == 0
+    assert scoring.contribution_value_summary(spark, data_dir).count() == 0
+
+
+def test_permutations_in_many_blocks_agree_on_the_grid_and_exactly(spark, ensemble, monkeypatch):
+    monkeypatch.setattr("ebbwatch.models.explanations._ROWS_PER_SHUFFLE_BLOCK", 500)
+    rows = spark.range(6_000).selectExpr(
+        "id", "id % 4 AS custcare", "id % 997 AS mou", "id % 61 AS revenue", "0 AS eqpdays", "int(id % 4 >= 2) AS left"
+    )
+    gridded, exact = (
+        permutation_drops(rows, ensemble, "left", "id", tolerance=tolerance).toPandas().set_index("feature").sort_index()
+        for tolerance in (5e-4, -1)
+    )
+    np.testing.assert_allclose(gridded, exact, atol=5e-4)
+    assert exact.shuffled_auroc["custcare"] == pytest.approx(0.5, abs=0.02)
+    assert exact.auroc_drop["eqpdays"] == pytest.approx(0, abs=1e-12)
+
+
 def test_permutation_importance_matches_many_plain_shuffles(spark, awkward, ensemble, tmp_path):
     generator = np.random.default_rng(0)
     inputs = awkward["subscribers"].to_pandas()[ensemble.features].fillna(0)
