@@ -44,7 +44,11 @@ class ChurnClassifier:
     @classmethod
     def current(cls, models: DataFrame) -> ChurnClassifier:
         """Load the newest version from a model table."""
-        row = newest_version(models)
+        return cls.from_row(newest_version(models))
+
+    @classmethod
+    def from_row(cls, row: Row) -> ChurnClassifier:
+        """Read one row of a model table."""
         return cls(
             row.model_version,
             TreeEnsemble.from_nodes(row.base_margin, row.nodes),

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import finite
-from ebbwatch.functions.features import derivable_features, feature, feature_values, numeric_features
+from ebbwatch.functions.features import derivable_features, feature, feature_values, numeric_features, select_features
 from ebbwatch.operators.cleaning import with_numeric_text
 from ebbwatch.operators.encoding import build_codebook, encode
 from ebbwatch.operators.joins import local_table, pinned
+from ebbwatch.operators.ordering import spread
 from ebbwatch.operators.quantiles import percentile_by_feature
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import write_table
+from ebbwatch.workspace import checkpointed
 
 
 def _medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
@@ -51,8 +53,10 @@ class Cleaner:
         stored = numeric_features(rows)
 
         def medians() -> tuple[dict[str, float], dict[str, float]]:
-            of_stored = _medians(rows, stored)
-            return of_stored, _medians(_filled(rows, of_stored), derivable_features(stored))
+            # Exact medians take several passes, so the numbers are selected and parsed once.
+            numbers = checkpointed(spread(select_features(rows, [], stored)))
+            of_stored = _medians(numbers, stored)
+            return of_stored, _medians(_filled(numbers, of_stored), derivable_features(stored))
 
         (of_stored, of_derived), codebook = concurrently(
             rows.sparkSession, [medians, lambda: pinned(build_codebook(rows))]
@@ -60,8 +64,12 @@ class Cleaner:
         return cls(of_stored, of_derived, codebook)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Complete and encode ``rows``; keys, labels and unencoded text pass through."""
-        completed = _filled(with_numeric_text(rows), self.stored_medians)
+        """Complete and encode ``rows``; keys, labels and unencoded text pass through.
+
+        A training column that ``rows`` lack counts as missing on every row.
+        """
+        absent = {name: F.lit(None) for name in self.stored_medians if name not in rows.columns}
+        completed = _filled(with_numeric_text(rows).withColumns(absent), self.stored_medians)
         return encode(_filled(completed, self.derived_medians), self.codebook)
 
     def save(self, folder: str) -> None:

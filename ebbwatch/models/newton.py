@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 Likelihood = Callable[[pa.RecordBatch, np.ndarray], Derivatives]
 
-_MAX_PASSES = 100
+_MAX_PASSES = 500
 _TOLERANCE = 1e-6
 
 
+class NoMaximumError(ArithmeticError):
+    """The data do not determine a model: no finite parameters maximise the likelihood."""
+
+
 def design_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """A column of ones, followed by the entries of the batch's array column ``inputs``."""
     inputs = batch["inputs"].flatten().to_numpy()
@@ -42,9 +46,13 @@ def _summed(rows: DataFrame, likelihood: Likelihood, parameters: np.ndarray) ->
 
 
 def _uphill(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """The Newton step; absolute curvatures keep it uphill where the Hessian is indefinite."""
-    curvatures, axes = np.linalg.eigh(hessian)
-    return axes @ (axes.T @ gradient / np.maximum(np.abs(curvatures), 1e-9))
+    """The Newton step; absolute curvatures keep it uphill where the Hessian is indefinite.
+
+    Parameters are first brought to a common scale, or rounding would swamp the flattest directions.
+    """
+    units = np.sqrt(np.maximum(np.abs(np.diag(hessian)), 1e-9))
+    curvatures, axes = np.linalg.eigh(hessian / np.outer(units, units))
+    return axes @ (axes.T @ (gradient / units) / np.maximum(np.abs(curvatures), 1e-12)) / units
 
 
 def maximise(
@@ -52,11 +60,11 @@ def maximise(
     likelihood: Likelihood,
     start: np.ndarray,
     ridge: np.ndarray,
-    first_at_most: float = math.inf,
+    has_diverged: Callable[[np.ndarray], bool] = lambda parameters: False,
 ) -> np.ndarray:
     """The parameters that maximise the summed likelihood less ``ridge / 2`` times their squares.
 
-    ``first_at_most`` bounds the first parameter from above.
+    Raises :class:`NoMaximumError` if the ascent reaches parameters for which ``has_diverged`` holds.
     """
     accepted, best, step = start, -math.inf, np.zeros_like(start)
     for _ in range(_MAX_PASSES):
@@ -66,13 +74,12 @@ def maximise(
         if value < best - 1e-12 * abs(best):
             step = step / 2
             continue
+        if has_diverged(trial):
+            raise NoMaximumError("The likelihood grows without end")
         accepted, best = trial, value
-        gradient, hessian = gradient - ridge * trial, hessian - np.diag(ridge)
-        step, headroom = _uphill(gradient, hessian), first_at_most - trial[0]
-        if step[0] > 0 and headroom < _TOLERANCE:
-            step = np.append(0.0, _uphill(gradient[1:], hessian[1:, 1:]))
+        step = _uphill(gradient - ridge * trial, hessian - np.diag(ridge))
         length = np.abs(step).max()
         if length < _TOLERANCE:
             return accepted + step
-        step = step / max(1.0, length, step[0] / max(headroom, _TOLERANCE))
+        step = step / max(1.0, length)
     raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes")

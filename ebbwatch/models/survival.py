@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ _STRESS = {
 
 _BANDS_PER_LOG_UNIT = 16
 _SERIES_TERMS = 12
-_MAX_COMPARED_MODELS = 1_000
+_MODELS_PER_PASS = 256
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,12 @@ class WeibullModel:
         return cls.from_row(newest_version(models))
 
     @classmethod
-    def all_versions(cls, models: DataFrame) -> list[WeibullModel]:
-        """Load every version, to compare them."""
-        rows = models.limit(_MAX_COMPARED_MODELS + 1).collect()
-        if len(rows) > _MAX_COMPARED_MODELS:
-            raise ValueError(f"At most {_MAX_COMPARED_MODELS} models can be compared at a time")
-        return [cls.from_row(row) for row in rows]
+    def in_chunks(cls, models: DataFrame) -> Iterator[list[WeibullModel]]:
+        """Load every version, a few at a time, so that one pass over the customers serves each chunk."""
+        versions = map(cls.from_row, models.toLocalIterator())
+        yield list(islice(versions, _MODELS_PER_PASS))
+        while chunk := list(islice(versions, _MODELS_PER_PASS)):
+            yield chunk
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """This version as a model table of one row."""
@@ -72,6 +73,11 @@ class WeibullModel:
         row = (self.version, self.log_scale.intercept, self.shape, terms)
         return local_table(spark, [row], SURVIVAL_SCHEMA)
 
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """Per feature, its ``weight`` on the log scale and the ``hazard_ratio`` of one more unit of it."""
+        terms = self.to_table(spark).select(F.inline("terms"), "intercept", "shape")
+        return terms.withColumn("hazard_ratio", F.exp(-F.col("shape") * F.col("weight")))
+
     def with_log_scale(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``log_scale``."""
         return rows.withColumn("log_scale", self.log_scale.predict(rows))

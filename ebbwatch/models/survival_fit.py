@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.features import candidate_features, stored_inputs
-from ebbwatch.functions.labels import DEFAULT_HORIZON
-from ebbwatch.models.linear import Standardiser
-from ebbwatch.models.newton import Derivatives, design_matrix, maximise
+from ebbwatch.functions.labels import DEFAULT_HORIZON, FOLLOW_UP_DAYS
+from ebbwatch.models.linear import LinearModel, Standardiser
+from ebbwatch.models.newton import Derivatives, NoMaximumError, design_matrix, maximise
+from ebbwatch.models.store import new_version, survival_store
 from ebbwatch.models.survival import WeibullModel, horizon_quality, information_criterion
-from ebbwatch.models.training import TrainingSet, new_version
+from ebbwatch.models.training import TrainingSet
 from ebbwatch.operators.cleaning import with_numeric_text
 from ebbwatch.operators.concordance import concordance
 from ebbwatch.operators.sampling import SEED
 from ebbwatch.session import concurrently
-from ebbwatch.sources.sinks import log_run, write_table
+from ebbwatch.sources.sinks import log_run
 from ebbwatch.workspace import checkpointed
 
 PENALTY = 0.1
@@ -33,8 +34,9 @@ PREFERRED_FEATURES = (
     "drop_rate", "age1", "lor", "income", "phones", "uniqsubs",
 )
 
-# With fewer events than coefficients the likelihood grows with the shape without end.
-_MAX_SHAPE = 50
+# The shape grows without end only if the features give every event's day exactly. It is about the
+# inverse of their relative error, so from here on that error is lost in the rounding of the fit.
+_EXACT_FIT_LOG_SHAPE = -math.log(np.finfo(float).eps) / 2
 
 
 def survival_features(available: Sequence[str], limit: int = 20) -> list[str]:
@@ -43,11 +45,9 @@ def survival_features(available: Sequence[str], limit: int = 20) -> list[str]:
     return [name for name in ranked if name in available][:limit]
 
 
-def _likelihood(batch: pa.RecordBatch, parameters: np.ndarray) -> Derivatives:
-    """Log-likelihood, gradient and Hessian at (log shape, intercept, coefficients)."""
-    x, event = design_matrix(batch), batch["event_observed"].to_numpy()
-    log_shape, shape = parameters[0], np.exp(parameters[0])
-    log_time = np.log(batch["duration_days"].to_numpy())
+def _terms_at(days: np.ndarray, event: np.ndarray, x: np.ndarray, parameters: np.ndarray) -> Derivatives:
+    """Log-likelihood, gradient and Hessian of lasting until ``days``, and of leaving then if ``event``."""
+    log_shape, shape, log_time = parameters[0], np.exp(parameters[0]), np.log(days)
     u = shape * (log_time - x @ parameters[1:])
     hazard = np.exp(np.minimum(u, 300))
     # The derivatives of u by the parameters; those by the log shape repeat them.
@@ -60,24 +60,45 @@ def _likelihood(batch: pa.RecordBatch, parameters: np.ndarray) -> Derivatives:
     return event @ (log_shape + u - log_time) - hazard.sum(), gradient, hessian
 
 
+def _likelihood(batch: pa.RecordBatch, parameters: np.ndarray) -> Derivatives:
+    """The derivatives at (log shape, intercept, coefficients), given that each row lasted until its start."""
+    x, start = design_matrix(batch), batch["start_day"].to_numpy()
+    until_stop = _terms_at(batch["duration_days"].to_numpy(), batch["event_observed"].to_numpy(), x, parameters)
+    late = start > 0
+    until_start = _terms_at(start[late], np.zeros(late.sum()), x[late], parameters)
+    return tuple(whole - given for whole, given in zip(until_stop, until_start, strict=True))
+
+
 def fit_weibull(labelled: DataFrame, features: Sequence[str], penalty: float = PENALTY) -> WeibullModel:
     """Maximise the mean log-likelihood less ``penalty / 2`` times the squared coefficients.
 
-    The penalty applies to the coefficients of the standardised features, not
-    to the intercept or the shape. Missing features count as 0.
+    The penalty applies to the coefficients of the standardised features, not to the intercept
+    or the shape. Missing features count as 0. Rows with a ``start_day`` are at risk only from
+    then until ``duration_days``, so a customer's features can change from row to row.
+
+    Raises :class:`NoMaximumError` without an event, or if the shape grows without end.
     """
-    n, events, exposure = labelled.agg(F.count("*"), F.sum("event_observed"), F.sum("duration_days")).first()
+    if "start_day" not in labelled.columns:
+        labelled = labelled.withColumn("start_day", F.lit(0))
+    n, events, exposure = labelled.selectExpr("count(*)", "sum(event_observed)", "sum(duration_days - start_day)").first()
     if not events:
-        raise ValueError("A survival model needs at least one observed event")
+        raise NoMaximumError("No event was observed")
     standardiser = Standardiser.fit(labelled, features, of_sample=True)
-    rows = checkpointed(standardiser.transform(labelled, ["duration_days", "event_observed"]))
+    rows = checkpointed(standardiser.transform(labelled, ["start_day", "duration_days", "event_observed"]))
     width = len(standardiser.features)
     exponential_fit = np.array([0.0, math.log(exposure / events), *[0.0] * width])
     ridge = np.array([0.0, 0.0, *[n * penalty] * width])
-    best = maximise(rows, _likelihood, exponential_fit, ridge, first_at_most=math.log(_MAX_SHAPE))
+    best = maximise(rows, _likelihood, exponential_fit, ridge, lambda at: abs(at[0]) > _EXACT_FIT_LOG_SHAPE)
     return WeibullModel(new_version(), math.exp(best[0]), standardiser.unscaled(best[1], best[2:]))
 
 
+def _constant_hazard(labelled: DataFrame) -> WeibullModel:
+    """What a model predicts when there is nothing to learn from: one smoothed rate for everybody."""
+    events, exposure = labelled.agg(F.sum("event_observed"), F.sum("duration_days")).first()
+    days_per_event = (exposure or FOLLOW_UP_DAYS) / ((events or 0) + 0.5)
+    return WeibullModel(new_version(), 1.0, LinearModel(math.log(days_per_event), {}))
+
+
 @dataclass(frozen=True)
 class SurvivalRun:
     """A fitted model, all rows with their ``log_scale`` and a train or test split, and the metrics."""
@@ -93,11 +114,12 @@ def train_survival_model(
     horizon: int = DEFAULT_HORIZON,
     seed: int = SEED,
     penalty: float = PENALTY,
+    version: int | None = None,
 ) -> SurvivalRun:
-    """Fit, evaluate, store and log a model of a raw snapshot.
+    """Fit, evaluate, store and log a new version of the model of a raw snapshot.
 
-    It holds out the same test rows as the classifier of ``horizon`` and fits on
-    all others, since it needs no calibration.
+    It holds out the same test rows as the classifier of ``horizon`` and fits on all others, since it
+    needs no calibration. If they determine no model, it is a constant hazard and the log says why.
     """
     spark = snapshot.sparkSession
     features = survival_features(candidate_features(with_numeric_text(snapshot)))
@@ -105,7 +127,12 @@ def train_survival_model(
     training = TrainingSet.build(snapshot.drop(*set(snapshot.columns) - needed), horizon, seed)
     is_test = F.col("split") == "test"
     rows = training.rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
-    model = fit_weibull(rows.where(~is_test), features, penalty)
+    parameters = {"penalty": penalty, "features": ",".join(features)}
+    try:
+        model = fit_weibull(rows.where(~is_test), features, penalty)
+    except NoMaximumError as reason:
+        model, parameters["constant_hazard_because"] = _constant_hazard(rows.where(~is_test)), reason
+    model = replace(model, version=version or model.version)
     predicted = model.with_log_scale(rows)
     ordering, fit, horizons, _ = concurrently(
         spark,
@@ -113,15 +140,31 @@ def train_survival_model(
             lambda: concordance(predicted.withColumnRenamed("log_scale", "prediction"), ["split"]).collect(),
             lambda: information_criterion(rows.where(~is_test), [model]).first(),
             lambda: horizon_quality(rows.where(is_test), model).collect(),
-            lambda: write_table(model.to_table(spark), f"{output_dir}/models", "survival"),
+            lambda: survival_store(spark, output_dir).add(model.to_table(spark), training.cleaner),
         ],
     )
     metrics = {
-        "n_train": fit.n,
+        "n_train": fit.n if fit else 0,
         "n_features": len(model.log_scale.weights),
-        "aic": fit.aic,
+        "aic": fit.aic if fit else None,
         **{f"{row.split}_concordance": row.concordance for row in ordering},
         **{f"test_auroc_{row.horizon}d": row.auroc for row in horizons},
     }
-    log_run(spark, output_dir, "survival", {"penalty": penalty, "features": ",".join(features)}, metrics)
+    log_run(spark, output_dir, "survival", parameters | {"version": model.version}, metrics)
     return SurvivalRun(model, predicted, metrics)
+
+
+def predict_with_saved_model(rows: DataFrame, output_dir: str, version: int | None = None) -> DataFrame:
+    """Add ``survival_version``, ``shape``, the median days and each horizon's probability to raw rows.
+
+    The rows are cleaned as those of the stored version, by default the newest, were in training.
+    """
+    stored, cleaner = survival_store(rows.sparkSession, output_dir).load(version)
+    model, kept = WeibullModel.from_row(stored), rows.withColumn("_raw", F.struct("*"))
+    return model.with_log_scale(cleaner.transform(kept) if cleaner else with_numeric_text(kept)).select(
+        "_raw.*",
+        F.lit(model.version).cast("long").alias("survival_version"),
+        F.lit(model.shape).alias("shape"),
+        model.median_days().alias("median_survival_days"),
+        *model.horizon_probabilities(),
+    )

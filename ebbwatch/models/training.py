@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -17,12 +16,13 @@ from ebbwatch.models.calibration import PlattCurve, fit_platt
 from ebbwatch.models.classifier import ChurnClassifier
 from ebbwatch.models.cleaner import Cleaner
 from ebbwatch.models.linear import fit_logistic
+from ebbwatch.models.store import classifier_store, new_version
 from ebbwatch.operators.cleaning import with_labels
 from ebbwatch.operators.metrics import discrimination, scores_by_model, scores_of
 from ebbwatch.operators.ordering import spread
 from ebbwatch.operators.sampling import SEED, with_split
 from ebbwatch.session import concurrently
-from ebbwatch.sources.sinks import log_run, write_table
+from ebbwatch.sources.sinks import log_run
 from ebbwatch.workspace import checkpointed
 
 LABEL_COLUMNS = ("duration_days", "event_observed", *map(label_name, HORIZONS))
@@ -79,8 +79,12 @@ class CalibratedBooster:
         booster = fit_booster(
             training.part("train"), training.features, training.label, "customerid", boosting
         )
-        held_out = booster.with_raw_score(training.part("calibration"))
-        scores = checkpointed(scores_of(held_out, [], "raw_score", training.label))
+        return cls.calibrate(booster, training.part("calibration"), training.label)
+
+    @classmethod
+    def calibrate(cls, booster: Booster, held_out: DataFrame, label: str) -> CalibratedBooster:
+        """Fit the curve on rows that the trees have not seen."""
+        scores = checkpointed(scores_of(booster.with_raw_score(held_out), [], "raw_score", label))
         return cls(booster, fit_platt(scores))
 
     def with_scores(self, cleaned: DataFrame) -> DataFrame:
@@ -99,20 +103,10 @@ class TrainingRun:
     metrics: dict[str, float | None]
 
 
-def model_folder(output_dir: str, horizon: int) -> str:
-    """Where the models of one horizon are stored."""
-    return f"{output_dir}/models/{label_name(horizon)}"
-
-
-def new_version() -> int:
-    """A model version that is higher than those of earlier runs."""
-    return time.time_ns() // 1_000_000
-
-
 def train_classifier(
-    training: TrainingSet, boosting: Boosting, output_dir: str, folds: int = 5
+    training: TrainingSet, boosting: Boosting, output_dir: str, folds: int = 5, version: int | None = None
 ) -> TrainingRun:
-    """Fit, calibrate, cross-validate, store and log the classifier and its baseline.
+    """Fit, calibrate, cross-validate, store and log a new version of the classifier and its baseline.
 
     Cross-validation uses the train rows only and is skipped if ``folds`` is 0.
     """
@@ -122,7 +116,7 @@ def train_classifier(
     def validate() -> dict[str, float | None]:
         if not folds:
             return {}
-        result = cross_validate(train, features, label, "customerid", boosting, folds).first()
+        result = cross_validate(train, label, "customerid", boosting, folds).first()
         return {"cv_auroc_mean": result.cv_mean, "cv_auroc_std": result.cv_std}
 
     fitted, baseline, validation = concurrently(
@@ -133,11 +127,10 @@ def train_classifier(
             validate,
         ],
     )
-    folder = model_folder(output_dir, training.horizon)
-    ensemble = fitted.booster.save(spark, f"{folder}/raw")
-    classifier = ChurnClassifier(new_version(), ensemble, fitted.calibration, baseline)
-    write_table(classifier.to_table(spark), folder, "calibrated")
-    training.cleaner.save(folder)
+    store, version = classifier_store(spark, output_dir, training.horizon), version or new_version()
+    ensemble = fitted.booster.save(spark, f"{store.folder}/raw/{version}")
+    classifier = ChurnClassifier(version, ensemble, fitted.calibration, baseline)
+    store.add(classifier.to_table(spark), training.cleaner)
 
     baseline_score = sigmoid(baseline.predict(training.rows)).alias("baseline_score")
     scores = checkpointed(
@@ -145,8 +138,8 @@ def train_classifier(
             "customerid", label, "split", "raw_score", "churn_score", baseline_score
         )
     )
-    metrics = _split_metrics(scores, label) | validation
-    parameters = {"horizon": training.horizon, "n_features": len(features), **asdict(boosting)}
+    metrics = _split_metrics(scores, label) | validation | {"n_fitted": fitted.booster.n_fitted}
+    parameters = {"version": version, "horizon": training.horizon, "n_features": len(features), **asdict(boosting)}
     log_run(spark, output_dir, f"classifier_{training.horizon}d", parameters, metrics)
     return TrainingRun(fitted, classifier, scores, metrics)
 
@@ -171,11 +164,20 @@ def _split_metrics(scores: DataFrame, label: str) -> dict[str, float | None]:
 
 
 def score_with_saved_model(
-    spark: SparkSession, rows: DataFrame, output_dir: str, horizon: int = DEFAULT_HORIZON
+    rows: DataFrame, output_dir: str, horizon: int = DEFAULT_HORIZON, version: int | None = None
 ) -> DataFrame:
-    """Clean and score raw rows with the models that an earlier run stored in ``output_dir``."""
-    folder = model_folder(output_dir, horizon)
-    classifier = ChurnClassifier.current(spark.read.parquet(f"{folder}/calibrated"))
-    cleaned = Cleaner.load(spark, folder).transform(rows)
-    baseline_score = sigmoid(classifier.baseline.predict(cleaned))
-    return classifier.with_scores(cleaned).withColumn("baseline_score", baseline_score)
+    """Set ``classifier_version`` and the three scores of raw rows, from a version that training stored.
+
+    The default is the newest. The rows are cleaned as that version's were, for scoring only.
+    """
+    stored, cleaner = classifier_store(rows.sparkSession, output_dir, horizon).load(version)
+    classifier = ChurnClassifier.from_row(stored)
+    kept = rows.drop("raw_score", "churn_score", "baseline_score").withColumn("_raw", F.struct("*"))
+    cleaned = cleaner.transform(kept) if cleaner else kept
+    return classifier.with_scores(cleaned).select(
+        "_raw.*",
+        F.lit(classifier.version).cast("long").alias("classifier_version"),
+        "raw_score",
+        "churn_score",
+        sigmoid(classifier.baseline.predict(cleaned)).alias("baseline_score"),
+    )

@@ -17,7 +17,7 @@ FLAG_COLUMNS = (
     "asl_flag", "refurb_new", "creditcd", "mailorder", "webcap", "truck", "rv", "ownrent", "forgntvl",
 )
 LABEL_COLUMNS = ("area", "prizm_social_one", "crclscod")
-ONE_HOT_COLUMNS = ("hnd_webcap", "marital", "occup", "dwlltype", "ethnic")
+ONE_HOT_COLUMNS = ("marital", "occup", "dwlltype")
 ENCODED_COLUMNS = FLAG_COLUMNS + LABEL_COLUMNS + ONE_HOT_COLUMNS
 
 MAX_ONE_HOT_VALUES = 8
@@ -76,11 +76,13 @@ def build_codebook(snapshot: DataFrame) -> DataFrame:
 
 
 def encode(rows: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Replace the codebook's text columns by numbers. Null and unseen values give 0, or -1 as a label."""
+    """Replace the codebook's text columns by numbers. Null, absent and unseen values give 0, or -1 as a label."""
     marks = codebook.where((F.col("encoding") != "label") & (F.col("code") == 1))
     ranked_columns = codebook.where((F.col("encoding") == "label") & (F.col("code") == 0))
     # At most eight rows per encoded column, however many values the columns have.
     entries = sorted(marks.union(ranked_columns).collect())
+    absent = sorted({entry.column_name for entry in entries} - set(rows.columns))
+    rows = rows.withColumns({name: F.lit(None).cast("string") for name in absent})
 
     encoded = {}
     for entry in entries:

@@ -76,6 +76,13 @@ def sample_per_group(
     )
 
 
+def sample_per_class(rows: DataFrame, label: str, row_id: str, sizes: Sequence[int], seed: int = SEED) -> DataFrame:
+    """A uniform sample of at most ``sizes[0]`` negatives and ``sizes[1]`` positives."""
+    drawn = draw(row_id, "class sample", seed)
+    bordered = _with_borders(rows, label, drawn, [F.least(F.col("n"), F.lit(list(sizes))[F.col(label)])])
+    return bordered.where(drawn <= F.col("_borders")[0]).select(*rows.columns)
+
+
 def with_shuffled_index(rows: DataFrame, row_id: str, name: str, seed: int = SEED) -> DataFrame:
     """Number all rows from 0 without gaps, in a pseudo-random order."""
     drawn = rows.withColumns({"_draw": draw(row_id, "index", seed), "_row": F.lit(1)})

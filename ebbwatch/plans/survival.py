@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.features import candidate_features
+from ebbwatch.models.newton import NoMaximumError
+from ebbwatch.models.store import survival_store
 from ebbwatch.models.survival import (
     WeibullModel,
     horizon_quality,
@@ -17,19 +23,46 @@ from ebbwatch.models.survival import (
 from ebbwatch.models.survival_fit import PENALTY, fit_weibull, survival_features, train_survival_model
 from ebbwatch.operators.cleaning import with_numeric_text
 from ebbwatch.operators.concordance import concordance
-from ebbwatch.operators.joins import local_table
-from ebbwatch.plans.inputs import read_labelled_subscribers
-from ebbwatch.sources.sinks import write_table
+from ebbwatch.operators.joins import local_table, pinned
+from ebbwatch.operators.outcomes import exposure_intervals
+from ebbwatch.plans.inputs import read_cohorts, read_labelled_subscribers
+from ebbwatch.sources.sinks import log_run, write_report
 from ebbwatch.sources.tables import read_subscribers, read_table
-from ebbwatch.workspace import new_folder
+from ebbwatch.workspace import checkpointed, new_folder
+
+# The billed inputs of a scoring that the time-varying model reads.
+TIME_VARYING_FEATURES = (
+    "months", "revenue", "mou", "eqpdays", "custcare", "overage", "changem", "dropvce", "income", "uniqsubs",
+)
 
 
 def _current_model(spark: SparkSession, data_dir: str) -> WeibullModel:
     return WeibullModel.current(read_table(spark, data_dir, "survival_models"))
 
 
-def _all_models(spark: SparkSession, data_dir: str) -> list[WeibullModel]:
-    return WeibullModel.all_versions(read_table(spark, data_dir, "survival_models"))
+def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_numeric_text(read_subscribers(spark, data_dir))
+
+
+def _labelled_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_numeric_text(read_labelled_subscribers(spark, data_dir))
+
+
+def _of_all_models(spark: SparkSession, data_dir: str, measure: Callable[[list[WeibullModel]], DataFrame]) -> DataFrame:
+    chunks = WeibullModel.in_chunks(read_table(spark, data_dir, "survival_models"))
+    return reduce(lambda so_far, more: pinned(so_far).union(more), map(measure, chunks))
+
+
+def _fit_and_log(rows: DataFrame, features: Sequence[str], penalty: float, folder: str, name: str) -> WeibullModel | None:
+    """The model at the likelihood's maximum; without one, the run log and a warning say why."""
+    try:
+        model = fit_weibull(rows, features, penalty)
+    except NoMaximumError as reason:
+        logging.getLogger(__name__).warning("The Weibull model has no finite maximum: %s", reason)
+        log_run(rows.sparkSession, folder, name, {"penalty": penalty, "no_maximum_because": reason}, {})
+        return None
+    log_run(rows.sparkSession, folder, name, {"penalty": penalty, "version": model.version}, {"shape": model.shape})
+    return model
 
 
 def survival_model_run(
@@ -37,7 +70,7 @@ def survival_model_run(
 ) -> DataFrame:
     """Fit a Weibull model on training customers, and predict every horizon for all subscribers.
 
-    The model goes to ``models/survival``. Concordance, AIC and the held-out
+    The model is a new version in ``models/survival``. Concordance, AIC and the held-out
     AUROC per horizon go to the run log.
     """
     folder = output_dir or new_folder(spark, "survival")
@@ -58,16 +91,14 @@ def weibull_aft_fit(
 ) -> DataFrame:
     """Fit the penalised Weibull model on all subscribers and give each one's scale and median.
 
-    The coefficients go to the model table ``models/survival``. The result is
-    empty if nobody has churned.
+    The coefficients are a new version in the model table ``models/survival``. If nobody has
+    churned or the likelihood has no finite maximum, the result is empty and the run log says so.
     """
-    labelled = with_numeric_text(read_labelled_subscribers(spark, data_dir))
-    if labelled.where("event_observed = 1").isEmpty():
-        schema = "customerid bigint, scale double, shape double, median_survival_days double"
-        return local_table(spark, [], schema)
-    model = fit_weibull(labelled, survival_features(candidate_features(labelled)), penalty)
-    folder = output_dir or new_folder(spark, "weibull")
-    write_table(model.to_table(spark), f"{folder}/models", "survival")
+    labelled, folder = _labelled_subscribers(spark, data_dir), output_dir or new_folder(spark, "weibull")
+    model = _fit_and_log(labelled, survival_features(candidate_features(labelled)), penalty, folder, "weibull")
+    if model is None:
+        return local_table(spark, [], "customerid bigint, scale double, shape double, median_survival_days double")
+    survival_store(spark, folder).add(model.to_table(spark))
     return model.with_log_scale(labelled).select(
         "customerid",
         F.exp("log_scale").alias("scale"),
@@ -76,36 +107,66 @@ def weibull_aft_fit(
     )
 
 
+def time_varying_survival_fit(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
+    """Fit a Weibull model whose features change with every scoring of a customer.
+
+    Each scoring opens an interval at risk that ends with the next one, the customer's departure or
+    the end of the log. Returns the intervals with their scale, and writes the CSV report
+    ``hazard_ratios``. Without a finite maximum the result is empty and the run log says so.
+    """
+    folder = output_dir or new_folder(spark, "time-varying")
+    scored = read_cohorts(spark, data_dir).select("score_id", "customerid", "scored_at", *TIME_VARYING_FEATURES)
+    intervals = checkpointed(exposure_intervals(scored, read_table(spark, data_dir, "churn_notices")))
+    at_risk = intervals.withColumnRenamed("stop_day", "duration_days")
+    model = _fit_and_log(at_risk, TIME_VARYING_FEATURES, penalty, folder, "time_varying_weibull")
+    columns = "score_id", "customerid", "start_day", "stop_day", "event_observed"
+    if model is None:
+        return intervals.limit(0).selectExpr(*columns, "double(NULL) AS scale", "double(NULL) AS shape")
+    write_report(model.coefficients(spark), folder, "hazard_ratios")
+    scale, shape = F.exp("log_scale").alias("scale"), F.lit(model.shape).alias("shape")
+    return model.with_log_scale(intervals).select(*columns, scale, shape)
+
+
 def survival_horizon_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every subscriber's churn probability at each horizon and their median remaining days."""
     model = _current_model(spark, data_dir)
-    return model.with_log_scale(read_subscribers(spark, data_dir)).select(
+    return model.with_log_scale(_subscribers(spark, data_dir)).select(
         "customerid", *model.horizon_probabilities(), model.median_days().alias("median_survival_days")
     )
 
 
 def survival_model_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored survival models by censored likelihood and information criterion."""
-    return information_criterion(read_labelled_subscribers(spark, data_dir), _all_models(spark, data_dir))
+    return _of_all_models(spark, data_dir, partial(information_criterion, _labelled_subscribers(spark, data_dir)))
 
 
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each stored survival model orders all subscribers by time to churn."""
-    labelled = read_labelled_subscribers(spark, data_dir)
-    predictions = under_each_model(labelled, _all_models(spark, data_dir))
-    measured = concordance(predictions.withColumnRenamed("log_scale", "prediction"), ["model_version"])
+    """Measure how well each stored survival model orders all subscribers by time to churn.
+
+    ``comparable_pairs`` is null if it exceeds a 64-bit integer; the concordance is right even then.
+    """
+    labelled = _labelled_subscribers(spark, data_dir)
+
+    def measure(models: list[WeibullModel]) -> DataFrame:
+        predictions = under_each_model(labelled, models).withColumnRenamed("log_scale", "prediction")
+        return concordance(predictions, ["model_version"]).withColumn("is_measured", F.lit(True))
+
     versions = read_table(spark, data_dir, "survival_models").select("model_version")
-    return versions.join(measured, "model_version", "left").fillna({"comparable_pairs": 0})
+    return versions.join(_of_all_models(spark, data_dir, measure), "model_version", "left").selectExpr(
+        "model_version", "if(is_measured, comparable_pairs, 0) AS comparable_pairs", "concordance"
+    )
 
 
 def survival_horizon_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the current survival model's churn probabilities against the outcomes per horizon."""
-    return horizon_quality(read_labelled_subscribers(spark, data_dir), _current_model(spark, data_dir))
+    return horizon_quality(_labelled_subscribers(spark, data_dir), _current_model(spark, data_dir))
 
 
 def risk_tertile_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give two years of mean survival and hazard for high, medium and low risk subscribers."""
-    return tertile_curves(read_subscribers(spark, data_dir), _current_model(spark, data_dir))
+    return tertile_curves(_subscribers(spark, data_dir), _current_model(spark, data_dir))
 
 
 def survival_what_if(
@@ -120,4 +181,4 @@ def survival_what_if(
     ``profile_a`` and ``profile_b`` override single values of the two customers.
     """
     model = _current_model(spark, data_dir)
-    return what_if_curves(read_subscribers(spark, data_dir), model, profile_a, profile_b)
+    return what_if_curves(_subscribers(spark, data_dir), model, profile_a, profile_b)

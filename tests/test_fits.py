@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ebbwatch.definitions import sql_definitions
 from ebbwatch.functions.features import select_features
 from ebbwatch.models.survival import WeibullModel
 from ebbwatch.models.survival_fit import PREFERRED_FEATURES, fit_weibull, survival_features
@@ -12,7 +13,7 @@ from ebbwatch.operators.joins import local_table
 from ebbwatch.plans import survival, training
 from ebbwatch.plans.inputs import read_labelled_subscribers
 from ebbwatch.sources.sinks import read_run_log
-from tests.support import with_column, write_tables
+from tests.support import assert_same_rows, run_sql, with_column, write_tables
 
 
 def newton_logistic(inputs, labels, weights):
@@ -111,10 +112,80 @@ def test_unpenalised_weibull_fit_recovers_known_parameters(spark):
     assert found == pytest.approx((1.5, 6, 0.4), abs=0.03)
 
 
-def test_weibull_fit_stays_finite_on_a_single_event(spark):
-    rows = local_table(spark, [(1.0, 40, 1)], "x double, duration_days int, event_observed int")
-    model = fit_weibull(rows, ["x"])
-    assert (model.shape, np.exp(model.log_scale.intercept)) == pytest.approx((50, 40))
+def test_a_steep_likelihood_is_followed_to_its_maximum(spark):
+    days = np.random.default_rng(0).integers(720, 731, 1_000)
+    rows = pd.DataFrame({"x": 1.0, "duration_days": [*days, *[730] * 3_000], "event_observed": [1] * 1_000 + [0] * 3_000})
+    shape = fit_weibull(spark.createDataFrame(rows), ["x"]).shape
+    relative = np.log(rows.duration_days / 730)
+    assert shape > 100
+    assert 1 / shape == pytest.approx(np.average(relative, weights=np.exp(shape * relative)) - relative[:1_000].mean())
+
+
+def test_a_likelihood_without_maximum_is_reported(spark, awkward, tmp_path):
+    alike = with_column(awkward["subscribers"][:3], "days_to_churn", [40] * 3)
+    assert survival.weibull_aft_fit(spark, write_tables(tmp_path, subscribers=alike), output_dir=str(tmp_path)).count() == 0
+    assert "without end" in read_run_log(spark, str(tmp_path)).first().parameters["no_maximum_because"]
+
+
+def test_a_run_without_training_events_still_predicts_for_everybody(spark, awkward, tmp_path):
+    one_churner = with_column(awkward["subscribers"], "days_to_churn", [40] + [None] * 300)
+    rows = survival.survival_model_run(spark, write_tables(tmp_path, subscribers=one_churner), output_dir=str(tmp_path))
+    assert rows.where("shape = 1 AND churn_prob_180d BETWEEN 1e-9 AND 0.01").count() == 301
+    assert read_run_log(spark, str(tmp_path)).first().parameters["constant_hazard_because"] == "No event was observed"
+
+
+def test_a_fitted_model_table_serves_the_jobs_that_read_one(spark, awkward, tmp_path):
+    data_dir = write_tables(tmp_path, subscribers=awkward["subscribers"])
+    fitted = survival.weibull_aft_fit(spark, data_dir, output_dir=data_dir)
+    (tmp_path / "survival_models").symlink_to(tmp_path / "models" / "survival")
+    predicted = survival.survival_horizon_probabilities(spark, data_dir)
+    assert_same_rows(*(rows.select("customerid", "median_survival_days").toArrow() for rows in (predicted, fitted)))
+    assert survival.concordance_index(spark, data_dir).first().concordance > 0.5
+
+
+def test_time_varying_fit_uses_the_right_intervals_and_is_at_the_maximum(spark, awkward, awkward_dir, tmp_path, as_if_large):
+    scored = awkward["scored_cohorts"].to_pandas().sort_values(["scored_at", "score_id"]).set_index("score_id")
+    notices = awkward["churn_notices"].to_pandas().sort_values(["reported_at", "notice_id"])
+    left_at = notices.drop_duplicates("customerid", keep="last").set_index("customerid").churned_at.dropna()
+    expected = {}
+    for customer, times in scored.groupby("customerid").scored_at:
+        for score_id, opened, following in zip(times.index, times, [*times.iloc[1:], scored.scored_at.max()], strict=True):
+            closed = min(following, left_at.get(customer, following))
+            if closed > opened:
+                days = [(instant - times.iloc[0]) / pd.Timedelta(days=1) for instant in (opened, closed)]
+                expected[score_id] = (*days, closed == left_at.get(customer))
+    found = survival.time_varying_survival_fit(spark, awkward_dir, output_dir=str(tmp_path)).toPandas().set_index("score_id")
+    assert sorted(found.index) == sorted(expected)
+    np.testing.assert_allclose(found[["start_day", "stop_day", "event_observed"]], [expected[i] for i in found.index])
+
+    terms = pd.read_csv(next((tmp_path / "hazard_ratios").glob("*.csv")), float_precision="round_trip")
+    assert set(terms.feature) == set(survival.TIME_VARYING_FEATURES) - {"changem", "uniqsubs"}
+    np.testing.assert_allclose(terms.hazard_ratio, np.exp(-terms["shape"] * terms.weight))
+    inputs = scored.loc[found.index, terms.feature].fillna(0).to_numpy()
+    deviations = inputs.std(axis=0, ddof=1)
+
+    def objective(parameters):
+        shape, scale = parameters[0], np.exp(parameters[1] + inputs / deviations @ parameters[2:])
+        start, stop = found.start_day / scale, found.stop_day / scale
+        of_events = found.event_observed * (np.log(shape / scale) + (shape - 1) * np.log(stop))
+        return (start**shape - stop**shape + of_events).mean() - 0.05 * (parameters[2:] ** 2).sum()
+
+    best = np.array([found["shape"].iloc[0], terms.intercept[0], *(terms.weight * deviations)])
+    assert all(abs(objective(best + nudge) - objective(best - nudge)) < 2e-12 for nudge in 1e-5 * np.eye(len(best)))
+    np.testing.assert_allclose(found.scale, np.exp(terms.intercept[0] + inputs @ terms.weight))
+
+
+def test_any_number_of_models_is_compared(spark, awkward, tmp_path):
+    models = with_column(awkward["survival_models"].take([1] * 1_000 + [0]), "model_version", range(1_001))
+    data_dir = write_tables(tmp_path, subscribers=awkward["subscribers"][:20], survival_models=models)
+    expected = run_sql(sql_definitions()["survival_model_aic"], data_dir)
+    assert_same_rows(survival.survival_model_aic(spark, data_dir).toArrow(), expected)
+
+
+def test_a_pair_count_beyond_64_bits_is_null_rather_than_zero(spark, awkward_dir, monkeypatch):
+    counts = local_table(spark, [(5, 4 * 10**9, 5 * 10**9, 1.5e19)], "model_version long, positives long, negatives long, wins double")
+    monkeypatch.setattr("ebbwatch.operators.concordance.pair_wins", lambda sides, keys: counts)
+    assert sorted(survival.concordance_index(spark, awkward_dir).collect()) == [(1, 0, None), (2, 0, None), (5, None, 0.75)]
 
 
 def test_survival_features_are_filled_up_in_order():
