@@ -17,7 +17,7 @@ from ebbwatch.operators.joins import pinned
 from ebbwatch.operators.metrics import scores_by_model
 from ebbwatch.operators.monitoring import REPORT_COLUMNS, SCORE, RetrainRules, assess_cohorts, trigger_summary
 from ebbwatch.operators.thresholds import evaluate
-from ebbwatch.plans.inputs import read_cohorts
+from ebbwatch.plans.inputs import LABEL, read_cohorts
 from ebbwatch.session import concurrently
 from ebbwatch.sources.sinks import log_run, write_report, write_table
 from ebbwatch.sources.tables import read_subscribers
@@ -26,12 +26,16 @@ from ebbwatch.workspace import new_folder
 
 @dataclass(frozen=True)
 class FreshModels:
-    """Newly trained models, and all cohorts scored by the new classifier."""
+    """Newly trained models, and all cohorts scored by the new classifier.
+
+    The cohorts are judged by ``label``: that of the training horizon if they have it, else the 90-day one.
+    """
 
     training: TrainingSet
     run: TrainingRun
     survival: SurvivalRun | None
     cohorts: DataFrame
+    label: str
 
     @classmethod
     def train(
@@ -51,20 +55,19 @@ class FreshModels:
         training = TrainingSet.build(narrowed, horizon, boosting.seed)
 
         def fit_survival() -> SurvivalRun | None:
-            if not with_survival or training.part("train").where("event_observed = 1").isEmpty():
-                return None
-            return train_survival_model(snapshot, folder, horizon, boosting.seed)
+            return train_survival_model(snapshot, folder, horizon, boosting.seed) if with_survival else None
 
         run, survival = concurrently(
             snapshot.sparkSession, [lambda: train_classifier(training, boosting, folder, folds), fit_survival]
         )
-        if training.label not in cohorts.columns:
-            cohorts = cohorts.withColumn(training.label, F.lit(None).cast("int"))
+        label = training.label if training.label in cohorts.columns else LABEL
+        if label not in cohorts.columns:
+            cohorts = cohorts.withColumn(label, F.lit(None).cast("int"))
         # The model reads completed inputs, but the monitor must see them as they were billed.
-        billed = F.struct("score_id", "customerid", "cohort", *shared, training.label).alias("billed")
+        billed = F.struct("score_id", "customerid", "cohort", *shared, label).alias("billed")
         rescored = run.fitted.with_scores(training.cleaner.transform(cohorts.select(billed, *shared)))
         stored = write_table(rescored.select("billed.*", SCORE), folder, "rescored_cohorts", ["cohort"])
-        return cls(training, run, survival, stored)
+        return cls(training, run, survival, stored, label)
 
     def test_scores(self, *models: str) -> DataFrame:
         """The held-out subscribers' scores, laid out for the metrics with the key ``model``."""
@@ -94,14 +97,13 @@ def churn_analysis_run(
     folder = output_dir or new_folder(spark, "analysis")
     snapshot, cohorts = read_subscribers(spark, data_dir), read_cohorts(spark, data_dir)
     models = FreshModels.train(snapshot, cohorts, folder, horizon, boosting, folds, not skip_survival)
-    label = models.training.label
 
     def monitor() -> DataFrame:
-        report = assess_cohorts(models.cohorts, rules, label).select(*REPORT_COLUMNS)
+        report = assess_cohorts(models.cohorts, rules, models.label).select(*REPORT_COLUMNS)
         return write_report(report, folder, "monitoring_report")
 
     def price_cohorts() -> None:
-        write_report(cohort_impact(models.cohorts, prices, label), folder, "business_impact")
+        write_report(cohort_impact(models.cohorts, prices, models.label), folder, "business_impact")
 
     def price_test_rows() -> None:
         priced = pinned(priced_thresholds(models.test_scores(SCORE), ["model"], prices))
@@ -113,6 +115,6 @@ def churn_analysis_run(
         write_report(evaluation, folder, "model_evaluation")
 
     report, *_ = concurrently(spark, [monitor, price_cohorts, price_test_rows, evaluate_test_rows])
-    parameters = {"horizon": horizon, **asdict(rules), **asdict(prices)}
+    parameters = {"horizon": horizon, "monitored_label": models.label, **asdict(rules), **asdict(prices)}
     log_run(spark, folder, "analysis", parameters, trigger_summary(report).first().asDict())
     return report

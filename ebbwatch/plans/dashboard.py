@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.calendar import is_reference
 from ebbwatch.functions.labels import DEFAULT_HORIZON
 from ebbwatch.models.boosting import Boosting
-from ebbwatch.models.explanations import explain_riskiest, shapley_importance
+from ebbwatch.models.explanations import explain_ranked, shapley_importance
 from ebbwatch.models.survival import horizon_quality, tertile_curves, what_if_curves
 from ebbwatch.operators import business, customers, exploration, metrics, monitoring
 from ebbwatch.operators.business import PLANNED_BUDGET, Prices
@@ -51,7 +51,7 @@ def _money_view(
 ) -> Tables:
     held_out = models.test_scores(SCORE)
     priced = pinned(business.priced_thresholds(held_out, _MODEL, prices))
-    impact = pinned(business.cohort_impact(models.cohorts, prices, models.training.label))
+    impact = pinned(business.cohort_impact(models.cohorts, prices, models.label, assessed))
     return {
         "impact_summary": partial(business.impact_report, priced, _MODEL),
         "threshold_sweep": partial(business.sweep_table, priced, _MODEL),
@@ -67,11 +67,13 @@ def _money_view(
 
 def _customer_view(models: FreshModels) -> Tables:
     reference = models.cohorts.where(is_reference())
+    # The model scored completed inputs, so those are what it must explain.
+    as_scored = models.training.cleaner.transform(customers.riskiest(reference))
     return {
         "watch_list": partial(customers.watch_list, reference),
-        "explanations": partial(explain_riskiest, reference, models.run.classifier.ensemble),
+        "explanations": partial(explain_ranked, as_scored, models.run.classifier.ensemble),
         "population_percentiles": partial(customers.population_percentiles, reference),
-        "risk_bands": partial(customers.band_outcomes, models.cohorts, models.training.label),
+        "risk_bands": partial(customers.band_outcomes, models.cohorts, models.label),
     }
 
 
@@ -84,7 +86,7 @@ def _survival_view(models: FreshModels) -> Tables:
         "what_if_curves": partial(what_if_curves, rows, model),
         "tertile_curves": partial(tertile_curves, held_out, model),
         "horizon_quality": partial(horizon_quality, held_out, model),
-        "coefficients": lambda: model.to_table(rows.sparkSession).select(F.inline("terms")),
+        "coefficients": partial(model.coefficients, rows.sparkSession),
     }
 
 
@@ -136,7 +138,7 @@ def dashboard_tables_refresh(
     folder = output_dir or new_folder(spark, "dashboard")
     snapshot = read_subscribers(spark, data_dir)
     models = FreshModels.train(snapshot, read_cohorts(spark, data_dir), folder, horizon, boosting, folds)
-    assessed = pinned(monitoring.assess_cohorts(models.cohorts, rules, models.training.label))
+    assessed = pinned(monitoring.assess_cohorts(models.cohorts, rules, models.label))
     views = {
         "drift": _drift_view(models, assessed, rules),
         "money": _money_view(models, assessed, prices, planned_budget),
