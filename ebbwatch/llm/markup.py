@@ -24,9 +24,10 @@ _IMPLIED_ENDS = {
 # Tags, and words of classes, ids and roles, by which authors mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer form header masthead menu nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright foot footer form header login masthead menu nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
+    "subscribe topbar".split()
 )
 
 _UNSEEN = "script|style|title|noscript|template|textarea|select|button|iframe|svg"
@@ -68,7 +69,7 @@ class Page:
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._fragments: list[str] = []
         self._in_link = False
-        first, *rest = _MARKUP.split((source or "").removeprefix("﻿"))
+        first, *rest = _MARKUP.split((source or "").removeprefix("\ufeff"))
         self._text(first)
         for closing, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
             if tag:
@@ -77,6 +78,13 @@ class Page:
                 self._text(text)
         self._end_block()
 
+    def path_up(self, number: int) -> list[int]:
+        """A node and all above it, ending with the root."""
+        path = [number]
+        while path[-1]:
+            path.append(self.nodes[path[-1]].parent)
+        return path
+
     def _text(self, text: str) -> None:
         self._fragments.append(html.unescape(text))
         if self._in_link:

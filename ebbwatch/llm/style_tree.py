@@ -5,8 +5,9 @@ whose content and presentation repeat from page to page is template; one where t
 important. The trees of all hosts are one table, built by aggregations over hashes, so a host of
 any size is spread over the cluster. Each page then fetches only the nodes that it has itself.
 
-Repetition cannot expose reader comments, or anything on a host with one page. There the markup's
-own names for its furniture, and the share of link text, lower a branch's importance as well.
+Repetition cannot expose reader comments, or anything on a host with one page. So the markup's own
+names for its furniture, and the share of link text, lower a branch's importance as well, and what
+lies outside the element that holds title and text together is no part of the article.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ _OUTLINE = "array<struct<node: long, style: long, blocks: array<struct<block: in
 _PRESENTATION_WEIGHT = 0.3
 # A node on fewer of its parent's pages is no part of the template, even if those pages are copies.
 _LEAST_TEMPLATE_SHARE = 0.1
+# Repeated text keeps some claim to be the anchor, or a date line would outrank the article of a near copy.
+_LEAST_WORTH = 0.1
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class Pruning:
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """The nodes on two or more different pages of a host: ``node``, ``pages``, ``presentation`` and ``content``.
+    """The nodes on two or more different pages of a host, with their ``pages``, ``mean_chars`` and two importances.
 
     Both importances lie between 0 and 1, and logarithms are to the base ``pages``. ``presentation`` is
     the entropy of the node's layouts. ``content`` is 1 minus the mean entropy with which its blocks
@@ -63,7 +66,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     outlines = _outlines(pages)
     placed = outlines.select("page", F.posexplode("nodes.node").alias("number", "node"))
     rated = placed.join(stored(_merge(outlines), "style-tree"), "node").groupBy("page").agg(
-        F.collect_set(F.struct("number", "pages", "presentation", "content")).alias("ratings")
+        F.collect_set(F.struct("number", "pages", "mean_chars", "presentation", "content")).alias("ratings")
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +86,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
         compressed("html").alias("html"),
     )
     layout = StructType([rows.schema["row"]]).add("text", StringType())
-    extracted = rows.join(rated, "page", "left").mapInArrow(extract, layout)
+    extracted = rows.join(stored(rated, "ratings"), "page", "left").mapInArrow(extract, layout)
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -122,10 +125,13 @@ def _merge(outlines: DataFrame) -> DataFrame:
     layouts = styles.groupBy("node").agg(F.sum(n).alias("pages"), (F.sum(n * F.log(n)) / F.sum(n)).alias("same_style"))
     blocks = nodes.select("node", F.inline("blocks")).groupBy("node", "block")
     repeats = blocks.agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    contents = repeats.groupBy("node").agg((F.sum(F.col("chars") * F.log(n)) / F.sum("chars")).alias("same_text"))
+    contents = repeats.groupBy("node").agg(
+        F.sum("chars").alias("chars"), (F.sum(F.col("chars") * F.log(n)) / F.sum("chars")).alias("same_text")
+    )
     return layouts.where("pages > 1").join(contents, "node", "left").select(
         "node",
         "pages",
+        (F.coalesce("chars", F.lit(0)) / F.col("pages")).alias("mean_chars"),
         F.round(1 - F.col("same_style") / F.log("pages"), 6).alias("presentation"),
         F.round(1 - F.coalesce("same_text", F.lit(0.0)) / F.log("pages"), 6).alias("content"),
     )
@@ -134,8 +140,8 @@ def _merge(outlines: DataFrame) -> DataFrame:
 def _main_text(page: Page, ratings: Mapping[int, dict], pruning: Pruning) -> str:
     """Map a page onto its site's tree and keep what hangs on important branches.
 
-    The node with the most informative text anchors the page, and no branch that holds it is cut.
-    If even that text repeats, the page is a near copy, and repetition says nothing about its parts.
+    The node that usually holds the most informative text anchors the page, and no branch above it is
+    cut. If even that text repeats, the page is a near copy, and repetition says nothing about its parts.
     """
     nodes = page.nodes
     ratings = {
@@ -145,24 +151,37 @@ def _main_text(page: Page, ratings: Mapping[int, dict], pruning: Pruning) -> str
     }
     furniture = _furniture(page) if pruning.trust_markup else [False] * len(nodes)
     worth = _own_importance(page, ratings, furniture)
-    candidates = [number for number, node in enumerate(nodes) if node.chars > node.link_chars and not furniture[number]]
+
+    def claim(number: int) -> tuple[bool, float]:
+        chars = ratings[number]["mean_chars"] if number in ratings else nodes[number].chars
+        return pruning.trust_markup and nodes[number].in_article, chars * max(worth[number], _LEAST_WORTH)
+
+    candidates = [i for i, node in enumerate(nodes) if node.chars > node.link_chars and not furniture[i]]
     if not candidates:
         return ""
-    anchor = max(candidates, key=lambda i: (pruning.trust_markup and nodes[i].in_article, nodes[i].chars * (worth[i] + 1e-3)))
+    anchor = max(candidates, key=claim)
     if anchor in ratings and ratings[anchor]["content"] < pruning.threshold:
         ratings, worth = {}, _own_importance(page, {}, furniture)
+    important = {number for number, own in enumerate(worth) if own >= pruning.threshold}
 
-    spine = [anchor]
-    while nodes[spine[-1]].parent >= 0 and not (pruning.trust_markup and nodes[spine[-1]].is_article):
-        spine.append(nodes[spine[-1]].parent)
-    standing = set(spine)
+    standing = set(_article_spine(page, anchor, important) if pruning.trust_markup else page.path_up(anchor))
     for number, importance in enumerate(_branch_importance(page, ratings, worth, furniture)):
         if nodes[number].parent in standing and importance >= pruning.threshold:
             standing.add(number)
-    kept = {number for number in standing if worth[number] >= pruning.threshold} | {anchor}
+    kept = standing & important | {anchor}
     return "\n".join(text for number, text in page.blocks if number in kept)
 
 
+def _article_spine(page: Page, anchor: int, important: set[int]) -> list[int]:
+    """The nodes from the anchor up to the marked article, or else to the first that also holds the title."""
+    spine = page.path_up(anchor)
+    if page.nodes[anchor].in_article:
+        tops = {number for number in spine if page.nodes[number].is_article}
+    else:
+        tops = set(page.path_up(min((number for number in important if page.nodes[number].has_title), default=0)))
+    return spine[: spine.index(max(tops.intersection(spine))) + 1]
+
+
 def _furniture(page: Page) -> list[bool]:
     """Which nodes lie in marked furniture. A name such as ``has-sidebar`` on the page's wrapper marks nothing."""
     nodes = page.nodes

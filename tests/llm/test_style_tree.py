@@ -33,6 +33,16 @@ def test_repetition_alone_exposes_a_template_with_meaningless_names(spark):
     assert all("Tell your friends" in text for text in apart)
 
 
+def test_unmarked_comments_stay_out_even_where_one_is_longer_than_the_article(spark):
+    articles = [prose(5 if seed == 0 else 90, seed) for seed in range(8)]
+    sources = [
+        f"<table><tr><td>{prose(9, 99)}<td><div><h1>No. {seed}</h1><div><p>{article}</div></div>"
+        f"<div><div>{prose(30, -seed - 1)}</div><div>{prose(8, -seed - 50)}</div></div></table>"
+        for seed, article in enumerate(articles)
+    ]
+    assert main_texts(pages(spark, sources)) == [f"No. {seed}\n{article}" for seed, article in enumerate(articles)]
+
+
 def test_importances_are_the_entropies_of_layouts_and_blocks(spark):
     sources = ["<p>aa</p>", "<p>aa</p><hr>", "<p>bb</p>", "<p>cc</p>", "<p>cc</p>"]
     (root,) = site_style_tree(pages(spark, sources)).collect()
