@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import content_key, stored
-from ebbwatch.operators.joins import join_summary, local_table
+from ebbwatch.operators.joins import join_salted, join_summary, local_table
 from ebbwatch.operators.ordering import running_totals, with_hash_range, with_sorted_range, with_value_range
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, mix: Mix, *, offset_column: str | None = None)
     *_, schedule = _scheduled(docs, mix)
     rows = docs.select(content_key("*").alias("key"), F.struct("*").alias("content")).dropDuplicates(["key"])
     row = F.col("content").withField(offset_column, F.col("offset")) if offset_column else F.col("content")
-    return rows.join(schedule, "key").select(row.alias("content")).select("content.*")
+    return join_salted(stored(schedule, "schedule"), rows, ["key"]).select(row.alias("content")).select("content.*")
 
 
 def _scheduled(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -60,8 +60,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout:
         for number, content in enumerate(_file_contents(batches, codec, layout)):
             yield pa.RecordBatch.from_pylist([{"number": number, **_write_file(content, folder, layout)}])
 
-    order = F.asc_nulls_last("doc_id"), "tie"
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+    # Identical rows are interchangeable, so their input partition may divide them among tasks.
+    ties = F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin")
+    rows, order = docs.select(F.col("doc_id").cast("long"), "text", *ties), (F.asc_nulls_last("doc_id"), "tie", "origin")
     written = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _FILE_ENTRY)
     files = stored(written.withColumn(RANGE, F.spark_partition_id()), "token-files")
     running_totals(files, [], "number", ["n_tokens", "n_sequences"]).select(
@@ -138,7 +139,8 @@ def _file_contents(batches: Iterator[pa.RecordBatch], codec: BytePairCodec, layo
         bounds = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy().astype(codec.id_type), bounds[1:], layout.end_id)
         closed = texts.lists(ids, bounds + np.arange(len(bounds)))
-        held.append(pa.record_batch({"doc_id": batch["doc_id"].to_pylist(), "ids": closed}, _content(closed.type)))
+        # The ids are copied, since a view would keep the batch's texts in memory.
+        held.append(pa.record_batch({"doc_id": pa.array(batch["doc_id"].to_pylist(), pa.int64()), "ids": closed}))
         n_tokens += len(ids)
         if n_tokens >= layout.tokens_per_file:
             yield pa.Table.from_batches(held)
@@ -147,10 +149,6 @@ def _file_contents(batches: Iterator[pa.RecordBatch], codec: BytePairCodec, layo
         yield pa.Table.from_batches(held)
 
 
-def _content(ids: pa.DataType) -> pa.Schema:
-    return pa.schema({"doc_id": pa.int64(), "ids": ids})
-
-
 def _sequences(content: pa.Table, layout: Layout) -> pa.RecordBatch:
     width = layout.sequence_length
     lengths = np.concatenate([chunk.value_lengths() for chunk in content["ids"].chunks], dtype=np.int64)
