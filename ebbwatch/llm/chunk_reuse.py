@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from ebbwatch.llm import texts
 from ebbwatch.llm.byte_pairs import BytePairCodec, word_ends
@@ -72,9 +72,12 @@ class Chunks:
         return texts.lists(mended.values, mended.offsets.to_numpy()[np.searchsorted(stretches, self.text_bounds)])
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, *, chunk_bytes: int = 1_024) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, *, decode: bool = False, chunk_bytes: int = 1_024
+) -> DataFrame:
     """Replace ``text`` by ``ids``, exactly those that the tokenizer gives without adding special tokens.
 
+    With ``decode``, ``text`` is set to what the ids decode to, by the task that has them at hand.
     ``chunk_bytes`` is the mean distance between cuts and never affects the ids. Texts are shuffled
     once, compressed. A null or empty text has no ids, a long one is encoded whole, and repeated
     rows stay repeated. Other columns, null or not, pass through, except that ``ids`` is replaced.
@@ -96,7 +99,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, chunk_bytes: int =
         for batch, chunks in _chunked(batches, chunk_bytes):
             digests, packed = batch["received"].flatten().flatten()
             ids = chunks.encode(codec, digests, _unpacked(packed, codec.id_type))
-            yield pa.record_batch({"row": batch["row"], "ids": ids})
+            yield pa.record_batch({"row": batch["row"], "ids": ids} | ({"text": codec.decode(ids)} if decode else {}))
 
     holder = F.xxhash64("doc_id", "text").alias("holder")
     holdings = docs.select(holder, "text").mapInArrow(list_chunks, "holder long not null, digest binary not null")
@@ -115,8 +118,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, chunk_bytes: int =
         F.collect_list(F.struct("digest", "packed")).alias("received")
     )
     layout = StructType([rows.schema["row"]]).add("ids", ArrayType(IntegerType()))
+    row = F.col("row").withField("ids", F.col("ids"))
+    if decode:
+        layout, row = layout.add("text", StringType()), row.withField("text", F.col("text"))
     encoded = rows.join(received, "holder", "left").mapInArrow(assemble, layout)
-    return encoded.select(F.col("row").withField("ids", F.col("ids")).alias("row")).select("row.*")
+    return encoded.select(row.alias("row")).select("row.*")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.chunk_reuse import decode_documents, encode_documents
+from ebbwatch.llm.chunk_reuse import encode_documents
 from ebbwatch.llm.embedding_cells import embedding_duplicate_groups
 from ebbwatch.llm.minhash import MinHash, near_duplicate_groups
 from ebbwatch.llm.mixing import Mix, mixing_plan
@@ -52,11 +52,11 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 def encoded_with_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``ids``, ``n_tokens`` and SHA-256 digests of the ids and of the text decoded from them."""
     tokenizer_file = tokenizer_file or default_tokenizer_file()
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), tokenizer_file), tokenizer_file).select(
+    return encode_documents(docs.select("doc_id", "text"), tokenizer_file, decode=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
