@@ -111,6 +111,12 @@ def join_salted(
     return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of a row's input partition if its key is hot, else 0."""
+    hot_keys = _hot_keys(rows.select(F.xxhash64(*keys).alias("key")))
+    return F.when(F.xxhash64(*keys).isin(hot_keys), F.spark_partition_id()).otherwise(0) if hot_keys else F.lit(0)
+
+
 def _hot_keys(fingerprints: DataFrame) -> list[int]:
     """The keys that a sample shows to hold more than one task's fair share of the rows."""
     sightings = fingerprints.sample(_HOT_KEY_SAMPLE, seed=0).rollup("key").count()
