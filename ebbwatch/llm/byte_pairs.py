@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,6 +16,7 @@ from ebbwatch.llm import texts
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
+_WORDS_PER_LINE = 64
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -60,7 +61,7 @@ class BytePairCodec:
         data, bounds = texts.utf8(column)
         ends = word_ends(data, bounds)
         words = texts.pieces(data, ends).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(False).tolist()).take(words.indices)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
         return texts.lists(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(ends, bounds)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -75,19 +76,37 @@ class BytePairCodec:
         spelled = texts.pieces(data, bounds).to_numpy(False)
         return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+    def pack(self, ids: pa.ListArray) -> pa.Array:
+        """Each list of ids as bytes, in the narrowest type that holds the vocabulary."""
+        narrow = ids.values.to_numpy().astype(self.id_type)
+        return texts.pieces(narrow.view(np.uint8), ids.offsets.to_numpy() * narrow.itemsize).cast(pa.binary())
+
+    def unpack(self, packed: pa.Array) -> pa.ListArray:
+        """The lists that :meth:`pack` was given; null counts as empty."""
+        data, bounds = texts.utf8(packed)
+        return texts.lists(data.view(self.id_type).astype(np.int32), bounds // self.id_type.itemsize)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        known = self._known.value
+        packed = pa.array(list(map(known.get, words.to_numpy(False).tolist())), pa.binary())
+        unseen = words.filter(packed.is_null())
+        fresh = self.pack(self._ask_library(unseen))
+        if len(known) < _REMEMBERED_WORDS:
+            short = texts.sizes(unseen) <= _LONGEST_REMEMBERED_WORD
+            known.update(zip(unseen.filter(short).to_numpy(False), fresh.filter(short).to_numpy(False)))
+        return self.unpack(pc.replace_with_mask(packed, packed.is_null(), fresh))
+
+    def _ask_library(self, words: pa.Array) -> pa.ListArray:
+        """A call per word is slow, so neighbours that meet at a word end are encoded as one line."""
         # A task has one core; the library would otherwise start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known = self._tokenizer.value, self._known.value
-        encoded = list(map(known.get, words))
-        unseen = [index for index, ids in enumerate(encoded) if ids is None]
-        spelled = [words[index].decode() for index in unseen]
-        for index, result in zip(unseen, tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            encoded[index] = array("i", result.ids).tobytes()
-            if len(known) < _REMEMBERED_WORDS and len(words[index]) <= _LONGEST_REMEMBERED_WORD:
-                known[words[index]] = encoded[index]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        return texts.lists(np.frombuffer(b"".join(encoded), np.int32), texts.bounds_of(lengths))
+        data, bounds = texts.utf8(words)
+        breaks = ~np.isin(bounds, word_ends(data, bounds[:0]), kind="table")
+        breaks[::_WORDS_PER_LINE] = True
+        lines = texts.pieces(data, bounds[breaks]).view(pa.large_string()).to_pylist()
+        results = self._tokenizer.value.encode_batch_fast(lines, add_special_tokens=False)
+        ids = pa.array([result.ids for result in results], pa.list_(pa.int32())).values
+        return texts.lists(ids, np.searchsorted(texts.bounds_of(self.sizes(ids)), bounds))
 
 
 def _require_plain_byte_level(definition: dict) -> None:

@@ -93,12 +93,12 @@ def encode_documents(
         for batch, chunks in _chunked(batches, chunk_bytes):
             wanted = batch["owned"].flatten()
             ids = codec.encode(chunks.contents.take(pc.index_in(wanted, chunks.digests)))
-            yield pa.record_batch({"digest": wanted, "packed": _packed(ids, codec.id_type)})
+            yield pa.record_batch({"digest": wanted, "packed": codec.pack(ids)})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, chunks in _chunked(batches, chunk_bytes):
             digests, packed = batch["received"].flatten().flatten()
-            ids = chunks.encode(codec, digests, _unpacked(packed, codec.id_type))
+            ids = chunks.encode(codec, digests, codec.unpack(packed))
             yield pa.record_batch({"row": batch["row"], "ids": ids} | ({"text": codec.decode(ids)} if decode else {}))
 
     holder = F.xxhash64("doc_id", "text").alias("holder")
@@ -140,13 +140,3 @@ def _chunked(batches: Iterator[pa.RecordBatch], mean_bytes: int) -> Iterator[tup
     for batch in batches:
         for portion in texts.portions(batch["size"].to_numpy()):
             yield batch[portion], Chunks(texts.decompress(batch["text"][portion]), mean_bytes)
-
-
-def _packed(ids: pa.ListArray, id_type: np.dtype) -> pa.Array:
-    narrow = ids.values.to_numpy().astype(id_type)
-    return texts.pieces(narrow.view(np.uint8), ids.offsets.to_numpy() * id_type.itemsize).cast(pa.binary())
-
-
-def _unpacked(packed: pa.Array, id_type: np.dtype) -> pa.ListArray:
-    data, bounds = texts.utf8(packed)
-    return texts.lists(data.view(id_type).astype(np.int32), bounds // id_type.itemsize)
