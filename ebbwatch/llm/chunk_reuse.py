@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from ebbwatch.llm import texts
 from ebbwatch.llm.byte_pairs import BytePairCodec, word_ends
 from ebbwatch.llm.frames import compressed
+from ebbwatch.operators.joins import hot_key_salt
 
 _HASH_WINDOW = 16
 _HASH_SPREAD = 0x9E3779B1
@@ -101,7 +102,8 @@ def encode_documents(
             ids = chunks.encode(codec, digests, codec.unpack(packed))
             yield pa.record_batch({"row": batch["row"], "ids": ids} | ({"text": codec.decode(ids)} if decode else {}))
 
-    holder = F.xxhash64("doc_id", "text").alias("holder")
+    # A holder that receives nothing encodes its chunks itself, so its key can affect only the work.
+    holder = F.xxhash64("doc_id", "text", hot_key_salt(docs, ["doc_id"])).alias("holder")
     holdings = docs.select(holder, "text").mapInArrow(list_chunks, "holder long not null, digest binary not null")
     holdings = holdings.distinct()
     owners = holdings.groupBy("digest").agg(F.count("*").alias("n"), F.min("holder").alias("holder")).where("n > 1")
@@ -113,7 +115,8 @@ def encode_documents(
         F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"),
         compressed("text").alias("text"),
     )
-    shared = rows.join(owned, "holder").mapInArrow(encode_shared, "digest binary, packed binary")
+    owning = rows.join(owned, "holder").dropDuplicates(["holder"])
+    shared = owning.mapInArrow(encode_shared, "digest binary, packed binary")
     received = holdings.join(shared, "digest").groupBy("holder").agg(
         F.collect_list(F.struct("digest", "packed")).alias("received")
     )

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ebbwatch.llm.byte_pairs import BytePairCodec
@@ -54,6 +55,16 @@ def test_documents_round_trip_with_one_shuffle_of_their_texts(spark, tokenizer_f
     assert any("ReusedExchange" in line and "text" in line for line in plan.splitlines())
 
 
+def test_one_row_repeated_many_times_is_spread_over_tasks(spark, tokenizer_file, plain_ids):
+    text = prose(20, 1)
+    docs = spark.range(0, 8_000, 1, 8).select(F.expr("if(id % 100 = 0, id, 0) AS doc_id"), F.lit(text).alias("text"))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        encoded = encode_documents(docs, tokenizer_file, decode=True)
+        by_task = encoded.groupBy(F.spark_partition_id(), "ids", "text").count().collect()
+    assert all((row.ids, row.text) == (plain_ids(text), text) for row in by_task)
+    assert sum(row["count"] for row in by_task) == 8_000 and max(row["count"] for row in by_task) < 4_500
+
+
 def test_broken_ids_decode_as_in_the_library(spark, tokenizer_file):
     lists = [[172, 253], [50_256, 13], [60_000, 13], []]
     encoded = local_table(spark, [(ids,) for ids in [*lists, None, [None, 13]]], "ids array<int>")
