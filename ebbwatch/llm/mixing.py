@@ -3,7 +3,8 @@
 Every source is a queue that holds its shuffled documents once per epoch. A queued copy's virtual
 finish time is the number of words up to its end divided by the source's weight. The mix is all
 copies in the order of those times, cut at the budget, so every prefix of it has the target
-proportions too. A queue that runs dry leaves its share to the others.
+proportions too. A queue that runs dry leaves its share to the others. A copy that would begin past
+its source's target is not queued, so every source ends within one of its documents of that target.
 
 Only sizes are sorted, and all running totals go over ranges, so no source has to fit one task.
 """
@@ -81,7 +82,8 @@ def _scheduled(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, DataFra
     )
     sources = stored(_weighted(sized.groupBy("queue").agg(F.sum("size").alias("source_size")), mix), "sources")
     budget = mix.budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    return sized, _with_targets(sources, budget, mix.epochs), _fair_queue(sized, sources, budget, mix)
+    sources = _with_targets(sources, budget, mix.epochs)
+    return sized, sources, _fair_queue(sized, sources, budget, mix)
 
 
 def _queue_name() -> Column:
@@ -119,8 +121,9 @@ def _fair_queue(sized: DataFrame, sources: DataFrame, budget: float, mix: Mix) -
     copies = join_summary(queued, sources.where("weight > 0"), ["queue"]).withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.epochs - 1)))
     )
-    finish = (F.col("epoch") * F.col("source_size") + F.col("size_through")) / F.col("weight")
-    timed = stored(copies.select("row", "key", "queue", "size", finish.alias("finish")), "queues")
+    through = F.col("epoch") * F.col("source_size") + F.col("size_through")
+    eligible = copies.where(through - F.col("size") < F.col("target")).withColumn("finish", through / F.col("weight"))
+    timed = stored(eligible.select("row", "key", "queue", "size", "finish"), "queues")
     ordered = with_value_range(timed, "finish").withColumn("turn", F.struct("finish", "queue"))
     served = running_totals(ordered, [], "turn", ["size"]).where(F.col("size_through") <= budget)
     return served.select("row", "key", "size", (F.col("size_through") - F.col("size")).alias("offset"))

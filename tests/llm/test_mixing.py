@@ -46,7 +46,7 @@ def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, as_if_large):
 
     for row in mixing_plan(docs.repartition(5), mix).collect():
         assert row.taken == taken[row.doc_id] <= 3 * row.size
-        assert served[sources[row.doc_id]] == pytest.approx(row.target, abs=60)
+        assert served[sources[row.doc_id]] == pytest.approx(row.target, abs=29)
 
 
 def test_a_document_beyond_the_budget_is_not_cut(spark):
