@@ -80,7 +80,8 @@ def fit_weibull(labelled: DataFrame, features: Sequence[str], penalty: float = P
     """
     if "start_day" not in labelled.columns:
         labelled = labelled.withColumn("start_day", F.lit(0))
-    n, events, exposure = labelled.selectExpr("count(*)", "sum(event_observed)", "sum(duration_days - start_day)").first()
+    totals = labelled.selectExpr("count(*)", "sum(event_observed)", "sum(duration_days - start_day)")
+    n, events, exposure = totals.first()
     if not events:
         raise NoMaximumError("No event was observed")
     standardiser = Standardiser.fit(labelled, features, of_sample=True)

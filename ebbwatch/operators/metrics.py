@@ -130,6 +130,7 @@ def quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = _score_sums()
     ranks, p50_p90 = interpolation([50, 90])
     labelled_ranks, of_labelled = interpolation(SWEEP_PERCENTS, "positives + negatives", "picked_labelled")
+    labelled_below = "if(pos + neg > 0, positives + negatives - tp - fp, NULL)"
 
     def scores_at(wanted: Sequence[str], lower: str) -> Column:
         return F.array(*(F.expr(f"max(if({lower} <= {rank}, score, NULL))") for rank in wanted))
@@ -142,12 +143,13 @@ def quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("sum(pos * (negatives - fp + neg / 2)) AS wins"),
             F.expr("sum(pos * try_divide(tp, tp + fp)) AS precision_sum"),
             scores_at(ranks, "n - size_through").alias("picked"),
-            scores_at(labelled_ranks, "if(pos + neg > 0, positives + negatives - tp - fp, NULL)").alias("picked_labelled"),
+            scores_at(labelled_ranks, labelled_below).alias("picked_labelled"),
             *(sums[name].alias(name) for name in sums),
         )
     )
     auprc = F.when(has_both_classes(), F.col("precision_sum") / F.col("positives")).alias("auprc")
-    return totals.select(*keys, *_quality_columns(), auprc, p50_p90.alias("p50_p90"), of_labelled.alias("sweep_percentiles"))
+    percentiles = p50_p90.alias("p50_p90"), of_labelled.alias("sweep_percentiles")
+    return totals.select(*keys, *_quality_columns(), auprc, *percentiles)
 
 
 def gridded_auroc(labelled: DataFrame, keys: Sequence[str], cell_width: float) -> DataFrame:

@@ -38,7 +38,7 @@ def with_outcome(
 
 
 def exposure_intervals(scored: DataFrame, notices: DataFrame) -> DataFrame:
-    """The scorings that were their customer's latest for a while, with ``start_day``, ``stop_day`` and ``event_observed``.
+    """The scorings that open an interval of positive length, with ``start_day``, ``stop_day`` and ``event_observed``.
 
     An interval stops at the customer's next scoring, their departure or the table's last scoring.
     Days count from the customer's first scoring. Successors are found within ranges of time, so no
@@ -49,7 +49,7 @@ def exposure_intervals(scored: DataFrame, notices: DataFrame) -> DataFrame:
     ranged, keys = with_value_range(timed, "opened"), ["customerid", RANGE]
     ranges, within = Window.partitionBy("customerid").orderBy(RANGE), Window.partitionBy(*keys).orderBy("opened")
     heads = ranged.groupBy(*keys).agg(F.min("opened").alias("head"))
-    links = heads.select(*keys, F.lead("head").over(ranges).alias("next_head"), F.min("head").over(ranges).alias("origin"))
+    links = heads.withColumns({"next_head": F.lead("head").over(ranges), "origin": F.min("head").over(ranges)})
     left_at = F.unix_micros("churned_at")
     successor = F.coalesce(F.lead("opened").over(within), "next_head")
     return (

@@ -124,5 +124,6 @@ def retraining_loop_run(
         write_partitions(_served_rows(turn), folder, "served_cohorts", ["cohort"])
         parameters = {"cohort": turn.cohort, "serving_version": turn.version, **asdict(rules), **asdict(boosting)}
         decisions = {"challenger_auroc": turn.challenger and turn.challenger.auroc, "promoted": turn.promoted}
-        log_run(spark, folder, "retraining_loop", parameters, {n: turn.measures[n] for n in _LOGGED_MEASURES} | decisions)
+        measures = {name: turn.measures[name] for name in _LOGGED_MEASURES}
+        log_run(spark, folder, "retraining_loop", parameters, measures | decisions)
     return read_stored(spark, f"{folder}/served_cohorts", _SERVED_SCHEMA)

@@ -86,7 +86,8 @@ def subscriber_contributions(spark: SparkSession, data_dir: str, *, output_dir:
 
 def contribution_value_summary(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
     """Show which way each feature moves churn risk, from its lowest tenth of values to its highest."""
-    return contributions_by_value(read_subscribers(spark, data_dir), _current_classifier(spark, data_dir).ensemble, bins)
+    ensemble = _current_classifier(spark, data_dir).ensemble
+    return contributions_by_value(read_subscribers(spark, data_dir), ensemble, bins)
 
 
 def top_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def _of_all_models(spark: SparkSession, data_dir: str, measure: Callable[[list[W
     return reduce(lambda so_far, more: pinned(so_far).union(more), map(measure, chunks))
 
 
-def _fit_and_log(rows: DataFrame, features: Sequence[str], penalty: float, folder: str, name: str) -> WeibullModel | None:
+def _fit_and_log(
+    rows: DataFrame, features: Sequence[str], penalty: float, folder: str, name: str
+) -> WeibullModel | None:
     """The model at the likelihood's maximum; without one, the run log and a warning say why."""
     try:
         model = fit_weibull(rows, features, penalty)

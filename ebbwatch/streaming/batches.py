@@ -107,9 +107,12 @@ class BatchTable:
     def _merged(self, first: int, size: int) -> DataFrame:
         folder, name = f"{self.path}/_merged", f"{first}-{first + size - 1}"
         if not path_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
-            starts = range(first, first + size, size // _FOLDERS_PER_MERGE)
-            parts = [self._merged(start, starts.step) for start in starts] if starts.step > 1 else [self._unmerged(starts)]
-            write_table(reduce(DataFrame.union, parts).hint("rebalance", *self.partition_by), folder, name, self.partition_by)
+            step = size // _FOLDERS_PER_MERGE
+            if step == 1:
+                rows = self._unmerged(range(first, first + size))
+            else:
+                rows = reduce(DataFrame.union, (self._merged(n, step) for n in range(first, first + size, step)))
+            write_table(rows.hint("rebalance", *self.partition_by), folder, name, self.partition_by)
         return read_stored(self.spark, f"{folder}/{name}", self._numbered_schema)
 
 

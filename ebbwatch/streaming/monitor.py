@@ -130,14 +130,15 @@ def stream_cohort_monitor(
             "retrain_triggered",
         )
         replace = partial(write_partitions, folder=folder, partition_by=["cohort"])
-        concurrently(
+        all_cohorts, *_ = concurrently(
             spark,
             [
+                lambda: replace(report, name="monitoring_report"),
                 lambda: replace(cohort_impact(rows, prices, LABEL, assessed), name="business_impact"),
                 lambda: replace(most_shifted_features(assessed), name="most_shifted_features"),
-                lambda: write_table(trigger_summary(replace(report, name="monitoring_report")), folder, "trigger_summary"),
             ],
         )
+        write_table(trigger_summary(all_cohorts), folder, "trigger_summary")
 
     _CohortFollower(spark, data_dir, folder, pace).follow(rules, publish)
     return read_stored(spark, f"{folder}/monitoring_report", _REPORT_SCHEMA)

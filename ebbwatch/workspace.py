@@ -62,4 +62,5 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's direct entries; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)] if file_system.exists(location) else []
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]

@@ -99,7 +99,9 @@ def test_new_thresholds_need_only_the_stored_report(spark, awkward_dir, tmp_path
     report = drift.cohort_monitoring_report(spark, awkward_dir, output_dir=str(tmp_path))
     files = {path: path.read_bytes() for path in tmp_path.rglob("*.csv")}
     stored = {"data_dir": f"{tmp_path}/no_tables", "report_dir": str(tmp_path)}
-    again = drift.stored_report_reevaluation(spark, **stored, psi_threshold=0.2, auroc_threshold=0.7).drop("was_triggered")
+    again = drift.stored_report_reevaluation(
+        spark, **stored, psi_threshold=0.2, auroc_threshold=0.7
+    ).drop("was_triggered")
     assert sorted(again.collect()) == sorted(report.select(*again.columns).collect())
     for job in (drift.stored_report_reevaluation, drift.retrain_alert_log, drift.trigger_threshold_grid):
         assert_same_rows(job(spark, **stored).toArrow(), run_sql(sql_definitions()[job.__name__], awkward_dir))

@@ -114,7 +114,9 @@ def test_unpenalised_weibull_fit_recovers_known_parameters(spark):
 
 def test_a_steep_likelihood_is_followed_to_its_maximum(spark):
     days = np.random.default_rng(0).integers(720, 731, 1_000)
-    rows = pd.DataFrame({"x": 1.0, "duration_days": [*days, *[730] * 3_000], "event_observed": [1] * 1_000 + [0] * 3_000})
+    rows = pd.DataFrame(
+        {"x": 1.0, "duration_days": [*days, *[730] * 3_000], "event_observed": [1] * 1_000 + [0] * 3_000}
+    )
     shape = fit_weibull(spark.createDataFrame(rows), ["x"]).shape
     relative = np.log(rows.duration_days / 730)
     assert shape > 100
@@ -123,7 +125,8 @@ def test_a_steep_likelihood_is_followed_to_its_maximum(spark):
 
 def test_a_likelihood_without_maximum_is_reported(spark, awkward, tmp_path):
     alike = with_column(awkward["subscribers"][:3], "days_to_churn", [40] * 3)
-    assert survival.weibull_aft_fit(spark, write_tables(tmp_path, subscribers=alike), output_dir=str(tmp_path)).count() == 0
+    data_dir = write_tables(tmp_path, subscribers=alike)
+    assert survival.weibull_aft_fit(spark, data_dir, output_dir=data_dir).count() == 0
     assert "without end" in read_run_log(spark, str(tmp_path)).first().parameters["no_maximum_because"]
 
 
@@ -143,18 +146,22 @@ def test_a_fitted_model_table_serves_the_jobs_that_read_one(spark, awkward, tmp_
     assert survival.concordance_index(spark, data_dir).first().concordance > 0.5
 
 
-def test_time_varying_fit_uses_the_right_intervals_and_is_at_the_maximum(spark, awkward, awkward_dir, tmp_path, as_if_large):
+def test_time_varying_fit_uses_the_right_intervals_and_is_at_the_maximum(
+    spark, awkward, awkward_dir, tmp_path, as_if_large
+):
     scored = awkward["scored_cohorts"].to_pandas().sort_values(["scored_at", "score_id"]).set_index("score_id")
     notices = awkward["churn_notices"].to_pandas().sort_values(["reported_at", "notice_id"])
     left_at = notices.drop_duplicates("customerid", keep="last").set_index("customerid").churned_at.dropna()
     expected = {}
     for customer, times in scored.groupby("customerid").scored_at:
-        for score_id, opened, following in zip(times.index, times, [*times.iloc[1:], scored.scored_at.max()], strict=True):
+        successors = [*times.iloc[1:], scored.scored_at.max()]
+        for score_id, opened, following in zip(times.index, times, successors, strict=True):
             closed = min(following, left_at.get(customer, following))
             if closed > opened:
                 days = [(instant - times.iloc[0]) / pd.Timedelta(days=1) for instant in (opened, closed)]
                 expected[score_id] = (*days, closed == left_at.get(customer))
-    found = survival.time_varying_survival_fit(spark, awkward_dir, output_dir=str(tmp_path)).toPandas().set_index("score_id")
+    found = survival.time_varying_survival_fit(spark, awkward_dir, output_dir=str(tmp_path))
+    found = found.toPandas().set_index("score_id")
     assert sorted(found.index) == sorted(expected)
     np.testing.assert_allclose(found[["start_day", "stop_day", "event_observed"]], [expected[i] for i in found.index])
 
@@ -183,9 +190,12 @@ def test_any_number_of_models_is_compared(spark, awkward, tmp_path):
 
 
 def test_a_pair_count_beyond_64_bits_is_null_rather_than_zero(spark, awkward_dir, monkeypatch):
-    counts = local_table(spark, [(5, 4 * 10**9, 5 * 10**9, 1.5e19)], "model_version long, positives long, negatives long, wins double")
+    counts = local_table(
+        spark, [(5, 4 * 10**9, 5 * 10**9, 1.5e19)], "model_version long, positives long, negatives long, wins double"
+    )
     monkeypatch.setattr("ebbwatch.operators.concordance.pair_wins", lambda sides, keys: counts)
-    assert sorted(survival.concordance_index(spark, awkward_dir).collect()) == [(1, 0, None), (2, 0, None), (5, None, 0.75)]
+    found = survival.concordance_index(spark, awkward_dir)
+    assert sorted(found.collect()) == [(1, 0, None), (2, 0, None), (5, None, 0.75)]
 
 
 def test_survival_features_are_filled_up_in_order():

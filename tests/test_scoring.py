@@ -89,7 +89,8 @@ def test_all_contributions_are_published_and_summarised_by_value(spark, awkward,
     )
     assert_same_rows(scoring.subscriber_contributions(spark, awkward_dir).toArrow(), pa.Table.from_pandas(expected))
     smaller = expected.groupby("feature").feature_value.rank(method="min").astype(int) - 1
-    summary = expected.assign(value_bin=10 * smaller // len(inputs)).groupby(["feature", "value_bin"], as_index=False).agg(
+    binned = expected.assign(value_bin=10 * smaller // len(inputs))
+    summary = binned.groupby(["feature", "value_bin"], as_index=False).agg(
         n=("customerid", "size"),
         **{f"{measure}_value": ("feature_value", measure) for measure in ("min", "max")},
         **{f"{measure}_contribution": ("contribution", measure) for measure in ("mean", "min", "max")},
@@ -98,7 +99,9 @@ def test_all_contributions_are_published_and_summarised_by_value(spark, awkward,
 
 
 def test_a_model_without_splits_has_no_contributions(spark, awkward, tmp_path):
-    data_dir = write_tables(tmp_path, subscribers=awkward["subscribers"], classifier_models=awkward["classifier_models"][1:])
+    data_dir = write_tables(
+        tmp_path, subscribers=awkward["subscribers"], classifier_models=awkward["classifier_models"][1:]
+    )
     assert scoring.subscriber_contributions(spark, data_dir).count() == 0
     assert scoring.contribution_value_summary(spark, data_dir).count() == 0
 
@@ -109,7 +112,9 @@ def test_permutations_in_many_blocks_agree_on_the_grid_and_exactly(spark, ensemb
         "id", "id % 4 AS custcare", "id % 997 AS mou", "id % 61 AS revenue", "0 AS eqpdays", "int(id % 4 >= 2) AS left"
     )
     gridded, exact = (
-        permutation_drops(rows, ensemble, "left", "id", tolerance=tolerance).toPandas().set_index("feature").sort_index()
+        permutation_drops(
+            rows, ensemble, "left", "id", tolerance=tolerance
+        ).toPandas().set_index("feature").sort_index()
         for tolerance in (5e-4, -1)
     )
     np.testing.assert_allclose(gridded, exact, atol=5e-4)

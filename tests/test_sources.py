@@ -63,7 +63,9 @@ def test_every_data_line_is_loaded_or_accounted_for(spark, awkward_dir, tmp_path
         (6, None, None, None, None, 2.0),
     ]
     rejected = spark.read.parquet(f"{tmp_path}/rejected_lines").orderBy("file_name", "line_no").collect()
-    assert [row.line_text for row in rejected] == ["1,2", "3,No,4", '4,No,1,2,3,4,"open', "5,No,1,2,3,4,5,6", "1,2", "1,2"]
+    assert [row.line_text for row in rejected] == [
+        "1,2", "3,No,4", '4,No,1,2,3,4,"open', "5,No,1,2,3,4,5,6", "1,2", "1,2"
+    ]
     assert sorted(spark.read.parquet(f"{tmp_path}/unparsable_cells").collect()) == [
         ("long.csv", "mou", 1, 4, "inf"),
         ("short.csv", "months", 1, 2, "NA"),
@@ -71,7 +73,9 @@ def test_every_data_line_is_loaded_or_accounted_for(spark, awkward_dir, tmp_path
 
 
 def test_only_commas_between_groups_of_three_digits_are_separators(spark):
-    cases = {" -12,345,678.5 ": -12_345_678.5, "1,000": 1_000, "1,5": None, "0,125": None, "1234,567": None, ",100": None}
+    cases = {
+        " -12,345,678.5 ": -12_345_678.5, "1,000": 1_000, "1,5": None, "0,125": None, "1234,567": None, ",100": None
+    }
     texts = local_table(spark, [(text,) for text in cases], "text string")
     parsed = texts.select(parse_number(without_thousands_separators(texts.text)))
     assert [row[0] for row in parsed.collect()] == list(cases.values())

@@ -43,9 +43,14 @@ def test_offers_follow_each_customers_latest_score(spark, given):
 
 
 def test_labels_and_savings_per_horizon(spark, given):
-    given("churn_notices", "notice_id customerid churned_at reported_at", [(1, 1, day(45), day(50)), (2, 3, day(0), day(9))])
+    given(
+        "churn_notices", "notice_id customerid churned_at reported_at",
+        [(1, 1, day(45), day(50)), (2, 3, day(0), day(9))],
+    )
     rows = [(1, 0, day(0), 0.8), (2, 0, day(0), 0.4), (3, 0, day(0), 0.9), (2, 3, day(90), 0.1)]
-    report = business.cohort_horizon_report(spark, given("scored_cohorts", "customerid cohort scored_at churn_score", rows))
+    report = business.cohort_horizon_report(
+        spark, given("scored_cohorts", "customerid cohort scored_at churn_score", rows)
+    )
     found = {row[:2]: row for row in report.collect()}
     assert {key: row.n_labelled for key, row in found.items() if row.n_labelled} == {(0, 30): 2, (0, 60): 2, (0, 90): 2}
     assert len(found) == 8 and found[0, 30][3:] == (0, *[None] * 7)
@@ -55,9 +60,13 @@ def test_labels_and_savings_per_horizon(spark, given):
 def test_thirty_silent_days_are_churn(spark, given):
     # Observation ends on day 45, since activity without a customer does not count.
     days = {1: [-1, 10, 41], 2: [0, 30, 45], None: [50]}
-    data_dir = given("usage_events", "customerid started_at", [(who, day(d)) for who, active in days.items() for d in active])
+    data_dir = given(
+        "usage_events", "customerid started_at", [(who, day(d)) for who, active in days.items() for d in active]
+    )
     found = usage.inactivity_time_to_event(spark, data_dir).drop("snapshot_date", "churn_90d", "churn_180d")
-    assert sorted(found.collect()) == [(0, 1, 40, 1, 0, 1), (0, 2, 45, 0, 0, 0), (1, 1, 10, 1, 1, 1), (1, 2, 15, 0, 0, 0)]
+    assert sorted(found.collect()) == [
+        (0, 1, 40, 1, 0, 1), (0, 2, 45, 0, 0, 0), (1, 1, 10, 1, 1, 1), (1, 2, 15, 0, 0, 0)
+    ]
 
 
 def test_usage_is_summed_per_cohort(spark, given):
@@ -78,7 +87,9 @@ def test_quality_counts_only_outcomes_that_can_be_known(spark, given):
     events = [(1, 1, 0, 0.6), (1, 1, 0, 0.6), (2, 2, 0, 0.6), (3, 3, 0, 0.9), (4, None, 0, 0.9), (5, 4, 10, 0.1)]
     events += [(6, 4, 11, 0.9), (7, 4, 100, None)]
     rows = [(number, "main", customer, day(at), score) for number, customer, at, score in events]
-    (found,) = served.delayed_label_quality(spark, given("score_feed", "event_id deployment customerid scored_at churn_score", rows)).collect()
+    (found,) = served.delayed_label_quality(
+        spark, given("score_feed", "event_id deployment customerid scored_at churn_score", rows)
+    ).collect()
     assert found[2:] == pytest.approx((6, 3, 1 / 3, 0.75, (0.16 + 0.36 + 0.01) / 3))
 
 
@@ -92,7 +103,9 @@ def test_a_scenario_grows_from_cohort_to_cohort(spark, given):
 
 
 def test_tertiles_keep_ties_together(spark, given):
-    given("survival_models", "model_version intercept shape terms", [(1, math.log(100), 2.0, [("months", math.log(2))])])
+    given(
+        "survival_models", "model_version intercept shape terms", [(1, math.log(100), 2.0, [("months", math.log(2))])]
+    )
     data_dir = given("subscribers", "months", [(None,), (1,), (1,), (2,)])
     assert sorted(survival.risk_tertile_survival_curves(spark, data_dir).where("t = 200").collect()) == [
         ("High risk", 200, 3, pytest.approx((math.exp(-4) + 2 * math.exp(-1)) / 3), pytest.approx(0.02)),
