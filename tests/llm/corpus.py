@@ -24,7 +24,9 @@ CLASHING_NAMES = ("row", "key", "node", "size", "group", "holder", "page", "piec
 def words(n, seed, vocabulary=5_000):
     """Random words of a few syllables."""
     numbers = random.Random(seed).choices(range(vocabulary), k=n)
-    return ["".join(("ba", "ke", "li", "mo", "nu", "ré", "so", "ti", "vu", "za")[int(d)] for d in str(i)) for i in numbers]
+    return [
+        "".join(("ba", "ke", "li", "mo", "nu", "ré", "so", "ti", "vu", "za")[int(d)] for d in str(i)) for i in numbers
+    ]
 
 
 def prose(n, seed):

@@ -15,7 +15,10 @@ from ebbwatch.operators.joins import local_table
 from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\u00a0", "\u2003", "\x85", "\x1c", "'s", "'", "re", "the", "é", "日", "🙂", "12", "!", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\r\n", "\u00a0", "\u2003", "\x85", "\x1c", "'s", "'", "re", "the", "é", "日", "🙂", "12", "!",
+    "<|endoftext|>",
+]
 TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join) | st.text(max_size=60) | st.none()
 
 

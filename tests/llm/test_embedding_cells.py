@@ -35,7 +35,9 @@ def test_with_all_cells_probed_every_link_counts_exactly_once(spark, crowd):
 
 def test_default_cells_find_nearly_all_links_and_no_false_one(spark, crowd):
     rows, links = crowd
-    found = np.array([row.n_links for row in embedding_duplicate_groups(vectors(spark, rows)).orderBy("vec_id").collect()])
+    found = np.array(
+        [row.n_links for row in embedding_duplicate_groups(vectors(spark, rows)).orderBy("vec_id").collect()]
+    )
     assert (found <= links.sum(axis=1)).all()
     assert found[:500].sum() >= 0.98 * links[:500].sum()
     assert found[500:].sum() >= 0.98 * links[500:].sum()
@@ -48,8 +50,8 @@ def test_odd_vectors(spark):
         (20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1),
         (30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1e300, 1e290], 1), (32, [1e-310, 0.0], 1),
     ]
-    found = embedding_duplicate_groups(with_clashing_columns(vectors(spark, rows), "n_links")).orderBy("vec_id").collect()
-    assert list(map(tuple, found)) == [
+    found = embedding_duplicate_groups(with_clashing_columns(vectors(spark, rows), "n_links"))
+    assert found.orderBy("vec_id").collect() == [
         (None, 0, None, True),
         *((i, 0, i, True) for i in (*range(12), 20, 21, 22)),
         *((i, 3, 30, i == 30) for i in (30, 30, 31, 32)),

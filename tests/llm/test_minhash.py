@@ -33,7 +33,9 @@ def test_groups_equal_those_of_all_pairs_when_buckets_span_many_blocks(spark):
     ]
     random.Random(0).shuffle(texts)
     sets = [shingles(text, 4) for text in texts]
-    expected = smallest_reachable(len(sets), lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    expected = smallest_reachable(
+        len(sets), lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    )
     docs = with_clashing_columns(documents(spark, texts), "kept", "component_id")
     found = near_duplicate_groups(docs, MinHash(shingle_words=4, block_rows=16)).collect()
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), expected[i], expected[i] == i) for i in range(len(sets))]

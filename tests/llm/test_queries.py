@@ -28,7 +28,8 @@ def test_queries_give_the_rows_of_their_sql(spark, sample_dir, query, sql):
 
 
 def test_toxicity_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample_dir, tmp_path):
-    labels, scores = read_table(spark, sample_dir, "labels"), stored(queries.toxicity_scores(spark, sample_dir), "scores")
+    labels = read_table(spark, sample_dir, "labels")
+    scores = stored(queries.toxicity_scores(spark, sample_dir), "scores")
     held_out = scores.where("held_out").join(labels, "doc_id").toPandas()
     assert (held_out.predicted == held_out.toxic).mean() > 0.95
     assert pairwise_auroc(held_out.score, held_out.toxic) > 0.9
@@ -39,7 +40,9 @@ def test_toxicity_is_accurate_on_held_out_labels_and_never_reads_them(spark, sam
 
 def test_every_stage_takes_effect_on_a_corpus_with_odd_rows(spark, sample_dir, plain_ids):
     sample = read_table(spark, sample_dir, "documents")
-    odd = [(doc_id, text, None, None, None) for text in [*ODD_TEXTS, prose(30_000, 1)] for doc_id in (None, 5_000, 5_000)]
+    odd = [
+        (doc_id, text, None, None, None) for text in [*ODD_TEXTS, prose(30_000, 1)] for doc_id in (None, 5_000, 5_000)
+    ]
     docs = with_clashing_columns(sample.union(local_table(spark, odd, sample.schema)), "score", "kept", "ids")
     columns, results = docs.columns, [docs.collect()]
     for name, stage in corpus_pipeline.STAGES:

@@ -41,7 +41,9 @@ def test_uneven_partitions_give_even_well_mixed_and_repeatable_shards(spark):
 
 @pytest.mark.parametrize("shards", [3, 40])
 def test_odd_and_repeated_rows_arrive_unchanged(spark, shards):
-    docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)), "shard", "origin", "place")
+    docs = with_clashing_columns(
+        documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)), "shard", "origin", "place"
+    )
     placed = shuffle_into_shards(docs, shards)
     assert Counter(placed.drop("shard", "slot").collect()) == Counter(docs.drop("shard").collect())
     assert sorted(placed.select("slot", "shard").collect()) == [divmod(i, shards) for i in range(2 * len(ODD_TEXTS))]

@@ -11,7 +11,9 @@ from tests.llm.corpus import prose, with_clashing_columns
 
 
 def pages(spark, sources, url=lambda i: f"https://site.example/{i}"):
-    return local_table(spark, [(i, url(i), html) for i, html in enumerate(sources)], "page_id long, url string, html string")
+    return local_table(
+        spark, [(i, url(i), html) for i, html in enumerate(sources)], "page_id long, url string, html string"
+    )
 
 
 def main_texts(listed, pruning=Pruning()):
@@ -29,7 +31,9 @@ def test_repetition_alone_exposes_a_template_with_meaningless_names(spark):
     seeds = range(10, 30)
     expected = [f"Title {s}\n{prose(30, s)}\nA line of every article.\n{prose(10, -s)}" for s in seeds]
     assert main_texts(pages(spark, map(page, seeds)), Pruning(trust_markup=False)) == expected
-    apart = main_texts(pages(spark, map(page, seeds), lambda i: f"https://site{i}.example/"), Pruning(trust_markup=False))
+    apart = main_texts(
+        pages(spark, map(page, seeds), lambda i: f"https://site{i}.example/"), Pruning(trust_markup=False)
+    )
     assert all("Tell your friends" in text for text in apart)
 
 

@@ -19,9 +19,13 @@ ROWS = [*enumerate(TEXTS, -3), (1_000, "twice"), (1_000, "twice"), (None, "witho
 def folder(spark, tokenizer_file, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tokens")
     ids, texts = zip(*reversed(ROWS))
-    small_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 3
+    }
     with settings(spark, small_tasks):
-        write_token_files(with_clashing_columns(documents(spark, texts, ids), "tie"), str(folder), tokenizer_file, SMALL)
+        write_token_files(
+            with_clashing_columns(documents(spark, texts, ids), "tie"), str(folder), tokenizer_file, SMALL
+        )
     return folder
 
 

@@ -40,7 +40,9 @@ def model(spark):
     texts = [*toxic, *(prose(40, seed) for seed in range(100, 700)), *ODD_TEXTS]
     labels = [(i, int(i < len(toxic))) for i in range(len(texts))] + [(0, 0), (None, 1), (300, None), (10**6, 1)]
     docs = with_clashing_columns(documents(spark, texts), "toxic")
-    return train_on_document_labels(docs, local_table(spark, labels, "doc_id long, toxic int"), Training(chains_per_class=500))
+    return train_on_document_labels(
+        docs, local_table(spark, labels, "doc_id long, toxic int"), Training(chains_per_class=500)
+    )
 
 
 @pytest.mark.parametrize("transition", [-3.0, 0.0, 5.0])

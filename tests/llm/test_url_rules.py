@@ -34,7 +34,9 @@ def test_deeply_nested_rules_over_many_ranges(spark):
     chooser = random.Random(0)
 
     def place(labels, steps):
-        host = ".".join([*chooser.choices(["a", "b", "a-b"], k=chooser.randrange(labels)), chooser.choice(["org", "or"])])
+        host = ".".join(
+            [*chooser.choices(["a", "b", "a-b"], k=chooser.randrange(labels)), chooser.choice(["org", "or"])]
+        )
         return host, "/" + "".join(chooser.choices("xy/", k=chooser.randrange(steps)))
 
     rules = [(chooser.choice(["allow", "block"]), *place(4, 5)) for _ in range(300)] + [("block", "a.org", "")]

@@ -38,7 +38,9 @@ def test_fingerprints_of_odd_texts_and_their_likeness(spark):
     texts = [long, long, long[: len(long) // 2], prose(50_000, 2), *ODD_TEXTS]
     docs = documents(spark, texts).withColumn("first", documents(spark, [long]).select("text").scalar())
     prints = docs.select(fingerprint("text").alias("own"), fingerprint("first").alias("first"))
-    found = prints.select("own.hashes", digest(prints.own), likeness(prints.own, prints.own), likeness(prints.own, prints["first"]))
+    found = prints.select(
+        "own.hashes", digest(prints.own), likeness(prints.own, prints.own), likeness(prints.own, prints["first"])
+    )
     hashes, digests, to_itself, to_first = zip(*found.collect())
     assert [len(own) for own in hashes[4:8]] == [0, 0, 1, 1]
     assert len(set(digests)) == len(texts) - 2
