@@ -35,6 +35,8 @@ def write_partitions(
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    # Streams tell a finished write by its _SUCCESS file, which a cluster may have switched off.
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
