@@ -78,7 +78,8 @@ def saved_model_scoring(
         F.concat(F.lit("export:"), "file_name").alias("source"),
         F.col("line_no").cast(known.schema["row_id"].dataType).alias("row_id"),
     )
-    accounts = with_numeric_text(known).unionByName(with_numeric_text(landed), allowMissingColumns=True)
+    known, landed = (with_numeric_text(rows).drop("customerid", "churndep") for rows in (known, landed))
+    accounts = known.unionByName(landed, allowMissingColumns=True)
     classified = score_with_saved_model(checkpointed(spread(accounts)), model_dir, version=version)
     scored = predict_with_saved_model(classified, model_dir, version).select(
         "source", "row_id", SCORE, "shape", "median_survival_days", "churn_prob_90d",
