@@ -81,6 +81,7 @@ def infer_spans(labelled: DataFrame, training: Training = Training()) -> DataFra
     cues = words.select("*", F.explode(F.array_compact(F.array("word", *stems))).alias("cue")).groupBy("cue").agg(*sums)
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = _evidence(toxic, clean, (n_toxic + 0.5) / (n_toxic + n_clean + 1))
+    cues = cues.where(F.length("cue") <= _LONGEST_TRAINING_WORD)
     guilty = cues.where((toxic >= training.precision * (toxic + clean)) & (evidence >= training.evidence))
     blamed = guilty.orderBy(evidence.desc(), "cue").limit(training.most_cues).toArrow()["cue"].combine_chunks()
 
@@ -95,16 +96,16 @@ def infer_spans(labelled: DataFrame, training: Training = Training()) -> DataFra
 
 def train_on_spans(annotated: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model on ``text``, its 0/1 label ``toxic`` and its ``spans``: ``start`` and ``end`` in code points."""
-    chains = annotated.select("text", F.col("spans").cast(_SPANS)).mapInArrow(
-        _cut_into_chains, "words array<string>, tags array<boolean>"
-    )
+    annotated = stored(annotated.select("text", "toxic", F.col("spans").cast(_SPANS)), "annotated")
+    chains = annotated.mapInArrow(_cut_into_chains, "words array<string>, tags array<boolean>")
     lot = F.xxhash64(F.lit(training.seed), "words", "tags")
     chains = stored(chains.select("*", F.array_max("tags").cast("int").alias("toxic"), lot.alias("lot")), "chains")
     sizes = dict(chains.groupBy("toxic").count().collect())
     clean_weight, toxic_weight = (max(1.0, sizes.get(toxic, 0) / training.chains_per_class) for toxic in (0, 1))
-    sample = _of_each_class(chains, F.col("lot"), training.chains_per_class)
-    weighted = sample.withColumn("weight", F.when(F.col("toxic") == 1, toxic_weight).otherwise(clean_weight))
-    tagger = fit_tagger(weighted.toArrow(), training.penalty, training.iterations)
+    weighted = chains.withColumn("weight", F.when(F.col("toxic") == 1, toxic_weight).otherwise(clean_weight))
+    drawn = weighted.where((F.col("lot") / 2.0**64 + 0.5) * F.col("weight") <= 1)
+    sample = _of_each_class(drawn, F.col("lot"), training.chains_per_class).toArrow()
+    tagger = fit_tagger(sample, training.penalty, training.iterations)
     return ToxicityModel(tagger, _calibration(annotated, tagger, training))
 
 
