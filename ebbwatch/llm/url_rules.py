@@ -58,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     for name in ("host", "path", "rule"):
         row = row.withField(name, F.col(name))
     row = row.withField("verdict", F.coalesce("verdict", F.lit(default)))
-    return located.join(winners, ["host", "path"], "left").select(row.alias("row")).select("row.*")
+    return located.join(winners.hint("merge"), ["host", "path"], "left").select(row.alias("row")).select("row.*")
 
 
 def _lower(text: Column) -> Column:
