@@ -32,7 +32,7 @@ _COPY_SKETCH = MinHash(shingle_words=3, hashes=32, bands=8, band_rows=4)
 class Training:
     """The bounds and settings of a fit. Scoring is never bounded.
 
-    At most ``documents_per_class`` toxic and as many clean documents are read for training. They
+    A uniform sample of at most ``documents`` labelled documents is read for training. They
     are cut into short chains, and the field is fitted on at most ``chains_per_class`` chains with
     a span and as many without, weighted to stand for all. Both samples are seeded.
 
@@ -40,7 +40,7 @@ class Training:
     log-likelihood ratio against chance is at least ``evidence``; the best ``most_cues`` label tokens.
     """
 
-    documents_per_class: int = 100_000
+    documents: int = 200_000
     chains_per_class: int = 15_000
     precision: float = 0.75
     evidence: float = 10.0
@@ -66,7 +66,7 @@ def train_on_document_labels(docs: DataFrame, labels: DataFrame, training: Train
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     lot = F.xxhash64(F.lit(training.seed), "doc_id")
-    chosen = _of_each_class(known.join(docs.select("doc_id"), "doc_id", "semi"), lot, training.documents_per_class)
+    chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(lot).limit(training.documents)
     labelled = spread(stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct(), "labelled"))
     return train_on_spans(infer_spans(_without_copies(labelled), training), training)
 
@@ -104,8 +104,8 @@ def train_on_spans(annotated: DataFrame, training: Training = Training()) -> Tox
     clean_weight, toxic_weight = (max(1.0, sizes.get(toxic, 0) / training.chains_per_class) for toxic in (0, 1))
     weighted = chains.withColumn("weight", F.when(F.col("toxic") == 1, toxic_weight).otherwise(clean_weight))
     drawn = weighted.where((F.col("lot") / 2.0**64 + 0.5) * F.col("weight") <= 1)
-    sample = _of_each_class(drawn, F.col("lot"), training.chains_per_class).toArrow()
-    tagger = fit_tagger(sample, training.penalty, training.iterations)
+    clean, toxic = (drawn.where(F.col("toxic") == n).orderBy("lot").limit(training.chains_per_class) for n in (0, 1))
+    tagger = fit_tagger(clean.union(toxic).toArrow(), training.penalty, training.iterations)
     return ToxicityModel(tagger, _calibration(annotated, tagger, training))
 
 
@@ -136,7 +136,8 @@ def _tagged(spark: SparkSession, tagger: SpanTagger, threshold: float) -> Column
     def summary(tokens: Tokens) -> pa.Array:
         marginals, words = SpanTagger(**fields.value).marginals(tokens), np.diff(tokens.bounds)
         mass = np.bincount(tokens.holders(), marginals**2, len(words)).astype(float)
-        return pa.StructArray.from_arrays([words, mass, _spans(tokens, marginals >= threshold)], ["words", "mass", "spans"])
+        spans = _spans(tokens, marginals >= threshold)
+        return pa.StructArray.from_arrays([words, mass, spans], ["words", "mass", "spans"])
 
     def tag(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([summary(tokens) for tokens in _tokenised(column)])
@@ -154,7 +155,7 @@ def _calibration(annotated: DataFrame, tagger: SpanTagger, training: Training) -
     lot = F.xxhash64(F.lit(training.seed), "text").alias("lot")
     tagged = annotated.select("toxic", lot, _tagged(annotated.sparkSession, tagger, 1.0))
     measured = stored(tagged.select("toxic", "lot", F.array(*_score_terms()).alias("terms")), "masses")
-    sample = _of_each_class(measured, F.col("lot"), training.documents_per_class).toArrow()
+    sample = measured.orderBy("lot").limit(training.documents).toArrow()
     terms = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, len(_score_terms()))
     toxic = sample["toxic"].to_numpy()
 
@@ -167,11 +168,6 @@ def _calibration(annotated: DataFrame, tagger: SpanTagger, training: Training) -
     return tuple(minimise(loss, np.zeros(terms.shape[1]), training.iterations).tolist())
 
 
-def _of_each_class(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
-    clean, toxic = (rows.where(F.col("toxic") == label).orderBy(lot).limit(limit) for label in (0, 1))
-    return clean.union(toxic)
-
-
 def _without_copies(labelled: DataFrame) -> DataFrame:
     """Thin the bounded sample's near copies, or every rare word of a much copied toxic text would look guilty."""
     banded = sketches(labelled, _COPY_SKETCH).select("doc_id", F.explode("bands").alias("band"))
