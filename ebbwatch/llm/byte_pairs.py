@@ -128,7 +128,6 @@ def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     byte_of = {0x100 + rank: byte for rank, byte in enumerate(others)}
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
-    spellings = added | {
-        number: token.translate(byte_of).encode("latin-1") for token, number in vocabulary.items() if number not in added
-    }
+    learnt = {number: token for token, number in vocabulary.items() if number not in added}
+    spellings = added | {number: token.translate(byte_of).encode("latin-1") for number, token in learnt.items()}
     return [spellings.get(number, b"") for number in range(max(spellings) + 1)]

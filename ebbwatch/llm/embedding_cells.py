@@ -56,7 +56,8 @@ def embedding_duplicate_groups(vectors: DataFrame, threshold: float = 0.98, cell
     """
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    keyed = vectors.select("vec_id", "label", "embedding", F.when(usable, content_key("label", "embedding")).alias("key"))
+    key = F.when(usable, content_key("label", "embedding"))
+    keyed = vectors.select("vec_id", "label", "embedding", key.alias("key"))
     distinct = keyed.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.min("vec_id").alias("first_id"),
         F.count("*").alias("copies"),

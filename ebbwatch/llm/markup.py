@@ -120,7 +120,7 @@ class Page:
             self._close(self._open[-1][0])
         number = self._open[-1][1]
         parent = self.nodes[number]
-        given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+        given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(given[key] for key in ("class", "id", "role") if key in given) if given else ""
         label = f"{tag} {_SERIAL_NUMBER.sub('', names)}" if names else tag
         if parent.style[-1:] != [label]:

@@ -105,7 +105,8 @@ def _outline(host: str, page: Page) -> list[tuple]:
     paths: list[int] = []
     for node in page.nodes:
         paths.append(_hash(node.label, paths[node.parent]) if paths else _hash(host))
-    return [(path, _hash("/".join(node.style)), list(own.items())) for path, node, own in zip(paths, page.nodes, blocks)]
+    styles = [_hash("/".join(node.style)) for node in page.nodes]
+    return [(path, style, list(own.items())) for path, style, own in zip(paths, styles, blocks)]
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -204,7 +205,9 @@ def _own_importance(page: Page, ratings: Mapping[int, dict], furniture: list[boo
     ]
 
 
-def _branch_importance(page: Page, ratings: Mapping[int, dict], worth: list[float], furniture: list[bool]) -> list[float]:
+def _branch_importance(
+    page: Page, ratings: Mapping[int, dict], worth: list[float], furniture: list[bool]
+) -> list[float]:
     """From the leaves up: the mean importance of a branch's text, raised where its presentation varies."""
     mass = [0 if marked else node.chars for node, marked in zip(page.nodes, furniture)]
     weighted = [chars * own for chars, own in zip(mass, worth)]

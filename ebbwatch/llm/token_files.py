@@ -62,7 +62,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout:
 
     # Identical rows are interchangeable, so their input partition may divide them among tasks.
     ties = F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin")
-    rows, order = docs.select(F.col("doc_id").cast("long"), "text", *ties), (F.asc_nulls_last("doc_id"), "tie", "origin")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *ties)
+    order = F.asc_nulls_last("doc_id"), "tie", "origin"
     written = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _FILE_ENTRY)
     files = stored(written.withColumn(RANGE, F.spark_partition_id()), "token-files")
     running_totals(files, [], "number", ["n_tokens", "n_sequences"]).select(

@@ -37,7 +37,8 @@ def path_of(url: Column | str) -> Column:
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A short list of (verdict, host, path) as a table."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(listed.cast("array<struct<verdict:string,host:string,path:string>>")))
+    layout = "array<struct<verdict: string, host: string, path: string>>"
+    return spark.range(1, numPartitions=1).select(F.inline(listed.cast(layout)))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") -> DataFrame:

@@ -83,7 +83,8 @@ def repeated_passages(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> Da
     prints = docs.where(F.col("doc_id").isNotNull()).select("doc_id", fingerprint("text", winnowing).alias("prints"))
     marks = prints.select("doc_id", F.inline(F.arrays_zip("prints.hashes", "prints.positions")))
     marks = stored(marks.toDF("doc_id", "hash", "position"), "fingerprints")
-    holders = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last"))
+    first = F.min(F.struct("doc_id", "position")).alias("first")
+    holders = marks.groupBy("hash").agg(first, F.max("doc_id").alias("last"))
     sources = holders.where(F.col("first.doc_id") < F.col("last")).select(
         "hash", F.col("first.doc_id").alias("source_id"), F.col("first.position").alias("source_position")
     )
