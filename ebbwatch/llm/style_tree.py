@@ -86,7 +86,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
         compressed("html").alias("html"),
     )
     layout = StructType([rows.schema["row"]]).add("text", StringType())
-    extracted = rows.join(stored(rated, "ratings"), "page", "left").mapInArrow(extract, layout)
+    extracted = rows.join(stored(rated, "ratings").hint("merge"), "page", "left").mapInArrow(extract, layout)
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
