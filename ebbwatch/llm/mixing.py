@@ -3,8 +3,10 @@
 Every source is a queue that holds its shuffled documents once per epoch. A queued copy's virtual
 finish time is the number of words up to its end divided by the source's weight. The mix is all
 copies in the order of those times, cut at the budget, so every prefix of it has the target
-proportions too. A queue that runs dry leaves its share to the others. A copy that would begin past
-its source's target is not queued, so every source ends within one of its documents of that target.
+proportions too. A queue that runs dry leaves its share to the others.
+
+Documents are taken whole, so a long one at the end of a queue could leave its source far from its
+target. A copy that would overshoot the target therefore lets the shorter ones behind it go first.
 
 Only sizes are sorted, and all running totals go over ranges, so no source has to fit one task.
 """
@@ -15,6 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from ebbwatch.operators.joins import join_salted, join_summary, local_table
 from ebbwatch.operators.ordering import running_totals, with_hash_range, with_sorted_range, with_value_range
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# How far past its target a queue is searched for copies that fit, in lengths of its longest document.
+_LOOKAHEAD = 8
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,8 @@ def _scheduled(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, DataFra
         ),
         "sizes",
     )
-    sources = stored(_weighted(sized.groupBy("queue").agg(F.sum("size").alias("source_size")), mix), "sources")
+    totals = sized.groupBy("queue").agg(F.sum("size").alias("source_size"), F.max("size").alias("longest"))
+    sources = stored(_weighted(totals, mix), "sources")
     budget = mix.budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     sources = _with_targets(sources, budget, mix.epochs)
     return sized, sources, _fair_queue(sized, sources, budget, mix)
@@ -98,7 +104,7 @@ def _weighted(sources: DataFrame, mix: Mix) -> DataFrame:
         return sources.join(weights.select(_queue_name(), "weight"), "queue", "left").fillna({"weight": 0.0})
     ranked = running_totals(with_sorted_range(sources.withColumn("n", F.lit(1)), ["queue"]), [], "queue", ["n"])
     turn = ((F.col("n_through") - 1) % len(mix.weights)).cast("int")
-    return ranked.select("queue", "source_size", F.lit([float(w) for w in mix.weights])[turn].alias("weight"))
+    return ranked.select(*sources.columns, F.lit([float(w) for w in mix.weights])[turn].alias("weight"))
 
 
 def _with_targets(sources: DataFrame, budget: float, epochs: int) -> DataFrame:
@@ -122,8 +128,34 @@ def _fair_queue(sized: DataFrame, sources: DataFrame, budget: float, mix: Mix) -
         "epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.epochs - 1)))
     )
     through = F.col("epoch") * F.col("source_size") + F.col("size_through")
-    eligible = copies.where(through - F.col("size") < F.col("target")).withColumn("finish", through / F.col("weight"))
-    timed = stored(eligible.select("row", "key", "queue", "size", "finish"), "queues")
+    in_sight = copies.where(through - F.col("size") < F.col("target") + _LOOKAHEAD * F.col("longest"))
+    lined_up = stored(
+        in_sight.select("row", "key", "queue", "size", "weight", "target", through.alias("through")), "queues"
+    )
+    closing = lined_up.where("through > target").groupBy("queue").applyInArrow(_close_queue, lined_up.schema)
+    timed = lined_up.where("through <= target").union(stored(closing, "queue-ends"))
+    timed = timed.select("row", "key", "queue", "size", (F.col("through") / F.col("weight")).alias("finish"))
     ordered = with_value_range(timed, "finish").withColumn("turn", F.struct("finish", "queue"))
     served = running_totals(ordered, [], "turn", ["size"]).where(F.col("size_through") <= budget)
     return served.select("row", "key", "size", (F.col("size_through") - F.col("size")).alias("offset"))
+
+
+def _close_queue(beyond: pa.Table) -> pa.Table:
+    """Of one queue's copies beyond its target, those that move up, with their new running totals.
+
+    Each copy that still fits moves up in turn. The shortest other one follows if it overshoots the
+    target by less than is missing. The lookahead bounds ``beyond`` whatever the size of the source.
+    """
+    beyond = beyond.sort_by("through")
+    sizes, target = beyond["size"].to_pylist(), beyond["target"][0].as_py()
+    through, ends = beyond["through"][0].as_py() - sizes[0], {}
+    for place, size in enumerate(sizes):
+        if through + size <= target:
+            through += size
+            ends[place] = through
+    size, place = min((size, place) for place, size in enumerate(sizes) if place not in ends)
+    if size < 2 * (target - through):
+        ends[place] = through + size
+    return beyond.drop_columns("through").take(pa.array(list(ends), pa.int64())).append_column(
+        "through", pa.array(list(ends.values()), pa.int64())
+    )

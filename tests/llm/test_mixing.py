@@ -49,6 +49,26 @@ def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, as_if_large):
         assert served[sources[row.doc_id]] == pytest.approx(row.target, abs=29)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_leave(spark):
+    # Each source has 6,000 words and a target of 1,500, so its long document never fits.
+    sizes = [3_000, *[10] * 300]
+    rows = [(n, f"source {n}", "w " * size + " " * i) for n in range(6) for i, size in enumerate(sizes)]
+    taken = Counter()
+    for row in mixing_plan(corpus(spark, rows), Mix((1,), budget_share=0.25)).collect():
+        assert row.taken in (0, row.size)
+        taken[row.doc_id] += row.taken
+    assert taken == dict.fromkeys(range(6), 1_500)
+
+
+def test_the_budget_decides_which_sources_may_round_up(spark):
+    rows = [(n, source, "w " * 10) for n, source in enumerate("abcd") for _ in range(4)]
+    taken = Counter()
+    for row in mixing_plan(corpus(spark, rows), Mix((1,), budget_share=0.4375)).collect():
+        assert row.target == 17.5
+        taken[row.doc_id] += row.taken
+    assert taken == {0: 20, 1: 20, 2: 20, 3: 10}
+
+
 def test_a_document_beyond_the_budget_is_not_cut(spark):
     (row,) = mixing_plan(corpus(spark, [(1, "a", "w " * 100_000)]), MIX).collect()
     assert (row.size, row.target, row.taken) == (100_000, 150_000, 100_000)
