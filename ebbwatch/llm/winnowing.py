@@ -38,11 +38,11 @@ class Winnowing:
             step = min(covered, window - covered)
             minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
         # The choice moves only where a hash at least as low enters the window or the chosen one leaves it.
-        moves = hashes[window - 1 :] == minima
-        moves[1:] |= minima[1:] != minima[:-1]
-        moves[0] = True
-        ends = np.flatnonzero(moves) + window - 1
-        positions = ends - hashes[ends[:, None] - np.arange(window)].argmin(axis=1)
+        enters = hashes[window - 1 :] == minima
+        moves = np.flatnonzero(enters | np.append(True, minima[1:] != minima[:-1]))
+        # Only the second case needs a search. In repetitive text, every step is of the first.
+        positions, searched = moves + window - 1, ~enters[moves]
+        positions[searched] -= hashes[positions[searched, None] - np.arange(window)].argmin(axis=1)
         return hashes[positions], positions
 
 

@@ -1,5 +1,7 @@
 """Winnowing against a window-by-window search, and its guarantee."""
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings, strategies as st
 
@@ -33,6 +35,16 @@ def test_a_long_enough_shared_passage_is_matched_at_the_same_place(passage, firs
     assert marks(first, tail) & marks(second, "")
 
 
+def test_memory_does_not_grow_with_the_window_where_every_gram_ties():
+    text = "a" * 200_000
+    tracemalloc.start()
+    _, positions = Winnowing(16, 100).select(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert positions.tolist() == list(range(99, len(text) - 15))
+    assert peak < 100 * len(text)
+
+
 def test_fingerprints_of_odd_texts_and_their_likeness(spark):
     long = prose(50_000, 1)
     texts = [long, long, long[: len(long) // 2], prose(50_000, 2), *ODD_TEXTS]
