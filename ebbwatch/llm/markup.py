@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d+")
 _WORD = re.compile("[a-z]+")
+# Python refuses numbers of thousands of digits. Eight significant ones already lie beyond Unicode.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -86,7 +88,7 @@ class Page:
         return path
 
     def _text(self, text: str) -> None:
-        self._fragments.append(html.unescape(text))
+        self._fragments.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._in_link:
             self.nodes[self._open[-1][1]].link_chars += len(" ".join(self._fragments[-1].split()))
 

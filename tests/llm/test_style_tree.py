@@ -89,6 +89,7 @@ def test_odd_pages_and_clashing_columns(spark):
     ('<p title="a>b" data-x=it\'s>1 < 2</div></p><ul><li>x<li>y', ["1 < 2", "x", "y"]),
     ("<svg viewBox='0'/>a<script>never closed", ["a"]),
     ("a<p class='cut off", ["a"]),
+    pytest.param(f"&#{'9' * 5_000};&#{'0' * 5_000}65;&#{'0' * 5_000};", ["\ufffdA\ufffd"], id="overlong references"),
 ])
 def test_blocks(source, blocks):
     assert [text for _, text in Page(source).blocks] == blocks
