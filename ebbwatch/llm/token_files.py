@@ -12,6 +12,8 @@ Spark commits enter the manifest, so a lost executor leaves at most unlisted fil
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +30,7 @@ from ebbwatch.llm.byte_pairs import BytePairCodec
 from ebbwatch.llm.frames import stored
 from ebbwatch.operators.ordering import RANGE, running_totals
 from ebbwatch.session import task_slots
-from ebbwatch.workspace import path_exists
+from ebbwatch.workspace import full_uri, path_exists
 
 _MANIFEST = "manifest"
 _FILE_ENTRY = "number long, file string, n_tokens long, n_sequences long, batch_rows long, batch_offsets array<long>"
@@ -45,7 +47,7 @@ class Layout:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout: Layout = Layout()) -> DataFrame:
-    """Encode ``text`` into files under ``folder``, a shared path or URI, and return the manifest.
+    """Encode ``text`` into files under ``folder``, a shared path as Spark reads it, and return the manifest.
 
     A null or empty text is the end id alone, and a long one runs over as many sequences as it needs.
     Rows without id come last; rows that share an id are all written, in an order fixed by their
@@ -54,11 +56,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout:
     spark = docs.sparkSession
     if path_exists(spark, f"{folder}/{_MANIFEST}"):
         raise FileExistsError(f"{folder} already holds token files")
-    codec = BytePairCodec(spark, tokenizer_file)
+    codec, uri = BytePairCodec(spark, tokenizer_file), full_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, content in enumerate(_file_contents(batches, codec, layout)):
-            yield pa.RecordBatch.from_pylist([{"number": number, **_write_file(content, folder, layout)}])
+            yield pa.RecordBatch.from_pylist([{"number": number, **_write_file(content, uri, layout)}])
 
     # Identical rows are interchangeable, so their input partition may divide them among tasks.
     ties = F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin")
@@ -79,10 +81,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all earlier documents, without padding.
     """
+    uri = full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with _open(folder, entry["file"]) as source:
+            with _open(uri, entry["file"]) as source:
                 table = pa.ipc.open_stream(source).read_all()
             ids, doc_ids, lengths = (
                 table[name].combine_chunks().flatten() for name in ("input_ids", "doc_ids", "doc_lengths")
@@ -106,7 +109,7 @@ class Sequences:
     """Random access to the stored sequences for a training process, which needs no Spark."""
 
     def __init__(self, folder: str) -> None:
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = _locate(folder)
         self._folder = folder
         self._manifest = pq.read_table(f"{path}/{_MANIFEST}", filesystem=file_system).sort_by("first_sequence")
         self._bounds = texts.bounds_of(self._manifest["n_sequences"].to_numpy())
@@ -128,8 +131,15 @@ class Sequences:
         return batch["input_ids"][row].values.to_numpy(), batch["mask"][row].values
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a local path or a URI; Hadoop has other names for the S3 scheme."""
+    if not re.match("[a-z][a-z0-9+.-]*:/", path):
+        return LocalFileSystem(), os.path.abspath(path)
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def _open(folder: str, name: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(f"{folder}/{name}")
+    file_system, path = _locate(f"{folder}/{name}")
     return pa.memory_map(path) if isinstance(file_system, LocalFileSystem) else file_system.open_input_file(path)
 
 
@@ -170,7 +180,7 @@ def _sequences(content: pa.Table, layout: Layout) -> pa.RecordBatch:
 def _write_file(content: pa.Table, folder: str, layout: Layout) -> dict:
     sequences = _sequences(content, layout)
     name, offsets = f"tokens-{uuid.uuid4().hex}.arrows", []
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     file_system.create_dir(path)
     with file_system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, sequences.schema) as stream:
         for first in range(0, len(sequences), layout.batch_rows):

@@ -61,6 +61,17 @@ def test_a_folder_is_never_overwritten(spark, folder, tokenizer_file):
         write_token_files(documents(spark, ["more"]), str(folder), tokenizer_file)
 
 
+def test_a_folder_with_an_odd_name_is_found_by_uri_and_by_relative_path(
+    spark, tokenizer_file, plain_ids, tmp_path, monkeypatch
+):
+    folder = tmp_path / "run #1"
+    write_token_files(documents(spark, ["some words"]), f"file:{folder}", tokenizer_file, SMALL)
+    assert read_documents(spark, str(folder)).first().n_tokens == 3
+    monkeypatch.chdir(tmp_path)
+    for path in (folder.name, folder.as_uri()):
+        assert Sequences(path)[0][0][:2].tolist() == plain_ids("some words")
+
+
 def test_an_empty_table_gives_no_files(spark, tokenizer_file, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer_file).count() == 0
     assert read_documents(spark, str(tmp_path)).count() == len(Sequences(str(tmp_path))) == 0
