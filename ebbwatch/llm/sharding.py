@@ -93,3 +93,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataF
     placed = addressed.repartitionById(task_slots(spark), "piece").withColumn("slot", slot)
     row = F.col("row").withField("shard", (F.col("piece") / pieces).cast("int")).withField("slot", F.col("slot"))
     return placed.select(row.alias("row")).select("row.*")
+
+
+def write_shards(rows: DataFrame, folder: str, shards: int, *, seed: int = 0) -> None:
+    """Write the result of :func:`shuffle_into_shards` to a new Parquet folder, with a subfolder per shard.
+
+    Each piece is written by the task that received it, in the order of its slots, so there is no further shuffle.
+    """
+    placed = shuffle_into_shards(rows, shards, seed=seed)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -4,9 +4,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from ebbwatch.llm.sharding import draw_without_replacement, matrix_row, shuffle_into_shards
+from ebbwatch.llm.sharding import draw_without_replacement, matrix_row, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
 
@@ -51,3 +52,13 @@ def test_odd_and_repeated_rows_arrive_unchanged(spark, shards):
 
 def test_an_empty_table_gives_empty_shards(spark):
     assert shuffle_into_shards(documents(spark, []), 4).collect() == []
+
+
+def test_written_shards_hold_every_row_once_in_the_order_of_its_slot(spark, tmp_path):
+    folder = tmp_path / "shards"
+    write_shards(spark.range(0, 1_000, 1, 2), str(folder), 3)
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == list(range(1_000))
+    for shard, size in enumerate([334, 333, 333]):
+        files = [pq.read_table(file)["slot"].to_pylist() for file in folder.glob(f"shard={shard}/*.parquet")]
+        assert all(slots == sorted(slots) for slots in files)
+        assert sorted(slot for slots in files for slot in slots) == list(range(size))
