@@ -1,22 +1,30 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes all that the one before it kept. Its result is stored in the shared folder and read
-again, so the loss of an executor never repeats an earlier stage. Nulls, empty and long texts,
-repeated rows and empty tables are treated as the operators describe, and all stages but the last
-return the columns that they were given, whatever their names.
+Each stage takes all that the one before it kept. Its result is written as Parquet and read again,
+so the loss of an executor never repeats an earlier stage, and its intermediate tables are then
+deleted. Nulls, empty and long texts, repeated rows and empty tables are treated as the operators
+describe, and all stages but the last return the columns that they were given, whatever their names.
+
+From the command line: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.llm.frames import stored
+from ebbwatch.llm.frames import computed_once
 from ebbwatch.llm.minhash import drop_near_duplicates
 from ebbwatch.llm.mixing import mix_sources
 from ebbwatch.llm.queries import SOURCE_MIX, encoded_with_digests, toxicity_model
 from ebbwatch.llm.toxicity import drop_toxic
 from ebbwatch.operators.ordering import spread
+from ebbwatch.session import build_session
 from ebbwatch.sources.tables import read_table
+from ebbwatch.workspace import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +56,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a data folder."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a data folder.
+
+    Each stage's result is kept under its name in ``output_dir``. Given the folder of an interrupted
+    run, the stages that it finished are not repeated; other input therefore needs another folder.
+    """
+    folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = computed_once(spark, partial(stage, spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the size of the mix."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output_dir", help="a new folder for the results, or that of a run to resume")
+    parsed = parser.parse_args(argv)
+    encoded = run(build_session(), parsed.data_dir, output_dir=parsed.output_dir)
+    encoded.selectExpr("count(*) AS documents", "coalesce(sum(n_tokens), 0) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

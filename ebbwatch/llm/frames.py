@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.texts import compress
 from ebbwatch.operators.ordering import with_search_position
 from ebbwatch.session import task_slots
-from ebbwatch.workspace import new_folder
+from ebbwatch.workspace import names_in, new_folder, path_exists, scratch_folder
 
 _RANGES_PER_SLOT = 4
 _MOST_RANGES = 16_384
 _SAMPLES_PER_RANGE = 16
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
@@ -23,10 +28,44 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table has a known size and prunable columns, and a
     join with it is one whose hot keys adaptive execution can split.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    scratch = _scratch.get()
+    path = f"{scratch}/{purpose}-{uuid.uuid4().hex}" if scratch else new_folder(rows.sparkSession, purpose)
+    return _written(rows, path)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the table is deleted when the block ends."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield _written(rows, folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete all tables that are :func:`stored` within the block when it ends."""
+    with scratch_folder(spark, "scratch") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
+def computed_once(spark: SparkSession, compute: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """The result that ``folder`` holds; without one it is computed, and only the result is kept.
+
+    Each attempt writes a Parquet table of its own, so a failed one is neither read nor in the way.
+    """
+    for attempt in sorted(names_in(spark, folder)):
+        if path_exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    with scratch_tables(spark):
+        return _written(compute(), f"{folder}/attempt-{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def content_key(*columns: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.llm.frames import stored
+from ebbwatch.llm.frames import stored, stored_briefly
 from ebbwatch.session import task_slots
 
 Linked = Callable[[int, np.ndarray], np.ndarray]
@@ -118,11 +118,11 @@ def spanning_links(members: DataFrame, matcher: Callable[[pa.Array], Linked]) ->
     and need no comparison with each other, so a huge group of copies costs linear work. Every
     member left loose is then compared with its whole group, so no link is missed.
     """
-    members = stored(members, "members")
-    anchored = stored(_link_to_anchors(members, matcher), "anchored")
-    links = anchored.select("node", "other")
-    loose = anchored.where("loose").select("group", "node", "loose")
-    return links if loose.isEmpty() else links.union(stored(_link_loose(members, loose, matcher), "links"))
+    with stored_briefly(members, "members") as members:
+        anchored = stored(_link_to_anchors(members, matcher), "anchored")
+        links = anchored.select("node", "other")
+        loose = anchored.where("loose").select("group", "node", "loose")
+        return links if loose.isEmpty() else links.union(stored(_link_loose(members, loose, matcher), "links"))
 
 
 def _link_to_anchors(members: DataFrame, matcher: Callable[[pa.Array], Linked]) -> DataFrame:

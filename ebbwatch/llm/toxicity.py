@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm import texts
 from ebbwatch.llm.crf import STEM_LETTERS, SpanTagger, Tokens, feature_numbers, fit_tagger, minimise
-from ebbwatch.llm.frames import stored
+from ebbwatch.llm.frames import scratch_tables, stored
 from ebbwatch.llm.minhash import MinHash, sketches
 from ebbwatch.operators.ordering import spread
 
@@ -67,8 +67,10 @@ def train_on_document_labels(docs: DataFrame, labels: DataFrame, training: Train
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     lot = F.xxhash64(F.lit(training.seed), "doc_id")
     chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(lot).limit(training.documents)
-    labelled = spread(stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct(), "labelled"))
-    return train_on_spans(infer_spans(_without_copies(labelled), training), training)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
+    with scratch_tables(docs.sparkSession):
+        labelled = spread(stored(sample, "labelled"))
+        return train_on_spans(infer_spans(_without_copies(labelled), training), training)
 
 
 def infer_spans(labelled: DataFrame, training: Training = Training()) -> DataFrame:

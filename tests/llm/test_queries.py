@@ -64,6 +64,27 @@ def test_every_stage_takes_effect_on_a_corpus_with_odd_rows(spark, sample_dir, p
     )
 
 
+def test_an_interrupted_pipeline_goes_on_after_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise InterruptedError
+            return docs.selectExpr("doc_id", "2 AS n_tokens")
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample_dir, output_dir=str(tmp_path))
+    corpus_pipeline.main([sample_dir, str(tmp_path)])
+    finished = corpus_pipeline.run(spark, sample_dir, output_dir=str(tmp_path))
+    assert started == ["first", "second", "second"]
+    assert finished.count() == read_table(spark, sample_dir, "documents").count()
+
+
 def test_the_pipeline_accepts_empty_tables(spark, sample_dir, tmp_path):
     empty = {name: pq.read_table(f"{sample_dir}/{name}.parquet")[:0] for name in ("documents", "labels")}
     assert corpus_pipeline.run(spark, write_tables(tmp_path, **empty)).collect() == []
