@@ -58,7 +58,7 @@ class MinHash:
     def shingle_sets(self, column: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes."""
         data, bounds = texts.utf8(pc.ascii_lower(column))
-        starts, ends, word_bounds = texts.runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)
+        starts, ends, word_bounds = texts.words(data, bounds)
         coded = texts.excerpts(data, starts, ends).dictionary_encode()
         vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
         words = vocabulary[coded.indices.to_numpy()]

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import content_key, stored
+from ebbwatch.llm.texts import word_counts
 from ebbwatch.operators.joins import join_salted, join_summary, local_table
 from ebbwatch.operators.ordering import running_totals, with_hash_range, with_sorted_range, with_value_range
 
-_WORD = r"[^\x20\x09-\x0D]+"
 # How far past its target a queue is searched for copies that fit, in lengths of its longest document.
 _LOOKAHEAD = 8
 
@@ -53,7 +53,8 @@ class Mix:
 def mixing_plan(docs: DataFrame, mix: Mix) -> DataFrame:
     """Per row: ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, and the words ``taken``.
 
-    Documents are taken whole. A null source is a source like any other. A null or empty text has
+    Words are runs without ASCII white space, and documents are taken whole, however long. A null
+    source is a source like any other, and equal finish times go by source. A null or empty text has
     size 0 and is never taken. Rows without id and repeated rows each count as a document. Other
     columns only vary the shuffle, which depends on the seed and the rows, not on their partitions.
     """
@@ -69,7 +70,7 @@ def mix_sources(docs: DataFrame, mix: Mix, *, offset_column: str | None = None)
     ``offset_column``, if given, is set to the number of words before each copy: the training order.
     """
     *_, schedule = _scheduled(docs, mix)
-    rows = docs.select(content_key("*").alias("key"), F.struct("*").alias("content")).dropDuplicates(["key"])
+    rows = docs.select(_row_key(), F.struct("*").alias("content")).dropDuplicates(["key"])
     row = F.col("content").withField(offset_column, F.col("offset")) if offset_column else F.col("content")
     return join_salted(stored(schedule, "schedule"), rows, ["key"]).select(row.alias("content")).select("content.*")
 
@@ -79,9 +80,9 @@ def _scheduled(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, DataFra
         docs.select(
             "doc_id",
             F.monotonically_increasing_id().alias("row"),
-            content_key("*").alias("key"),
+            _row_key(),
             _queue_name(),
-            F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
+            F.arrow_udf(word_counts, "long")("text").alias("size"),
         ),
         "sizes",
     )
@@ -92,6 +93,12 @@ def _scheduled(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, DataFra
     return sized, sources, _fair_queue(sized, sources, budget, mix)
 
 
+def _row_key() -> Column:
+    """Identifies a row by its values. Its text enters as two hashes, which cost far less than a digest of it."""
+    hashes = F.array(*(F.xxhash64(F.lit(seed), "text") for seed in range(2)))
+    return content_key(F.struct("*").withField("text", hashes)).alias("key")
+
+
 def _queue_name() -> Column:
     """The source as a text that is never null and sorts the null source last."""
     return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("-")).alias("queue")

@@ -71,6 +71,20 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(inside & ~continues[1:]) + 1, np.searchsorted(starts, bounds)
 
 
+def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`runs` of bytes that are not ASCII white space."""
+    return runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)
+
+
+def word_counts(column: pa.Array) -> pa.Array:
+    """The number of :func:`words` of each text; null has none."""
+    counts = np.zeros(len(column), np.int64)
+    for portion in portions(sizes(column)):
+        *_, word_bounds = words(*utf8(column[portion]))
+        counts[portion] = np.diff(word_bounds)
+    return pa.array(counts)
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """One Arrow list per pair of consecutive bounds."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -1,13 +1,16 @@
 """Mixing against hand-worked shares and the laws of a fair queue."""
 
 import random
+import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ebbwatch.llm.mixing import Mix, mix_sources, mixing_plan
+from ebbwatch.llm.texts import word_counts
 from ebbwatch.operators.joins import local_table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 
 MIX = Mix((5, 2, 1), budget_share=1.5, epochs=2)
 
@@ -16,6 +19,12 @@ def corpus(spark, rows):
     return local_table(spark, rows, "doc_id long, source string, text string")
 
 
+def test_sizes_count_the_runs_without_ascii_white_space():
+    texts = [*ODD_TEXTS, "long text " * 300_000, *reversed(ODD_TEXTS)]
+    expected = [len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for text in texts]
+    assert word_counts(pa.array(texts)).to_pylist() == expected
+
+
 def test_targets_are_capped_and_the_excess_is_shared_again(spark):
     sizes = {"Z": 10, "a": 25, "é": 100, None: 65}
     rows = [(1, source, "word") for source, size in sizes.items() for _ in range(size)]
