@@ -1,8 +1,10 @@
 """Near-duplicate embeddings, found within the cells of a spherical k-means (Abbas et al., 2023).
 
-Equal vectors become one weighted node. Every node enters its few nearest cells, so that a pair
-on both sides of a border still meets, and counts only in the first cell that the two share. Cells
-of any size are compared in tiles of cosine products, which return counts and spanning links.
+Equal vectors become one weighted node. A node's *home* is its nearest cell, and it is a *guest* in
+every cell whose border with that home lies within half the distance of a link. Of two linked nodes
+with different homes, one is that near to the border between them, so they always meet in a home;
+they count only in the first where they do. Cells of any size are compared in tiles of cosine
+products, which return counts and spanning links.
 """
 
 from __future__ import annotations
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 from ebbwatch.llm import texts
 from ebbwatch.llm.components import with_component_id
 from ebbwatch.llm.frames import content_key, stored
-from ebbwatch.llm.tiles import block_of, in_tiles, map_tiles, merge_linked, sides, with_block_count
+from ebbwatch.llm.tiles import block_of, in_tiles, map_tiles, merge_linked, sides
 
 # Centroids are collected and broadcast, so their size is bounded: 64 MB as doubles.
 _MOST_CENTROID_VALUES = 1 << 23
 _PRODUCTS_AT_ONCE = 1 << 22
+# Borders are widened by more than rounding can move them. A surplus guest changes no result.
+_BORDER_SLACK = 1e-5
+_PLACEMENT = "struct<home: int, cells: array<int>>"
 
 
 @dataclass(frozen=True)
@@ -32,11 +37,10 @@ class Cells:
 
     ``count`` defaults to the square root of the number of vectors, which balances assigning against
     comparing. The centroids are fitted on a seeded sample of about ``fit_rows_per_cell`` vectors
-    each; all vectors are then assigned. More ``probes`` find more of the pairs across borders.
+    each; all vectors are then assigned. These settings change the work, never the links found.
     """
 
     count: int | None = None
-    probes: int = 3
     fit_rows_per_cell: int = 64
     iterations: int = 4
     block_rows: int = 1_024
@@ -46,7 +50,7 @@ class Cells:
 def embedding_duplicate_groups(vectors: DataFrame, threshold: float = 0.98, cells: Cells = Cells()) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows are linked if they have the same ``label``, share a cell and the cosine of their
+    Two rows are linked if they have the same ``label`` and the cosine of their
     ``embedding``, in double precision, is at least ``threshold``. ``component_id`` is the smallest
     id reachable by links, and that row is ``kept``.
 
@@ -93,20 +97,53 @@ def spherical_kmeans(vectors: DataFrame, cells: Cells = Cells()) -> np.ndarray:
 
 
 def _unit_rows(column: pa.Array, width: int) -> np.ndarray:
-    """Vectors of unit length; those of another length are first cut or padded to ``width``."""
+    """Vectors scaled to unit length and only then cut or padded to ``width``, which moves no two apart."""
     lengths = column.value_lengths().to_numpy()
-    places = texts.bounds_of(lengths)[:-1, None] + np.arange(width)
+    starts = texts.bounds_of(lengths)[:-1]
     values = column.flatten().to_numpy().astype(np.float64)
-    rows = np.where(np.arange(width) < lengths[:, None], values.take(places, mode="clip"), 0.0)
     # Scaling by a power of two loses nothing and keeps the squares of extreme values finite.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
+    values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), starts))[1].repeat(lengths))
+    values /= np.sqrt(np.add.reduceat(values * values, starts)).repeat(lengths)
+    places = starts[:, None] + np.arange(width)
+    return np.where(np.arange(width) < lengths[:, None], values.take(places, mode="clip"), 0.0)
 
 
-def _nearest_cells(rows: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray:
-    n, step = min(n, len(centroids)), max(1, _PRODUCTS_AT_ONCE // len(centroids))
-    products = (rows[start : start + step] @ centroids.T for start in range(0, len(rows), step))
-    return np.concatenate([np.argpartition(block, -n, axis=1)[:, -n:].astype(np.int32) for block in products])
+def _products(rows: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
+    step = max(1, _PRODUCTS_AT_ONCE // len(centroids))
+    return (rows[start : start + step] @ centroids.T for start in range(0, len(rows), step))
+
+
+def _nearest_cell(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.argmax(axis=1) for block in _products(rows, centroids)])
+
+
+def _unlinked(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Keep one of centroids that would link, or a crowd of near copies would be guests in all their cells."""
+    kept = np.ones(len(centroids), bool)
+    for cell, centroid in enumerate(centroids):
+        if kept[cell]:
+            kept[cell + 1 :] &= centroids[cell + 1 :] @ centroid < threshold
+    return centroids[kept]
+
+
+def _placement(rows: np.ndarray, centroids: np.ndarray, threshold: float) -> pa.Array:
+    """Each row's ``home`` and all ``cells`` that it enters, the home among them.
+
+    For x at home in a and y in b, the leads x.(a - b) and y.(b - a) add up to at most |x - y| |a - b|.
+    So one of them is at most half of that, and a link has |x - y| <= sqrt(2 - 2 threshold).
+    """
+    reach = math.sqrt(max(2 - 2 * threshold, 0)) / 2
+    squares = (centroids * centroids).sum(axis=1)
+    homes, counts, entered = [], [], []
+    for block in _products(rows, centroids):
+        home = block.argmax(axis=1)
+        gaps = np.sqrt(np.maximum(squares[home, None] + squares - 2 * centroids[home] @ centroids.T, 0))
+        enters = block.max(axis=1, keepdims=True) - block <= reach * gaps + _BORDER_SLACK
+        homes.append(home)
+        counts.append(enters.sum(axis=1))
+        entered.append(enters.nonzero()[1].astype(np.int32))
+    lists = texts.lists(np.concatenate(entered), texts.bounds_of(np.concatenate(counts)))
+    return pa.StructArray.from_arrays([np.concatenate(homes, dtype=np.int32), lists], ["home", "cells"])
 
 
 def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
@@ -114,7 +151,7 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
         sums = np.zeros_like(centroids)
         for batch in batches:
             rows = _unit_rows(batch["embedding"], centroids.shape[1])
-            np.add.at(sums, _nearest_cells(rows, centroids, 1)[:, 0], rows)
+            np.add.at(sums, _nearest_cell(rows, centroids), rows)
         places = np.flatnonzero(sums)
         yield pa.record_batch({"place": places, "total": sums.ravel()[places]})
 
@@ -126,19 +163,17 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 
 def _compare_within_cells(nodes: DataFrame, threshold: float, cells: Cells) -> DataFrame:
-    centroids = spherical_kmeans(nodes, cells)
+    centroids = _unlinked(spherical_kmeans(nodes, cells), threshold)
 
     def assign(column: pa.Array) -> pa.Array:
-        return texts.matrix_rows(_nearest_cells(_unit_rows(column, centroids.shape[1]), centroids, cells.probes))
+        return _placement(_unit_rows(column, centroids.shape[1]), centroids, threshold)
 
     def compare(tile: pa.RecordBatch) -> Sequence[np.ndarray]:
         left, right = sides(tile)
         units = _unit_rows(tile["embedding"], len(tile["embedding"][0]))
         close = (units[left] @ units[right].T >= threshold) & (left[:, None] < right)
-        probed = texts.as_matrix(tile["cells"])
-        for mine in np.where(probed < tile["cell"][0].as_py(), probed, -1)[left].T:
-            for theirs in probed[right].T:
-                close &= mine[:, None] != theirs
+        if close.any():
+            close &= ~_met_earlier(tile, left, right)
         ids, copies, n_links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
         n_links[left] += close @ copies[right]
         n_links[right] += copies[left] @ close
@@ -148,9 +183,38 @@ def _compare_within_cells(nodes: DataFrame, threshold: float, cells: Cells) -> D
         told = n_links > 0
         return ids[told], ids[roots[told]], n_links[told]
 
-    assigned = nodes.drop("key", "first_id").withColumn("cells", F.arrow_udf(assign, "array<int>")("embedding"))
-    members = stored(assigned, "cells").withColumn("cell", F.explode("cells"))
-    members = members.withColumns({"group": F.xxhash64("kind", "cell"), "load": F.lit(1 / cells.block_rows)})
-    tiled = in_tiles(with_block_count(members), block_of("blocks"), F.col("blocks"))
-    columns = ["cell", "cells", "copies", "embedding"]
+    placed = nodes.drop("key", "first_id").withColumn("placement", F.arrow_udf(assign, _PLACEMENT)("embedding"))
+    tiled = _in_cell_tiles(stored(placed.select("*", "placement.*").drop("placement"), "cells"), cells.block_rows)
+    columns = ["home", "earlier", "copies", "embedding"]
     return map_tiles(tiled, columns, compare, "node long, other long, n_links long")
+
+
+def _in_cell_tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Pair the nodes at home in a cell with each other and with its guests; two guests meet elsewhere.
+
+    Only the copy at home carries the ``earlier`` cells in which the node is a guest.
+    """
+    at_home = F.col("cell") == F.col("home")
+    members = placed.withColumn("cell", F.explode("cells")).withColumns({
+        "group": F.xxhash64("kind", "cell"),
+        "earlier": F.when(at_home, F.filter("cells", lambda cell: cell < F.col("home"))).otherwise(F.array()),
+    })
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("n"),
+        F.ceil(F.count_if(at_home) / block_rows).alias("home_blocks"),
+        F.ceil(F.count_if(~at_home) / block_rows).alias("guest_blocks"),
+    )
+    sized = members.join(stored(sizes.where("n > 1 AND home_blocks > 0").drop("n"), "groups"), "group")
+    block = F.when(at_home, block_of("home_blocks")).otherwise(F.col("home_blocks") + block_of("guest_blocks"))
+    return in_tiles(sized, block, F.col("home_blocks") + F.when(at_home, F.col("guest_blocks")).otherwise(0))
+
+
+def _met_earlier(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs count in an earlier cell: the home of the right node, if the left one is a guest there."""
+    homes, places = np.unique(tile["home"].to_numpy()[right], return_inverse=True)
+    visited = tile["earlier"].flatten().to_numpy()
+    visitors = np.arange(len(tile)).repeat(tile["earlier"].value_lengths().to_numpy())
+    shared = np.isin(visited, homes)
+    visits = np.zeros((len(tile), len(homes)), bool)
+    visits[visitors[shared], np.searchsorted(homes, visited[shared])] = True
+    return visits[left][:, places]

@@ -43,6 +43,41 @@ def test_default_cells_find_nearly_all_links_and_no_false_one(spark, crowd):
     assert found[500:].sum() >= 0.98 * links[500:].sum()
 
 
+def link_counts(points, threshold=0.98):
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    return np.concatenate([(block @ units.T >= threshold).sum(axis=1) - 1 for block in np.array_split(units, 60)])
+
+
+def test_near_copies_that_fill_a_third_of_a_large_table_keep_every_link(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(30_000, 64))
+    points[:10_000] = points[0] + random.normal(scale=0.05, size=(10_000, 64))
+    rows = [(i, point, 0) for i, point in enumerate(points.tolist())]
+    found = embedding_duplicate_groups(vectors(spark, rows)).toArrow().sort_by("vec_id")
+    np.testing.assert_array_equal(found["n_links"], link_counts(points))
+    assert found["component_id"].to_pylist() == [0] * 10_000 + list(range(10_000, 30_000))
+
+
+@pytest.mark.parametrize("width, threshold", [(4, 0.98), (12, 0.8)])
+def test_links_across_cell_borders_count_exactly_once(spark, width, threshold):
+    points = np.random.default_rng(1).normal(size=(900, width))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = units @ units.T >= threshold
+    components = smallest_reachable(len(points), lambda a, b: links[a, b])
+    rows = [(i, point, 0) for i, point in enumerate(points.tolist())]
+    found = embedding_duplicate_groups(vectors(spark, rows), threshold, Cells(count=300, block_rows=3)).collect()
+    assert sorted(map(tuple, found)) == [(i, links[i].sum() - 1, c, i == c) for i, c in enumerate(components)]
+
+
+def test_vectors_longer_than_the_centroids_keep_every_link(spark):
+    random = np.random.default_rng(2)
+    usual = random.normal(size=(400, 8))
+    longer = np.column_stack([random.normal(scale=0.03, size=(100, 8)), np.ones(100)])
+    rows = [(i, point, 0) for i, point in enumerate(usual.tolist() + longer.tolist())]
+    found = embedding_duplicate_groups(vectors(spark, rows)).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == [*link_counts(usual), *link_counts(longer)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
