@@ -21,36 +21,53 @@ class Winnowing:
 
     Two texts that share a passage of ``gram + window - 1`` code points are certain to share a hash
     within it, and passages shorter than ``gram`` never match.
+
+    That leaves a short text one hash or a few, too few to tell how alike two texts are. With ``share``,
+    a passage that makes up this share of the longer text is certain to match too, however short it is:
+    short texts get a narrower window and, where a gram is too long for that, halved grams as well.
+    Both only add hashes, so short texts still match long ones.
     """
 
     gram: int = 16
     window: int = 49
+    share: float | None = None
 
     def select(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The chosen hashes of one text and where their grams start; ties go to the rightmost gram."""
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)
         if not text:
             return points, np.empty(0, np.int64)
-        hashes = texts.scrambled(texts.rolling_hashes(points, min(self.gram, len(points))))
-        window = min(self.window, len(hashes))
-        minima, covered = hashes, 1
-        while covered < window:
-            step = min(covered, window - covered)
-            minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
-        # The choice moves only where a hash at least as low enters the window or the chosen one leaves it.
-        enters = hashes[window - 1 :] == minima
-        moves = np.flatnonzero(enters | np.append(True, minima[1:] != minima[:-1]))
-        # Only the second case needs a search. In repetitive text, every step is of the first.
-        positions, searched = moves + window - 1, ~enters[moves]
-        positions[searched] -= hashes[positions[searched, None] - np.arange(window)].argmin(axis=1)
-        return hashes[positions], positions
+        passage, grams = self.gram + self.window - 1, [self.gram]
+        if self.share is not None:
+            passage = min(passage, max(1, int(self.share * len(points))))
+        while grams[-1] > passage:
+            grams.append(grams[-1] // 2)
+        fitting = sorted({min(gram, len(points)) for gram in grams}, reverse=True)
+        hashes, positions = zip(*(_window_minima(points, gram, max(1, passage - gram + 1)) for gram in fitting))
+        return np.concatenate(hashes), np.concatenate(positions)
+
+
+def _window_minima(points: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = texts.scrambled(texts.rolling_hashes(points, gram))
+    window = min(window, len(hashes))
+    minima, covered = hashes, 1
+    while covered < window:
+        step = min(covered, window - covered)
+        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
+    # The choice moves only where a hash at least as low enters the window or the chosen one leaves it.
+    enters = hashes[window - 1 :] == minima
+    moves = np.flatnonzero(enters | np.append(True, minima[1:] != minima[:-1]))
+    # Only the second case needs a search. In repetitive text, every step is of the first.
+    positions, searched = moves + window - 1, ~enters[moves]
+    positions[searched] -= hashes[positions[searched, None] - np.arange(window)].argmin(axis=1)
+    return hashes[positions], positions
 
 
 def fingerprint(text: Column | str, winnowing: Winnowing = Winnowing()) -> Column:
     """The fingerprint of a whole text: its chosen ``hashes`` and their ``positions``, in code points from 0.
 
-    A null or empty text has no hashes, and one too short for a full window has exactly one. The
-    result depends on the text alone, so equal texts and repeated rows get equal fingerprints.
+    A null or empty text has no hashes. Without a ``share``, one too short for a full window has exactly one.
+    The result depends on the text alone, so equal texts and repeated rows get equal fingerprints.
     """
 
     def winnow(column: pa.Array) -> pa.Array:

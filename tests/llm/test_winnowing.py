@@ -35,6 +35,26 @@ def test_a_long_enough_shared_passage_is_matched_at_the_same_place(passage, firs
     assert marks(first, tail) & marks(second, "")
 
 
+def test_half_of_the_longer_text_is_matched_at_every_length():
+    winnowing = Winnowing(share=0.5)
+    for length in range(1, 140):
+        # Made up for the test: no code point occurs twice, so only the passage can match.
+        text, half = "".join(chr(0x4E00 + i) for i in range(length)), max(1, length // 2)
+        hashes = set(winnowing.select(text)[0])
+        for start in range(length - half + 1):
+            passage = text[start : start + half]
+            assert hashes & set(winnowing.select(passage)[0])
+            assert hashes & set(winnowing.select(passage.center(length))[0])
+
+
+@settings(deadline=None)
+@given(TEXT, SIZE, SIZE)
+def test_a_share_only_adds_hashes_and_only_to_short_texts(text, gram, window):
+    plain, finer = (set(zip(*Winnowing(gram, window, share).select(text))) for share in (None, 0.5))
+    assert plain <= finer
+    assert plain == finer or len(text) < 2 * (gram + window - 1)
+
+
 def test_memory_does_not_grow_with_the_window_where_every_gram_ties():
     text = "a" * 200_000
     tracemalloc.start()
