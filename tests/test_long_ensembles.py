@@ -27,3 +27,9 @@ def assert_scored_without_the_trees_in_the_plan(scored, capsys):
 def test_a_long_ensemble_serves_without_generated_code(spark, capsys):
     rows = spark.createDataFrame(REACHED, "mou double, reached int")
     assert_scored_without_the_trees_in_the_plan(MODEL.with_scores(rows), capsys)
+
+
+def test_a_reloaded_long_ensemble_scores_without_generated_code(spark, capsys, tmp_path):
+    classifier_store(spark, str(tmp_path), 90).add(MODEL.to_table(spark))
+    rows = spark.createDataFrame(REACHED, "mou double, reached int")
+    assert_scored_without_the_trees_in_the_plan(score_with_saved_model(rows, str(tmp_path)), capsys)
