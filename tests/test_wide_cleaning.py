@@ -2,6 +2,10 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from ebbwatch.models.cleaner import Cleaner
 from ebbwatch.operators.encoding import build_codebook
 
@@ -13,3 +17,19 @@ def test_many_columns_are_filled_outside_whole_stage_code(spark, capsys):
     cleaned.explain()
     assert re.search(r"^Project \[", capsys.readouterr().out, re.MULTILINE)
     assert [list(row) for row in cleaned.collect()] == [list(range(40))] * 3 + [[0.5] * 40]
+
+
+@pytest.mark.parametrize("n", [2_000, 2_001])
+def test_medians_are_exact_without_a_row_per_value(spark, monkeypatch, n):
+    monkeypatch.delattr("ebbwatch.functions.features.stacked")
+    random = np.random.default_rng(n)
+    columns = {
+        "negative": random.normal(-3, 5, n),
+        "adjacent": 1 + np.arange(n) * np.finfo(float).eps,
+        "halved": np.resize([-7.0, 1e9], n),
+        "zeros": np.resize([-0.0, 0.0, -1.0, 1.0], n),
+        "gappy": np.where(np.arange(n) % 3, random.lognormal(size=n), np.resize([np.nan, np.inf], n)),
+    }
+    rows = spark.createDataFrame(pa.table(columns | {"absent": pa.nulls(n, pa.float64())}))
+    expected = {name: np.quantile(values[np.isfinite(values)], 0.5) for name, values in columns.items()}
+    assert Cleaner.fit(rows).stored_medians == expected | {"absent": 0.0}
